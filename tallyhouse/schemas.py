@@ -144,3 +144,33 @@ FACT_SCHEMA = T.StructType([
     T.StructField("count", T.IntegerType(), True),
     T.StructField("updateDate", TS, True),
 ])
+
+# ---- stored table schemas
+
+_TYPES: dict[str, T.DataType] = {
+    "id": T.LongType(), "orderNumber": T.StringType(), "fromD": TS, "toD": TS,
+    "totalPrice": T.FloatType(), "wbStatus": T.StringType(), "wbOrderCustomerStatus": T.StringType(),
+    "ozonStatus": T.StringType(), "customerId": T.LongType(), "postingNumber": T.StringType(),
+    "updateDate": TS, "goodId": T.LongType(), "salePrice": T.FloatType(), "marketPrice": T.FloatType(),
+    "orderId": T.LongType(), "currencyCode": T.StringType(), "count": T.IntegerType(),
+    "returnId": T.StringType(), "weight": T.FloatType(), "typeName": T.StringType(),
+    "typeCode": T.StringType(), "country": T.StringType(), "season": T.StringType(),
+    "color": T.StringType(), "createDate": TS, "lastDate": TS,
+}
+
+
+def table_schema(columns: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(c, _TYPES[c], True) for c in columns])
+
+
+ORDER_QUARANTINE = _schema(
+    ("marketplace", T.StringType()), ("id", T.LongType()), ("extracted_at", TS), ("null_columns", T.StringType()),
+)
+FEED_BODY_QUARANTINE = _schema(
+    ("feed", T.StringType()), ("response_id", T.LongType()), ("fetched_at", TS),
+    ("http_status", T.IntegerType()), ("body", T.StringType()),
+)
+FEED_RECORD_QUARANTINE = _schema(
+    ("feed", T.StringType()), ("response_id", T.LongType()), ("element", T.IntegerType()),
+    ("record_id", T.LongType()), ("reason", T.StringType()),
+)

@@ -47,8 +47,10 @@ class KeyedTable:
 
     ``columns`` is the table's schema without the ranking column.  ``order``
     names the columns that rank versions when a batch brings no
-    ``_version`` of its own.  ``partition_by`` lays segment files out by
-    those columns so readers can prune them.
+    ``_version`` of its own.  ``partitions`` maps a directory column name to
+    an expression over the table's columns (for example the month of a
+    date); files are laid out by it so readers can prune them, and it is
+    not part of the rows returned.
     """
 
     def __init__(
@@ -58,14 +60,15 @@ class KeyedTable:
         columns: T.StructType,
         key: Sequence[str],
         order: Sequence[str],
-        partition_by: Sequence[str] = (),
+        partitions: dict[str, Column] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.columns = columns
         self.key = list(key)
         self.order = list(order)
-        self.partition_by = list(partition_by)
+        self.partitions = dict(partitions or {})
+        self.partition_by = list(self.partitions)
 
     # ---- layout
 
@@ -81,7 +84,10 @@ class KeyedTable:
         names = self.columns.fieldNames()
         if VERSION not in df.columns:
             df = df.select(*names).withColumn(VERSION, rank_struct(df.select(*names), self.key, self.order))
-        return df.select(*names, VERSION)
+        df = df.select(*names, VERSION)
+        for name, expr in self.partitions.items():
+            df = df.withColumn(name, expr)
+        return df
 
     # ---- writes
 
@@ -115,9 +121,12 @@ class KeyedTable:
         current = self._reduced(with_version=True)
         n = partitions or self.spark.sparkContext.defaultParallelism
         target = f"compacted/{uuid.uuid4().hex}"
-        clustered = current.repartitionByRange(n, *self.key).sortWithinPartitions(
-            *self.partition_by, *self.key
-        )
+        clustered = current.repartitionByRange(n, *self.key)
+        if self.partitions:
+            clustered = clustered.withColumns(self.partitions)
+        clustered = clustered.sortWithinPartitions(*self.partition_by, *self.key).drop(*self.partition_by)
+        for name, expr in self.partitions.items():
+            clustered = clustered.withColumn(name, expr)
         writer = clustered.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -170,13 +179,13 @@ class KeyedTable:
         if state:
             base = self._read_dir(f"{self.path}/{state['base']}", [])
             if base is not None:
-                parts.append(base)
+                parts.append(base.drop(*self.partition_by))
                 covered = state["covered"]
         seg = self._read_dir(self._segments, [SEGMENT])
         if seg is not None:
             if covered:
                 seg = seg.where(~F.col(SEGMENT).isin(covered))
-            parts.append(seg.drop(SEGMENT))
+            parts.append(seg.drop(SEGMENT, *self.partition_by))
         if not parts:
             return self.spark.createDataFrame([], self._stored_schema())
         out = parts[0]
@@ -200,5 +209,39 @@ class KeyedTable:
         """The current rows: one per key, the greatest version."""
         return self._reduced(with_version=False)
 
+    def read_segment(self, segment: str) -> DataFrame:
+        """The rows one batch wrote (a batch is already one row per key)."""
+        seg = self._read_dir(f"{self._segments}/{SEGMENT}={segment}", [])
+        if seg is None:
+            return self.spark.createDataFrame([], self.columns)
+        return seg.select(*self.columns.fieldNames())
+
     def read_with_version(self) -> DataFrame:
         return self._reduced(with_version=True)
+
+
+class AppendTable:
+    """An append-only table of segments, used for quarantines and run logs.
+
+    Writing a segment again replaces it, so a rerun of a load does not add
+    its rows twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: T.StructType) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.columns = columns
+
+    def append(self, batch: DataFrame, segment: str) -> None:
+        batch.select(*self.columns.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.path}/{SEGMENT}={segment}"
+        )
+
+    def read(self) -> DataFrame:
+        fields = [*self.columns.fields, T.StructField(SEGMENT, T.StringType(), True)]
+        try:
+            return self.spark.read.schema(T.StructType(fields)).parquet(self.path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                return self.spark.createDataFrame([], T.StructType(fields))
+            raise
