@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.params import LoadParams
-from tallyhouse.plans import facts, loads
+from tallyhouse.plans import audits, facts, loads
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import new_run_dir
 from tallyhouse.sources.extracts import CatalogFeeds, OrderExtracts
@@ -87,3 +87,8 @@ def compact_fact_table(spark: SparkSession, root: str, params: LoadParams = Load
     table.upsert(facts.reduce_facts(facts.ozon_facts_candidates(staged, params.load_ts)), "ozon")
     table.compact()
     return table.read()
+
+
+def superseded_return_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Return rows of the two-load fact table that a later load re-keyed."""
+    return audits.superseded_returns(order_facts_two_loads(spark, root))

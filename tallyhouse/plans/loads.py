@@ -34,8 +34,11 @@ def _quarantine_count(wh: Warehouse, segment: str) -> int:
     return wh.order_quarantine.read().where(F.col(SEGMENT) == segment).count()
 
 
-def stage_wb(wh: Warehouse, extracts: OrderExtracts, params: LoadParams) -> list[TableReport]:
-    """Upsert stg.wb_order and stg.wb_order_position; nothing is written if no posting passes."""
+def stage_wb(wh: Warehouse, extracts: OrderExtracts, params: LoadParams, report: bool = True) -> list[TableReport]:
+    """Upsert stg.wb_order and stg.wb_order_position; nothing is written if no posting passes.
+
+    With ``report`` the tables are read back for their row counts.
+    """
     seg = params.batch_name
     raw_o, raw_l = extracts.wb_order, extracts.wb_order_position
     postings = staging.stage_postings(raw_o, WB, params.since, with_version=True)
@@ -45,13 +48,15 @@ def stage_wb(wh: Warehouse, extracts: OrderExtracts, params: LoadParams) -> list
     qseg = f"wb-{seg}"
     wh.order_quarantine.append(staging.quarantined_postings(raw_o, WB), qseg)
     wh["stg.wb_order_position"].upsert(staging.stage_lines(raw_l, raw_o, params.since, with_version=True), seg)
+    if not report:
+        return []
     return [
         TableReport("stg.wb_order", wh.row_count("stg.wb_order"), _quarantine_count(wh, qseg)),
         TableReport("stg.wb_order_position", wh.row_count("stg.wb_order_position")),
     ]
 
 
-def stage_ozon(wh: Warehouse, extracts: OrderExtracts, params: LoadParams) -> list[TableReport]:
+def stage_ozon(wh: Warehouse, extracts: OrderExtracts, params: LoadParams, report: bool = True) -> list[TableReport]:
     """Upsert the three Ozon staging tables; nothing is written if no posting passes."""
     seg = params.batch_name
     raw_o = extracts.ozon_order
@@ -67,6 +72,8 @@ def stage_ozon(wh: Warehouse, extracts: OrderExtracts, params: LoadParams) -> li
     wh["stg.ozon_order_return"].upsert(
         staging.stage_returns(extracts.ozon_order_return, raw_o, params.since, with_version=True), seg
     )
+    if not report:
+        return []
     return [
         TableReport(names[0], wh.row_count(names[0]), _quarantine_count(wh, qseg)),
         TableReport(names[1], wh.row_count(names[1])),
@@ -129,16 +136,16 @@ def batch_facts(wh: Warehouse, order_types: DataFrame, params: LoadParams) -> Da
     return facts.reduce_facts(rows)
 
 
-def publish_facts(wh: Warehouse, order_types: DataFrame, params: LoadParams) -> list[TableReport]:
+def publish_facts(wh: Warehouse, order_types: DataFrame, params: LoadParams, report: bool = True) -> list[TableReport]:
     wh["dwh.order"].upsert(batch_facts(wh, order_types, params), params.batch_name)
-    return [TableReport("dwh.order", wh.row_count("dwh.order"))]
+    return [TableReport("dwh.order", wh.row_count("dwh.order"))] if report else []
 
 
 def order_load(wh: Warehouse, extracts: OrderExtracts, params: LoadParams) -> None:
     """Stage both marketplaces, then upsert the facts of this load."""
-    stage_wb(wh, extracts, params)
-    stage_ozon(wh, extracts, params)
-    publish_facts(wh, extracts.order_types, params)
+    stage_wb(wh, extracts, params, report=False)
+    stage_ozon(wh, extracts, params, report=False)
+    publish_facts(wh, extracts.order_types, params, report=False)
 
 
 def warehouse_run(
@@ -154,10 +161,10 @@ def warehouse_run(
     done = wh.finished_steps(run)
     steps = [
         ("seed", lambda: seed_statuses(wh, extracts.order_types, params)),
-        ("stage_wb", lambda: stage_wb(wh, extracts, params)),
-        ("stage_ozon", lambda: stage_ozon(wh, extracts, params)),
+        ("stage_wb", lambda: stage_wb(wh, extracts, params, report=False)),
+        ("stage_ozon", lambda: stage_ozon(wh, extracts, params, report=False)),
         ("stage_catalog", lambda: stage_catalog(wh, feeds, params)),
-        ("facts", lambda: publish_facts(wh, wh.read("dwh.type_order"), params)),
+        ("facts", lambda: publish_facts(wh, wh.read("dwh.type_order"), params, report=False)),
         ("dimensions", lambda: publish_dimensions(wh, params)),
     ]
     for name, step in steps:
