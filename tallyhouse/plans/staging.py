@@ -27,9 +27,13 @@ from tallyhouse.sources.store import VERSION
 
 
 def _rank_of(raw_columns: list[str]) -> Column:
-    """Raw ranking tuple: extracted_at, then the other raw columns in schema order."""
+    """Raw ranking tuple: extracted_at, then the other raw columns in schema order.
+
+    Fields are named as in the staging table (extracted_at is stored as
+    updateDate), which is how the stored table declares its ranking column.
+    """
     others = [c for c in raw_columns if c not in ("id", "extracted_at")]
-    return F.struct(F.col("extracted_at"), *[F.col(c) for c in others])
+    return F.struct(F.col("extracted_at").alias("updateDate"), *[F.col(c) for c in others])
 
 
 def _top_versions(raw: DataFrame) -> DataFrame:

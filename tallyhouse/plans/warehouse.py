@@ -31,7 +31,7 @@ class Warehouse:
             "stg.wb_order_position": keyed("stg/wb_order_position", S.STG_ORDER_POSITION, ["updateDate"]),
             "stg.ozon_order": keyed("stg/ozon_order", S.STG_OZON_ORDER, ["updateDate"]),
             "stg.ozon_order_position": keyed("stg/ozon_order_position", S.STG_ORDER_POSITION, ["updateDate"]),
-            "stg.ozon_order_return": keyed("stg/ozon_order_return", S.STG_ORDER_RETURN, ["updateDate"]),
+            "stg.ozon_order_return": keyed("stg/ozon_order_return", S.STG_ORDER_RETURN, S.RETURN_RANK_ORDER),
             "stg.marking": keyed("stg/marking", S.STG_MARKING, ["updateDate"]),
             "stg.position": keyed("stg/position", S.STG_POSITION, ["updateDate"]),
             "dwh.marking": keyed("dwh/marking", S.STG_MARKING, ["updateDate"]),

@@ -109,6 +109,8 @@ STG_ORDER_POSITION = [
     "currencyCode", "count", "updateDate",
 ]
 STG_ORDER_RETURN = ["id", "goodId", "marketPrice", "count", "orderId", "returnId", "updateDate"]
+# Return versions rank in the source's column order (orderId before count).
+RETURN_RANK_ORDER = ["updateDate", "goodId", "marketPrice", "orderId", "count", "returnId"]
 STG_MARKING = [
     "id", "weight", "typeName", "typeCode", "country", "season", "color",
     "createDate", "lastDate", "updateDate",

@@ -80,10 +80,22 @@ class KeyedTable:
     def _pointer(self) -> str:
         return f"{self.path}/_current"
 
+    def version_type(self) -> T.StructType:
+        """The declared type of the ranking column."""
+        empty = self.spark.createDataFrame([], self.columns)
+        return empty.select(rank_struct(empty, self.key, self.order).alias(VERSION)).schema[VERSION].dataType
+
     def _with_version(self, df: DataFrame) -> DataFrame:
         names = self.columns.fieldNames()
         if VERSION not in df.columns:
             df = df.select(*names).withColumn(VERSION, rank_struct(df.select(*names), self.key, self.order))
+        else:
+            given = df.schema[VERSION].dataType
+            declared = self.version_type()
+            same = [(f.name, f.dataType) for f in given.fields] == [(f.name, f.dataType) for f in declared.fields]
+            if not same:
+                raise ValueError(f"{self.path}: ranking column {given.simpleString()} "
+                                 f"does not match the table's {declared.simpleString()}")
         df = df.select(*names, VERSION)
         for name, expr in self.partitions.items():
             df = df.withColumn(name, expr)

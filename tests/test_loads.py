@@ -35,7 +35,10 @@ def test_staging_in_any_split_gives_same_table(spark, odd, scratch):
     """Loading the extract in several batches, in any order, equals one load."""
     wh = Warehouse(spark, scratch)
     raw = OrderExtracts.read(spark, odd)
-    parts = [raw.wb_order.where(F.col("id") % 3 == k) for k in (2, 0, 1)]
+    # Split by extract time, so one id's versions land in several batches.
+    cuts = [datetime(2019, 1, 1), datetime(2021, 6, 1), datetime(2023, 1, 1), datetime(2030, 1, 1)]
+    parts = [raw.wb_order.where((F.col("extracted_at") >= lo) & (F.col("extracted_at") < hi))
+             for lo, hi in zip(cuts, cuts[1:])][::-1]
     for i, part in enumerate(parts):
         batch = oq.staging.current_postings(part, oq.WB, with_version=True)
         wh["stg.wb_order"].upsert(batch, f"part{i}")
