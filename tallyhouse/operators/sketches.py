@@ -12,49 +12,38 @@ partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOTAL = "__total"
 
+def heavy_hitters(df: DataFrame, column: str, k: int) -> DataFrame:
+    """Estimated counts of frequent values of a bigint column, and the exact total.
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
+    Returns rows (item, est) and one row with item NULL holding the total
+    number of rows N.  Every estimate is at most the true count and at least
+    the true count minus N / (k + 1).
+    """
 
+    # Built here so it is shipped to Python workers by value and needs no
+    # import of this package on the executors.
+    def summarize(batches):
+        import pandas as pd
 
-def _summarize(column: str, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
         rows = 0
         for pdf in batches:
             rows += len(pdf)
-            vc = pdf[column].value_counts()
-            counters = _reduce(counters.add(vc, fill_value=0).astype("int64"), k)
+            counters = counters.add(pdf[column].value_counts(), fill_value=0).astype("int64")
+            if len(counters) > k:
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters - cut
+                counters = counters[counters > 0]
         out = pd.DataFrame({"item": counters.index.astype("int64"), "count": counters.to_numpy("int64"),
                             "is_total": False})
         total = pd.DataFrame({"item": [0], "count": [rows], "is_total": [True]})
         yield pd.concat([out, total], ignore_index=True)
 
-    return run
-
-
-def heavy_hitters(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Estimated counts of frequent values of a bigint column, and the exact total.
-
-    Returns rows (item, est) and one row with item NULL holding the total
-    number of rows N.  Every estimate is at most the true count and at least
-    the true count minus N / (k + 1).
-    """
-    summaries = df.select(column).mapInPandas(
-        _summarize(column, k), "item long, count long, is_total boolean"
-    )
+    summaries = df.select(column).mapInPandas(summarize, "item long, count long, is_total boolean")
     return summaries.groupBy(F.when(~F.col("is_total"), F.col("item")).alias("item")).agg(
         F.sum("count").alias("est")
     )

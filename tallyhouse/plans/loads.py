@@ -47,7 +47,9 @@ def stage_wb(wh: Warehouse, extracts: OrderExtracts, params: LoadParams, report:
                 TableReport("stg.wb_order_position", wh.row_count("stg.wb_order_position"))]
     qseg = f"wb-{seg}"
     wh.order_quarantine.append(staging.quarantined_postings(raw_o, WB), qseg)
-    wh["stg.wb_order_position"].upsert(staging.stage_lines(raw_l, raw_o, params.since, with_version=True), seg)
+    wh["stg.wb_order_position"].upsert(
+        staging.stage_lines(raw_l, raw_o, params.since, with_version=True), seg, skip_empty=False
+    )
     if not report:
         return []
     return [
@@ -67,10 +69,12 @@ def stage_ozon(wh: Warehouse, extracts: OrderExtracts, params: LoadParams, repor
     qseg = f"ozon-{seg}"
     wh.order_quarantine.append(staging.quarantined_postings(raw_o, OZON), qseg)
     wh["stg.ozon_order_position"].upsert(
-        staging.stage_lines(extracts.ozon_order_position, raw_o, params.since, with_version=True), seg
+        staging.stage_lines(extracts.ozon_order_position, raw_o, params.since, with_version=True), seg,
+        skip_empty=False,
     )
     wh["stg.ozon_order_return"].upsert(
-        staging.stage_returns(extracts.ozon_order_return, raw_o, params.since, with_version=True), seg
+        staging.stage_returns(extracts.ozon_order_return, raw_o, params.since, with_version=True), seg,
+        skip_empty=False,
     )
     if not report:
         return []
@@ -137,7 +141,7 @@ def batch_facts(wh: Warehouse, order_types: DataFrame, params: LoadParams) -> Da
 
 
 def publish_facts(wh: Warehouse, order_types: DataFrame, params: LoadParams, report: bool = True) -> list[TableReport]:
-    wh["dwh.order"].upsert(batch_facts(wh, order_types, params), params.batch_name)
+    wh["dwh.order"].upsert(batch_facts(wh, order_types, params), params.batch_name, skip_empty=False)
     return [TableReport("dwh.order", wh.row_count("dwh.order"))] if report else []
 
 
@@ -208,5 +212,6 @@ def backfill(wh: Warehouse, extracts: OrderExtracts, first: datetime, last: date
         nxt = datetime(m.year + (m.month == 12), m.month % 12 + 1, 1)
         params = LoadParams(since=m, load_ts=nxt)
         state = extracts.as_of(nxt + landing_delay)
-        wh["dwh.order"].upsert(facts.order_facts(state, params.since, params.load_ts), params.batch_name)
+        wh["dwh.order"].upsert(facts.order_facts(state, params.since, params.load_ts), params.batch_name,
+                               skip_empty=False)
     return wh.read("dwh.order")

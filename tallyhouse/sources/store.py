@@ -103,24 +103,39 @@ class KeyedTable:
 
     # ---- writes
 
-    def upsert(self, batch: DataFrame, segment: str) -> bool:
-        """Apply a batch; returns False (and writes nothing) when it is empty.
+    def upsert(self, batch: DataFrame, segment: str, *, skip_empty: bool = True) -> bool:
+        """Apply a batch; with ``skip_empty`` an empty batch writes nothing and returns False.
 
-        The batch is persisted so that the emptiness check and the write
-        share one evaluation; lost cached blocks are recomputed from lineage.
+        The emptiness check persists the batch so that the check and the
+        write share one evaluation (lost cached blocks are recomputed from
+        lineage).  Without it the batch is written in one pass, possibly as
+        an empty segment, which changes no row.
         """
-        rows = self._with_version(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = self._with_version(batch)
+        if not skip_empty:
+            self._write(rows, segment)
+            return True
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if rows.isEmpty():
                 return False
-            writer = rows.write.mode("overwrite")
-            if self.partition_by:
-                writer = writer.partitionBy(*self.partition_by)
-            writer.parquet(f"{self._segments}/{SEGMENT}={segment}")
+            self._write(rows, segment)
             return True
         finally:
             rows.unpersist()
 
+    def _write(self, rows: DataFrame, segment: str) -> None:
+        if self.partition_by:
+            # Contiguous (partition, key) ranges per task: few files per
+            # partition value, keys clustered within them, and a large
+            # partition value still spread over several tasks.
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartitionByRange(n, *self.partition_by, *self.key)
+        writer = rows.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self._segments}/{SEGMENT}={segment}")
+
     def compact(self, partitions: int | None = None) -> str:
         """Rewrite the current rows to a new location clustered by key, then switch readers.
 
