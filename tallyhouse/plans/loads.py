@@ -212,6 +212,8 @@ def backfill(wh: Warehouse, extracts: OrderExtracts, first: datetime, last: date
         nxt = datetime(m.year + (m.month == 12), m.month % 12 + 1, 1)
         params = LoadParams(since=m, load_ts=nxt)
         state = extracts.as_of(nxt + landing_delay)
+        # A run's facts are mostly postings of its own month: written as is,
+        # each task writes few month folders.
         wh["dwh.order"].upsert(facts.order_facts(state, params.since, params.load_ts), params.batch_name,
-                               skip_empty=False)
+                               skip_empty=False, cluster=False)
     return wh.read("dwh.order")

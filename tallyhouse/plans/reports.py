@@ -180,8 +180,8 @@ def weekly_active_customers(spark: SparkSession, root: str, params: LoadParams =
     """Distinct customers and postings over the trailing seven days.
 
     Each (customer, day) activity is spread to the seven days whose window
-    contains it, so distinct counting is a plain aggregation; the factor is
-    a fixed seven.
+    contains it, then customers are counted once per day; the spread factor
+    is a fixed seven.
     """
     p = current.postings(_ex(spark, root), params.since).withColumn("day", F.to_date("fromD"))
     days = p.groupBy("marketplace", "day").agg(F.count(F.lit(1)).alias("n"))
@@ -195,7 +195,7 @@ def weekly_active_customers(spark: SparkSession, root: str, params: LoadParams =
     spread = seen.select(
         "marketplace", "customerId", F.explode(F.sequence(F.col("day"), F.date_add("day", 6))).alias("day")
     )
-    active = spread.groupBy("marketplace", "day").agg(F.count(F.lit(1)).alias("active_7d"))
+    active = spread.groupBy("marketplace", "day").agg(F.count_distinct("customerId").alias("active_7d"))
     return postings_7d.join(active, ["marketplace", "day"], "left").select(
         "marketplace", "day", F.coalesce(F.col("active_7d"), F.lit(0).cast("bigint")).alias("active_7d"), "postings_7d"
     )

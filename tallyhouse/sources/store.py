@@ -103,29 +103,31 @@ class KeyedTable:
 
     # ---- writes
 
-    def upsert(self, batch: DataFrame, segment: str, *, skip_empty: bool = True) -> bool:
+    def upsert(self, batch: DataFrame, segment: str, *, skip_empty: bool = True, cluster: bool = True) -> bool:
         """Apply a batch; with ``skip_empty`` an empty batch writes nothing and returns False.
 
         The emptiness check persists the batch so that the check and the
         write share one evaluation (lost cached blocks are recomputed from
         lineage).  Without it the batch is written in one pass, possibly as
-        an empty segment, which changes no row.
+        an empty segment, which changes no row.  ``cluster`` range-partitions
+        a partitioned table's batch before writing; a batch that covers few
+        partition values can skip it.
         """
         rows = self._with_version(batch)
         if not skip_empty:
-            self._write(rows, segment)
+            self._write(rows, segment, cluster)
             return True
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if rows.isEmpty():
                 return False
-            self._write(rows, segment)
+            self._write(rows, segment, cluster)
             return True
         finally:
             rows.unpersist()
 
-    def _write(self, rows: DataFrame, segment: str) -> None:
-        if self.partition_by:
+    def _write(self, rows: DataFrame, segment: str, cluster: bool = True) -> None:
+        if self.partition_by and cluster:
             # Contiguous (partition, key) ranges per task: few files per
             # partition value, keys clustered within them, and a large
             # partition value still spread over several tasks.
