@@ -96,7 +96,9 @@ class KeyedTable:
             if not same:
                 raise ValueError(f"{self.path}: ranking column {given.simpleString()} "
                                  f"does not match the table's {declared.simpleString()}")
-        df = df.select(*names, VERSION)
+        # Held to the table's declared types, so segments written by
+        # different loads read back under one schema.
+        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.columns.fields], VERSION)
         for name, expr in self.partitions.items():
             df = df.withColumn(name, expr)
         return df
