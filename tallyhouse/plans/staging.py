@@ -8,7 +8,7 @@ depend on how the extracts were split or ordered.  Ranking uses the raw
 values; the cleaning rules (customer -1, sale-price fallback) are applied to
 the chosen version only.
 
-The cursor ``since`` is applied as in the source pipelines: a posting is
+The cursor ``since`` tests the posting's order time: a posting is
 kept when its current version was ordered at or after it; lines and returns
 are kept when some extract row of their posting was ordered at or after it.
 """

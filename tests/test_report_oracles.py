@@ -36,7 +36,7 @@ QUERIES = {
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_matches_reference(spark, request, name, which):
+def test_matches_sql(spark, request, name, which):
     root = request.getfixturevalue(which)
     actual = QUERIES[name](spark, root).toPandas()
     expected = run_duckdb(reference_sql(name), root)
