@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyhouse.llm import mixing, packing, token_store
+from tallyhouse.llm import mixing, packing, token_store, warc
 from tallyhouse.session import new_run_dir
 
 
@@ -37,3 +37,14 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 ids."""
     rows = packing.pack(table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
     return rows.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Payload size, digest and record type of every page, as read back from the archives written for it."""
+    records = warc.read_archives(warc.write_archives(table(spark, root, "pages"), new_run_dir(spark, "archives")))
+
+    def page(name: str):
+        return F.try_to_number(F.substring_index(name, ":", -1), F.lit("S9999999999999999999")).cast("long")
+
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          page("refers_to").alias("refers_to"))
