@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyhouse.llm import mixing, packing, token_store, warc
+from tallyhouse.llm import mixing, packing, token_store, toxicity, warc
 from tallyhouse.session import new_run_dir
 
 
@@ -48,3 +48,16 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           page("refers_to").alias("refers_to"))
+
+
+def fold(of: int):
+    """A document's fold for holding rows out, from its id alone; null ids are in fold 0."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(of)), F.lit(0))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; the labels of a third of them are held out from training."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs.where(fold(3) != 1), table(spark, root, "labels"))
+    return model.score(docs).select("key.doc_id", "score").select(
+        "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
