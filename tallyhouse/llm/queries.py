@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyhouse.llm import mixing, packing, token_store, toxicity, warc
+from tallyhouse.llm import hmm, mixing, neardup, packing, token_store, toxicity, warc
 from tallyhouse.session import new_run_dir
 
 
@@ -61,3 +61,16 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit(docs.where(fold(3) != 1), table(spark, root, "labels"))
     return model.score(docs).select("key.doc_id", "score").select(
         "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every document; a fifth of them are held out from training."""
+    docs = table(spark, root, "documents").select("doc_id", "text", (fold(5) != 1).alias("train"))
+    return hmm.score(docs).withColumn("held_out", fold(5) == 1).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it stays."""
+    found = neardup.group_documents(table(spark, root, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
