@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyhouse.llm import hmm, mixing, neardup, packing, token_store, toxicity, warc
+from tallyhouse.llm import hmm, mixing, neardup, neighbours, packing, token_store, toxicity, warc
 from tallyhouse.session import new_run_dir
 
 
@@ -74,3 +74,8 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it stays."""
     found = neardup.group_documents(table(spark, root, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return neighbours.search(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -169,20 +169,35 @@ class ToxicityModel:
     weight: np.ndarray
     bias: float
 
+    def rate(self, texts: list[str | None]) -> np.ndarray:
+        """Scores from 0 to 1."""
+        logit = self.voters.vote([t or "" for t in texts]) @ self.weight + self.bias
+        return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc`` (the row of ``docs``, without its text) and ``score`` from 0 to 1."""
         model = self
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                logit = model.voters.vote(batch.column("text").to_pylist()) @ model.weight + model.bias
-                yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(1 / (1 + np.exp(-np.clip(logit, -30, 30))))],
-                                                 ["key", "score"])
+                rated = pa.array(model.rate(batch.column("text").to_pylist()))
+                yield pa.RecordBatch.from_arrays([batch.column("key"), rated], ["key", "score"])
 
-        rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+        rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("key"), "text")
         return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, score double")
 
 
+    def keep(self, docs: DataFrame, below: float) -> DataFrame:
+        """The whole rows of ``docs`` whose score is under ``below``."""
+        model = self
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(model.rate(batch.column("text").to_pylist()) < below))
+
+        return docs.mapInArrow(run, docs.schema)
+
+
 def fit(docs: DataFrame, labels: DataFrame, voters: int = VOTERS, sample: int = SAMPLE) -> ToxicityModel:
     """Learn from the rows of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks."""
     marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
