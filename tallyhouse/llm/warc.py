@@ -171,4 +171,5 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
 
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes)))
     ranges = files.select("path", starts.alias("begin"))
-    return ranges.repartition("path", "begin").mapInArrow(run, RECORDS)
+    # A fixed number of tasks: by their size, the rows that name the ranges would all go to one.
+    return ranges.repartition(ranges.count() or 1, "path", "begin").mapInArrow(run, RECORDS)
