@@ -17,6 +17,8 @@ import numpy as np
 
 # White space on both sides of a space: cutting there could change the ids.
 AMBIGUOUS = re.compile(r"\s \s|\s $")
+# Only a text with one of these can match; looking for them is much faster.
+PAIRS = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
 
 
 class _Known(dict):
@@ -53,28 +55,27 @@ class TextEncoder:
     def _direct(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _joined(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and sizes of some pieces, encoded in one call with the special token between them."""
+        joined = self.mark.join(texts) if self.mark else ""
+        if self.mark and sum(map(joined.count, self.added)) == len(texts) - 1:
+            ids = self._direct([joined])[0]
+            cuts = np.flatnonzero(ids == self.mark_id)
+            if len(cuts) != len(texts) - 1:
+                raise ValueError("the tokenizer does not keep its special token apart")
+            return np.delete(ids, cuts), np.diff(np.concatenate([[-1], cuts, [len(ids)]])) - 1
+        found = self._direct(texts)
+        return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
+
     def _learn(self, pieces: list) -> None:
         """Encode pieces not seen before; the ids of piece n end at ``ends[n]``."""
         texts = [p[0] if isinstance(p, tuple) else " " + p for p in pieces]
-        found: list[np.ndarray | None] = [None] * len(texts)
-        joined = [i for i, t in enumerate(texts) if self.mark and not any(a in t for a in self.added)]
-        for at in range(0, len(joined), 256):
-            some = joined[at:at + 256]
-            ids = self._direct([self.mark.join(texts[i] for i in some)])[0]
-            cuts = np.flatnonzero(ids == self.mark_id)
-            if len(cuts) != len(some) - 1:
-                raise ValueError("the tokenizer does not keep its special token apart")
-            for i, a, b in zip(some, [0, *(cuts + 1)], [*cuts, len(ids)]):
-                found[i] = ids[a:b]
-        for i, ids in enumerate(found):
-            if ids is None:
-                found[i] = self._direct([texts[i]])[0]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        found, sizes = zip(*(self._joined(texts[at:at + 256]) for at in range(0, len(texts), 256)))
+        sizes = np.concatenate(sizes)
         n = len(self.known)
         if n > len(self.ends):
             self.ends = np.resize(self.ends, 2 * n)
-        first = n - len(found)
-        self.ends[first:n] = self.filled + np.cumsum(sizes)
+        self.ends[n - len(texts):n] = self.filled + np.cumsum(sizes)
         end = int(self.ends[n - 1])
         if end > len(self.ids):
             self.ids = np.resize(self.ids, 2 * end)
@@ -96,7 +97,7 @@ class TextEncoder:
         before, number = len(self.known), self.known.__getitem__
         whole, numbers = {}, []
         for i, text in enumerate(texts):
-            if AMBIGUOUS.search(text):
+            if any(p in text for p in PAIRS) and AMBIGUOUS.search(text):
                 whole[i] = self._direct([text])[0]
                 numbers.append(np.zeros(0, np.int64))
                 continue

@@ -58,11 +58,10 @@ def token_counts(tokens: DataFrame, kind: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for packed in batch.column("ids"):
-                found = np.bincount(np.frombuffer(packed.as_buffer(), kind))
-                if len(found) > len(total):
-                    total, found = found.astype(np.int64), total
-                total[:len(found)] += found
+            found = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind))
+            if len(found) > len(total):
+                total, found = found.astype(np.int64), total
+            total[:len(found)] += found
         there = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(total[there])], ["token", "n"])
 
@@ -167,5 +166,7 @@ def read_store(spark: SparkSession, folder: str) -> DataFrame:
                      pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(ends - lengths, ends)], pa.binary())],
                     ["doc_id", "start", "n_tokens", "ids"])
 
-    spread = placed.select("path", "at", "bytes", "checksum", "start").repartition("path", "at")
+    # A fixed number of tasks: by their size, the rows that name the blocks would all go to one.
+    tasks = -(-blocks.count() // 4) or 1
+    spread = placed.select("path", "at", "bytes", "checksum", "start").repartition(tasks, "path", "at")
     return spread.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
