@@ -8,9 +8,10 @@ it finds into components before the next:
 
 1. each set with the leader of its buckets that comes first in a random order,
 2. each set with the other leaders of its buckets, where the two are in different components,
-3. in buckets that still hold several components, the sets of different components by their registers, in blocks.
+3. in buckets that still hold several components, all sets at once by their common shingles, in blocks.
 
-Pairs whose estimated similarity is far too low are dropped; all others are confirmed on their full shingle sets. The
+In the first two steps, pairs whose registers estimate a far too low similarity are dropped. All others are confirmed on their full
+shingle sets. The
 chance that no band joins two sets at the threshold is about 1 in 200,000.
 
 Null and empty texts have no shingles and are linked with nothing. Rows with one doc_id count as one document; rows with a null
@@ -29,7 +30,7 @@ from tallyhouse.llm.components import components
 from tallyhouse.llm.shingles import REGISTERS, estimate, jaccard, mix, registers, shingle_set
 from tallyhouse.session import new_run_dir
 
-BAND, BLOCK = 4, 2048
+BLOCK = 1024
 SETS = "doc_id long, text_hash long, n long, high long, low long, small binary, large binary"
 
 
@@ -108,42 +109,73 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, p
                 keep.append(100 * both >= percent * union)
             yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.join(sets.join(wanted, "node").select("node", F.col("node").alias("doc_id"), "text_hash"), ["doc_id", "text_hash"])
-    texts = texts.dropDuplicates(["node"]).select("node", "text")
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), sets, docs)
     a, b = (texts.select(F.col("node").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
     rows = pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b")
     return rows.mapInArrow(run, "a long, b long")
 
 
-def _rivals(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Pairs of similar sets in different components that share a bucket; ``members`` has bucket, node, root.
+def _texts(nodes: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of some sets."""
+    wanted = sets.join(nodes, "node").select("node", F.col("node").alias("doc_id"), "text_hash")
+    return docs.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["node"]).select("node", "text")
 
-    Large buckets are compared in pairs of blocks, so a task never holds more than two blocks. The sets of the
-    largest component are compared only with the others.
+
+def _contested(members: DataFrame) -> DataFrame:
+    """The members (bucket, node, root) of buckets that hold several components, dealt into pairs of blocks ``i``, ``j``.
+
+    A task never holds more than two blocks, however large the bucket is.
     """
     sizes = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("top"), F.count("*").alias("n"))
     open_buckets = sizes.where("low <> top").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     rows = members.join(open_buckets, "bucket").withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "root")
+    return rows.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "root")
+
 
+def _short_sets(texts: DataFrame, width: int) -> DataFrame:
+    """``node`` and its shingle hashes cut to 32 bits."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingle_set(t.as_py(), width).astype(np.uint32).tobytes() for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "shingles"])
+
+    return texts.mapInArrow(run, "node long, shingles binary")
+
+
+def common_counts(found: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of some sets have in common, from the values that occur in more than one."""
+    owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
+    _, place, times = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+    shared = times > 1
+    column, keep = np.cumsum(shared) - 1, shared[place]
+    owner, column = owner[keep], column[place[keep]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(found), len(found)), np.float32)
+    for low in range(0, int(shared.sum()), 4096):
+        a, b = np.searchsorted(column, [low, low + 4096])
+        has = np.zeros((len(found), 4096), np.float32)
+        has[owner[a:b], column[a:b] - low] = 1
+        common += has @ has.T
+    return common
+
+
+def _rivals(contested: DataFrame, short: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different components of a bucket that overlap by ``percent`` or more."""
     def run(group: pa.Table) -> pa.Table:
         node, root = group.column("node").to_numpy(), group.column("root").to_numpy()
-        names, counts = np.unique(root, return_counts=True)
-        found = []
-        if len(names) > 1:
-            for name in ("small", "large"):
-                rows, x = _matrix(group.column(name).combine_chunks())
-                for k in np.flatnonzero(root[rows] != names[counts.argmax()]):
-                    near = (estimate((x == x[k]).mean(axis=1)) >= least) & (root[rows] != root[rows[k]])
-                    found += [(int(node[rows[k]]), int(other)) for other in node[rows[near]]]
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+        i = j = np.zeros(0, np.int64)
+        if (root != root[0]).any():
+            found = [np.frombuffer(x.as_py(), np.uint32) for x in group.column("shingles")]
+            sizes = np.array([len(x) for x in found])
+            common = common_counts(found)
+            near = 100 * common >= percent * (sizes[:, None] + sizes - common)
+            i, j = np.nonzero(near & (root[:, None] != root) & (node[:, None] > node))
+        return pa.table({"a": node[i], "b": node[j]})
 
-    return rows.join(sets.select("node", "small", "large"), "node").groupBy("bucket", "i", "j").applyInArrow(
-        run, "a long, b long").distinct()
+    return contested.join(short, "node").groupBy("bucket", "i", "j").applyInArrow(run, "a long, b long").distinct()
 
 
 def group_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -185,7 +217,10 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     roots = components(roots.toDF("a", "b").unionByName(links), f"{folder}/components-2")
     placed = sets.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
     shared = buckets(sets).join(leaders.select("bucket"), "bucket").join(placed, "node")
-    links = confirmed(settled(_rivals(shared, sets, least), "rivals"), "rivals")
+    contested = settled(_contested(shared), "contested")
+    short = settled(_short_sets(_texts(contested.select("node").distinct(), sets, docs), width), "short-sets")
+    rivals = settled(_rivals(contested, short, percent), "rivals")
+    links = settled(_confirmed(rivals, sets, docs, width, percent), "links-rivals")
     roots = components(roots.toDF("a", "b").unionByName(links), f"{folder}/components-3")
 
     grouped = sets.join(roots, "node", "left").select("n", "high", "low", F.coalesce("root", "node").alias("root"))
