@@ -34,15 +34,17 @@ def pack_histogram(histogram: Mapping[int, int], capacity: int) -> list[tuple[in
         while left:
             room = max((r for r, found in open_by_room.items() if found), default=0)
             if room < length:
-                count, pattern = left, []
-                room = capacity
+                # A new pattern takes as many of this length as fit, since each would find it the emptiest.
+                fit = min(left, capacity // length)
+                room, count, pattern, added = capacity, left // fit, [], [length] * fit
             else:
                 count, pattern = open_by_room[room].pop()
+                added = [length]
                 if count > left:
                     open_by_room[room].append((count - left, pattern))
                     count = left
-            open_by_room[room - length].append((count, [*pattern, length]))
-            left -= count
+            open_by_room[room - sum(added)].append((count, pattern + added))
+            left -= count * len(added)
     return [x for found in open_by_room.values() for x in found]
 
 
