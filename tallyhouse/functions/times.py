@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def parse_feed_time(text: Column) -> Column:
     return F.when(valid, F.to_timestamp_ntz(text, fmt))
 
 
+def instant(moment: datetime) -> Column:
+    """A ``timestamp_ntz`` literal; written as text, so the machine's time zone does not shift it."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def month_start(ts: Column) -> Column:
     """First day of the month of a timestamp, as a date."""
     return F.trunc(F.to_date(ts), "month")

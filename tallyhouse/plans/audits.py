@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import instant
 from tallyhouse import schemas as S
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.params import LoadParams
@@ -220,7 +221,7 @@ def late_order_versions(spark: SparkSession, root: str, first: datetime = dateti
     ex = OrderExtracts.read(spark, root)
     parts = []
     for m in MARKETPLACES:
-        raw = getattr(ex, m.orders).where(F.col("fromD") >= F.lit(first)).distinct()
+        raw = getattr(ex, m.orders).where(F.col("fromD") >= instant(first)).distinct()
         top = latest_per_key(raw, ["id"], ["extracted_at"]).select(
             "id", F.col("fromD").alias("top_fromD")
         )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas as S
 from tallyhouse.functions.payloads import payload_kind, variant_field, variant_integral
-from tallyhouse.functions.times import parse_feed_time
+from tallyhouse.functions.times import instant, parse_feed_time
 from tallyhouse.operators.latest import latest_per_key
 
 NOT_OBJECT = "not_object"
@@ -183,6 +183,6 @@ def stage_records(feed: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def publish_dimension(staged: DataFrame, since: datetime, load_ts: datetime) -> DataFrame:
     """Staged records changed at or after ``since``, restamped with the load time."""
-    return staged.where(F.col("lastDate") >= F.lit(since)).withColumn(
-        "updateDate", F.lit(load_ts).cast("timestamp_ntz")
+    return staged.where(F.col("lastDate") >= instant(since)).withColumn(
+        "updateDate", instant(load_ts)
     )

@@ -23,6 +23,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import instant
 from tallyhouse import schemas as S
 from tallyhouse.functions.keys import fact_key
 from tallyhouse.operators.latest import latest_per_key
@@ -48,7 +49,7 @@ def _fact_columns(load_ts: datetime, key) -> list:
         F.col("salePrice").cast("float").alias("salePrice"),
         F.col("marketPrice").cast("float").alias("marketPrice"),
         F.col("count").cast("int").alias("count"),
-        F.lit(load_ts).cast("timestamp_ntz").alias("updateDate"),
+        instant(load_ts).alias("updateDate"),
     ]
 
 

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import month_start
+from tallyhouse.functions.times import instant, month_start
 from tallyhouse.operators.asof import asof_join, version_intervals
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.ranking import global_rank
@@ -276,7 +276,7 @@ def stock_cover_by_good(spark: SparkSession, root: str, params: LoadParams = DEF
     )
     sales = (
         current.sold_lines(ex, params.since)
-        .where((F.col("fromD") >= F.lit(window_start)) & (F.col("fromD") < F.lit(window_end)))
+        .where((F.col("fromD") >= instant(window_start)) & (F.col("fromD") < instant(window_end)))
         .groupBy("goodId")
         .agg(F.sum("count").cast("bigint").alias("sold_units_90d"))
     )

@@ -20,6 +20,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import instant
 from tallyhouse import schemas as S
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.plans.marketplaces import Marketplace
@@ -72,7 +73,7 @@ def stage_postings(
 ) -> DataFrame:
     """Rows of the posting staging table: current versions ordered at or after ``since``."""
     return current_postings(raw_orders, market, with_version=with_version).where(
-        F.col("fromD") >= F.lit(since)
+        F.col("fromD") >= instant(since)
     )
 
 
@@ -117,7 +118,7 @@ def current_lines(raw_lines: DataFrame, *, with_version: bool = False) -> DataFr
 
 def postings_in_cursor(raw_orders: DataFrame, since: datetime) -> DataFrame:
     """Ids of postings with some extract row ordered at or after ``since``."""
-    return raw_orders.where(F.col("fromD") >= F.lit(since)).select("id").distinct()
+    return raw_orders.where(F.col("fromD") >= instant(since)).select("id").distinct()
 
 
 def stage_lines(

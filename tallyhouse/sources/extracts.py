@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import instant
 from tallyhouse.schemas import RAW_SCHEMAS
 
 
@@ -41,7 +42,7 @@ class OrderExtracts:
 
         ``order_types`` is a lookup without versions and stays whole.
         """
-        before = F.col("extracted_at") < F.lit(cutoff)
+        before = F.col("extracted_at") < instant(cutoff)
         return OrderExtracts(
             wb_order=self.wb_order.where(before),
             wb_order_position=self.wb_order_position.where(before),

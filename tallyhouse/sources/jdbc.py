@@ -17,6 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import instant
 from tallyhouse import schemas as S
 
 
@@ -82,7 +83,7 @@ def _bind(df: DataFrame, name: str, columns: list[str], extracted_at: datetime)
     named = df.toDF(*columns)
     return named.select(
         *[F.col(c).cast(schema[c].dataType).alias(c) for c in columns],
-        F.lit(extracted_at).cast("timestamp_ntz").alias("extracted_at"),
+        instant(extracted_at).alias("extracted_at"),
     )
 
 

@@ -4,12 +4,12 @@ The warehouse's tables keep one current row per key, and a load never
 deletes.  Plain Parquet has no ``MERGE``, and a table cannot be overwritten
 while it is read, so each table is stored as immutable *segments*:
 
-    <path>/segments/segment=<name>/[<partition>=<v>/]part-*.parquet
+    <path>/segments/segment=<name>~<id>/[<partition>=<v>/]part-*.parquet
     <path>/compacted/<uuid>/[<partition>=<v>/]part-*.parquet
     <path>/_current/part-*.txt        pointer to the compacted base, if any
 
-``upsert`` writes one segment (overwriting a segment of the same name, so a
-rerun of a load replaces its own output and nothing else).  ``read``
+``upsert`` writes one segment and replaces none, also under a name used before,
+so two loads with the same parameters both count.  ``read``
 reduces all segments to the latest row per key.  Because the reduction is an
 idempotent maximum, reading extra or repeated segments gives the same rows;
 compaction therefore only saves work and never changes results.
@@ -34,6 +34,7 @@ from pyspark.storagelevel import StorageLevel
 
 VERSION = "_version"
 SEGMENT = "segment"
+COMMIT = "~"  # between a segment's name and the id of one write
 
 
 def rank_struct(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:
@@ -42,6 +43,11 @@ def rank_struct(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Colu
     return F.struct(*[F.col(c) for c in [*order, *rest]])
 
 
+def _commit(segment: str) -> str:
+    """A new name for one write, so that a later load or rerun with the same name replaces nothing."""
+    return f"{segment}{COMMIT}{uuid.uuid4().hex[:12]}"
+
+
 class KeyedTable:
     """One current row per ``key``, greatest ``_version`` wins.
 
@@ -135,10 +141,10 @@ class KeyedTable:
             # partition value still spread over several tasks.
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             rows = rows.repartitionByRange(n, *self.partition_by, *self.key)
-        writer = rows.write.mode("overwrite")
+        writer = rows.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self._segments}/{SEGMENT}={segment}")
+        writer.parquet(f"{self._segments}/{SEGMENT}={_commit(segment)}")
 
     def compact(self, partitions: int | None = None) -> str:
         """Rewrite the current rows to a new location clustered by key, then switch readers.
@@ -225,8 +231,10 @@ class KeyedTable:
         return out
 
     def _reduced(self, with_version: bool) -> DataFrame:
+        return self._latest(self.versions(), with_version)
+
+    def _latest(self, rows: DataFrame, with_version: bool) -> DataFrame:
         names = self.columns.fieldNames()
-        rows = self.versions()
         payload = [c for c in names if c not in self.key]
         best = rows.groupBy(*self.key).agg(
             F.max(F.struct(F.col(VERSION), *[F.col(c) for c in payload])).alias("__best")
@@ -241,11 +249,11 @@ class KeyedTable:
         return self._reduced(with_version=False)
 
     def read_segment(self, segment: str) -> DataFrame:
-        """The rows one batch wrote (a batch is already one row per key)."""
-        seg = self._read_dir(f"{self._segments}/{SEGMENT}={segment}", [])
+        """The current rows of all batches written under one name."""
+        seg = self._read_dir(f"{self._segments}/{SEGMENT}={segment}{COMMIT}*", [])
         if seg is None:
             return self.spark.createDataFrame([], self.columns)
-        return seg.select(*self.columns.fieldNames())
+        return self._latest(seg, with_version=False)
 
     def read_with_version(self) -> DataFrame:
         return self._reduced(with_version=True)
@@ -254,8 +262,8 @@ class KeyedTable:
 class AppendTable:
     """An append-only table of segments, used for quarantines and run logs.
 
-    Writing a segment again replaces it, so a rerun of a load does not add
-    its rows twice.
+    A segment can be written several times; rows that it already holds are
+    read once, so a rerun of a load does not add its rows twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: T.StructType) -> None:
@@ -264,14 +272,13 @@ class AppendTable:
         self.columns = columns
 
     def append(self, batch: DataFrame, segment: str) -> None:
-        batch.select(*self.columns.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path}/{SEGMENT}={segment}"
-        )
+        batch.select(*self.columns.fieldNames()).write.parquet(f"{self.path}/{SEGMENT}={_commit(segment)}")
 
     def read(self) -> DataFrame:
         fields = [*self.columns.fields, T.StructField(SEGMENT, T.StringType(), True)]
         try:
-            return self.spark.read.schema(T.StructType(fields)).parquet(self.path)
+            rows = self.spark.read.schema(T.StructType(fields)).parquet(self.path)
+            return rows.withColumn(SEGMENT, F.substring_index(SEGMENT, COMMIT, 1)).distinct()
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return self.spark.createDataFrame([], T.StructType(fields))
