@@ -96,7 +96,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
         "a", "b", "small_a", "small_b", "large_a", "large_b").mapInArrow(run, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets overlap by ``percent`` or more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, held = None, None
@@ -109,7 +109,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, p
                 keep.append(100 * both >= percent * union)
             yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
 
-    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), sets, docs)
+    texts = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi")
     a, b = (texts.select(F.col("node").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
     rows = pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b")
     return rows.mapInArrow(run, "a long, b long")
@@ -200,10 +200,12 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     pairs = settled(buckets(sets).join(leaders, "bucket").where("node <> leader.node").select(
         F.col("node").alias("a"), "leader").distinct(), "pairs")
     pairs_b = pairs.select("a", F.col("leader.node").alias("b"))
+    # The only texts that later steps read: those of sets that share a bucket.
+    texts = settled(_texts(pairs_b.select(F.explode(F.array("a", "b")).alias("node")).distinct(), sets, docs), "texts")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         near = settled(_similar(pairs, sets, least), f"similar-{name}")
-        return settled(_confirmed(near, sets, docs, width, percent), f"links-{name}")
+        return settled(_confirmed(near, texts, width, percent), f"links-{name}")
 
     links = confirmed(pairs.groupBy("a").agg(F.min("leader").alias("leader")).select("a", F.col("leader.node").alias("b")), "first")
     roots = components(links, f"{folder}/components-1")
@@ -218,9 +220,9 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     placed = sets.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
     shared = buckets(sets).join(leaders.select("bucket"), "bucket").join(placed, "node")
     contested = settled(_contested(shared), "contested")
-    short = settled(_short_sets(_texts(contested.select("node").distinct(), sets, docs), width), "short-sets")
+    short = settled(_short_sets(texts.join(contested, "node", "left_semi"), width), "short-sets")
     rivals = settled(_rivals(contested, short, percent), "rivals")
-    links = settled(_confirmed(rivals, sets, docs, width, percent), "links-rivals")
+    links = settled(_confirmed(rivals, texts, width, percent), "links-rivals")
     roots = components(roots.toDF("a", "b").unionByName(links), f"{folder}/components-3")
 
     grouped = sets.join(roots, "node", "left").select("n", "high", "low", F.coalesce("root", "node").alias("root"))
