@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 INTEGRAL_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 
 
+def parse_strict(body: Column) -> Column:
+    """The parsed body, or NULL unless the whole text is one JSON value.
+
+    The parser ignores what follows a complete value. Only a single value stays valid
+    both as the one element of an array and as the one field of an object.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    return F.when(element.isNotNull(), F.try_variant_get(field, "$.body", "variant"))
+
+
 def payload_kind(body: Column, parsed: Column) -> Column:
     """'invalid', 'array', 'object' or 'other' for a response body.
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas as S
-from tallyhouse.functions.payloads import payload_kind, variant_field, variant_integral
+from tallyhouse.functions.payloads import parse_strict, payload_kind, variant_field, variant_integral
 from tallyhouse.functions.times import instant, parse_feed_time
 from tallyhouse.operators.latest import latest_per_key
 
@@ -109,7 +109,7 @@ POSITIONS = _Positions("position", tuple(S.STG_POSITION))
 
 def parsed_responses(feed: DataFrame) -> DataFrame:
     """Each response with its parsed body and payload kind."""
-    v = F.try_parse_json("body")
+    v = parse_strict(F.col("body"))
     return feed.select(
         "response_id", "fetched_at", "http_status", "body", v.alias("_v")
     ).withColumn("payload", payload_kind(F.col("body"), F.col("_v")))

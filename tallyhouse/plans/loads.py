@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import instant
 from tallyhouse.params import LoadParams
 from tallyhouse.plans import catalog, facts, staging, statuses
 from tallyhouse.plans.marketplaces import OZON, WB
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import CatalogFeeds, OrderExtracts
+from tallyhouse.sources.jdbc import bind
 from tallyhouse.sources.store import SEGMENT
 
 
@@ -85,6 +88,35 @@ def stage_ozon(wh: Warehouse, extracts: OrderExtracts, params: LoadParams, repor
     ]
 
 
+def stage_sources(wh: Warehouse, tables: dict[str, DataFrame], params: LoadParams) -> DataFrame:
+    """Load the five order staging tables from the marketplaces' own tables and sum up what each now holds.
+
+    ``tables`` has one row per id and goes by the names of the extracts, as ``jdbc.read_sources`` returns it.
+    Of postings only those inside the cursor are used, and of lines and returns only theirs.
+    """
+    bound = {name: bind(table, name, params.load_ts) for name, table in tables.items()}
+    for name in ("wb_order", "ozon_order"):
+        bound[name] = bound[name].where(F.col("fromD") >= instant(params.since))
+    extracts = OrderExtracts(**bound, order_types=wh.read("dwh.type_order"))
+    stage_wb(wh, extracts, params, report=False)
+    stage_ozon(wh, extracts, params, report=False)
+
+    def total(rows: DataFrame, column: str, kind: str) -> Column:
+        found = F.coalesce(F.sum(F.col(column).cast(kind)), F.lit(0)) if column in rows.columns else F.lit(None)
+        return found.cast(kind)
+
+    parts = []
+    for name in bound:
+        rows = wh.read(f"stg.{name}")
+        bad = _quarantine_count(wh, f"{name.removesuffix('_order')}-{params.batch_name}") if name.endswith("_order") else 0
+        parts.append(rows.agg(
+            F.lit(f"stg.{name}").alias("table_name"), F.count("*").alias("rows"), F.lit(bad).cast("bigint").alias("quarantined"),
+            total(rows, "count", "bigint").alias("units"),
+            total(rows, "totalPrice" if "totalPrice" in rows.columns else "marketPrice", "double").alias("value"),
+            total(rows, "salePrice", "double").alias("paid")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def stage_catalog(wh: Warehouse, feeds: CatalogFeeds, params: LoadParams) -> list[TableReport]:
     """Parse both feeds, quarantine bad bodies and records, upsert stg.marking and stg.position.
 
@@ -119,9 +151,14 @@ def publish_dimensions(wh: Warehouse, params: LoadParams) -> list[TableReport]:
 
 def seed_statuses(wh: Warehouse, order_types: DataFrame, params: LoadParams) -> list[TableReport]:
     """Write the status table: the given rows plus standard rows with absent ids."""
-    current = wh.read("dwh.type_order")
+    current = wh.read("dwh.type_order").drop("updateDate")
     base = order_types.join(current.select("id"), "id", "left_anti").unionByName(current)
-    wh["dwh.type_order"].upsert(statuses.seed(base), params.batch_name)
+    return correct_statuses(wh, statuses.seed(base).join(current.select("id"), "id", "left_anti"), params)
+
+
+def correct_statuses(wh: Warehouse, rows: DataFrame, params: LoadParams) -> list[TableReport]:
+    """Write rows of the status table over those of earlier loads with the same ids."""
+    wh["dwh.type_order"].upsert(rows.withColumn("updateDate", instant(params.load_ts)), params.batch_name)
     return [TableReport("dwh.type_order", wh.row_count("dwh.type_order"))]
 
 
@@ -168,7 +205,7 @@ def warehouse_run(
         ("stage_wb", lambda: stage_wb(wh, extracts, params, report=False)),
         ("stage_ozon", lambda: stage_ozon(wh, extracts, params, report=False)),
         ("stage_catalog", lambda: stage_catalog(wh, feeds, params)),
-        ("facts", lambda: publish_facts(wh, wh.read("dwh.type_order"), params, report=False)),
+        ("facts", lambda: publish_facts(wh, wh.read("dwh.type_order").drop("updateDate"), params, report=False)),
         ("dimensions", lambda: publish_dimensions(wh, params)),
     ]
     for name, step in steps:

@@ -38,7 +38,8 @@ class Warehouse:
             "dwh.position": keyed("dwh/position", S.STG_POSITION, ["updateDate"]),
         }
         self.tables["dwh.type_order"] = KeyedTable(
-            spark, f"{self.root}/dwh/type_order", S.ORDER_TYPES, ["id"], ["name"]
+            spark, f"{self.root}/dwh/type_order",
+            S.T.StructType([*S.ORDER_TYPES.fields, S.T.StructField("updateDate", S.T.TimestampNTZType())]), ["id"], ["updateDate"]
         )
         self.tables["dwh.order"] = KeyedTable(
             spark,

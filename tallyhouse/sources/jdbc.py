@@ -5,8 +5,8 @@ databases (MySQL for WB, PostgreSQL for Ozon).  Each read pushes the cursor
 into the source SQL, so only postings ordered at or after it leave the
 database, and lines and returns are joined to those postings inside the
 database.  Reads are split into ``partitions`` ranges of the key column, one
-JDBC connection per task.  Columns are renamed to the declared extract
-schema by position, then cast, so source column case does not matter.
+JDBC connection per task.  PostgreSQL keeps its names in lower case, MySQL
+as declared; columns are bound to the declared extract schema by name, in any case.
 """
 
 from __future__ import annotations
@@ -27,12 +27,14 @@ class JdbcSource:
 
     url: str
     schema: str = ""
-    quote: str = '"'
     properties: dict[str, str] = field(default_factory=dict)
 
+    def name(self, column: str) -> str:
+        """A table or column name as the database writes it."""
+        return f"`{column}`" if self.url.startswith("jdbc:mysql:") else f'"{column.lower()}"'
+
     def table(self, name: str) -> str:
-        q = self.quote
-        return f"{self.schema}.{q}{name}{q}" if self.schema else f"{q}{name}{q}"
+        return f"{self.schema}.{self.name(name)}" if self.schema else self.name(name)
 
 
 WB_COLUMNS = {
@@ -53,18 +55,16 @@ def _since_literal(since: datetime) -> str:
 
 def orders_query(src: JdbcSource, columns: list[str], since: datetime) -> str:
     """Postings ordered at or after the cursor."""
-    q = src.quote
-    cols = ", ".join(f"o.{q}{c}{q}" for c in columns)
+    cols = ", ".join(f"o.{src.name(c)}" for c in columns)
     return (f"(SELECT {cols} FROM {src.table('order')} o "
-            f"WHERE o.{q}fromD{q} >= '{_since_literal(since)}') src")
+            f"WHERE o.{src.name('fromD')} >= '{_since_literal(since)}') src")
 
 
 def children_query(src: JdbcSource, table: str, columns: list[str], since: datetime) -> str:
     """Lines or returns of postings inside the cursor, joined in the database."""
-    q = src.quote
-    cols = ", ".join(f"c.{q}{c}{q}" for c in columns)
+    cols = ", ".join(f"c.{src.name(c)}" for c in columns)
     return (f"(SELECT {cols} FROM {src.table(table)} c JOIN {src.table('order')} o "
-            f"ON o.{q}id{q} = c.{q}orderId{q} WHERE o.{q}fromD{q} >= '{_since_literal(since)}') src")
+            f"ON o.{src.name('id')} = c.{src.name('orderId')} WHERE o.{src.name('fromD')} >= '{_since_literal(since)}') src")
 
 
 def read_partitioned(spark: SparkSession, src: JdbcSource, query: str, key: str,
@@ -77,29 +77,21 @@ def read_partitioned(spark: SparkSession, src: JdbcSource, query: str, key: str,
     )
 
 
-def _bind(df: DataFrame, name: str, columns: list[str], extracted_at: datetime) -> DataFrame:
-    """Rename by position to the declared names, cast to the declared types, stamp the extract time."""
-    schema = S.RAW_SCHEMAS[name]
-    named = df.toDF(*columns)
-    return named.select(
-        *[F.col(c).cast(schema[c].dataType).alias(c) for c in columns],
-        instant(extracted_at).alias("extracted_at"),
-    )
-
-
-def scan_orders(spark: SparkSession, src: JdbcSource, marketplace: str, since: datetime, extracted_at: datetime,
-                bounds: tuple[int, int], partitions: int) -> DataFrame:
-    """Raw postings of one marketplace inside the cursor, as an extract."""
-    cols = (WB_COLUMNS if marketplace == "WB" else OZON_COLUMNS)["order"]
-    name = "wb_order" if marketplace == "WB" else "ozon_order"
-    df = read_partitioned(spark, src, orders_query(src, cols, since), "id", bounds, partitions)
-    return _bind(df, name, cols, extracted_at)
-
-
-def scan_children(spark: SparkSession, src: JdbcSource, marketplace: str, table: str, since: datetime,
-                  extracted_at: datetime, bounds: tuple[int, int], partitions: int) -> DataFrame:
-    """Raw lines (``order_position``) or returns (``order_return``) of postings inside the cursor."""
-    cols = (WB_COLUMNS if marketplace == "WB" else OZON_COLUMNS)[table]
-    name = f"{marketplace.lower()}_{table}"
-    df = read_partitioned(spark, src, children_query(src, table, cols, since), "id", bounds, partitions)
-    return _bind(df, name, cols, extracted_at)
+def bind(df: DataFrame, name: str, extracted_at: datetime) -> DataFrame:
+    """A source table as an extract: declared names and types, stamped with the extract time."""
+    columns = S.RAW_SCHEMAS[name].fields[:-1]
+    return df.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in columns], instant(extracted_at).alias("extracted_at"))
+
+
+def read_sources(spark: SparkSession, wb: JdbcSource, ozon: JdbcSource, since: datetime, partitions: int = 32) -> dict[str, DataFrame]:
+    """The source tables of both marketplaces inside the cursor, by the names of their extracts."""
+    found = {}
+    for market, src, tables in (("wb", wb, WB_COLUMNS), ("ozon", ozon, OZON_COLUMNS)):
+        for table, columns in tables.items():
+            query = orders_query(src, columns, since) if table == "order" else children_query(src, table, columns, since)
+            key = src.name("id")
+            ends = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {src.table(table)}) ends"
+            low, high = spark.read.jdbc(src.url, ends, properties=dict(src.properties)).first()
+            bounds = (int(low or 0), int(high or 0) + 1)
+            found[f"{market}_{table}"] = read_partitioned(spark, src, query, "id", bounds, partitions)
+    return found

@@ -7,8 +7,10 @@ from datetime import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas as S
+from tallyhouse.functions.payloads import parse_strict
 from tallyhouse.plans import catalog, catalog_queries as cq
 from tests.frames import assert_same_rows
 
@@ -140,3 +142,11 @@ def test_edge_bodies(spark):
                    (7, 1, 4, "missing_required"), (7, 2, 5, "bad_date")]
     staged = catalog.stage_records(feed, catalog.POSITIONS).collect()
     assert [(r.id, r["count"], r.lastDate) for r in staged] == [(1, 3, datetime(2024, 1, 5, 1, 2, 3))]
+
+
+def test_only_whole_json_values_count_as_valid(spark):
+    # Made-up bodies: one JSON value each, then texts that only begin with one.
+    good = ["[1]", ' [1, {"a": 2}] ', '{"a": [1]}', "3"]
+    bad = ["[1] junk", "[1][2]", "[1]],[2", '[1],"b":2', '{"a": 1}}', "[1", ""]
+    rows = spark.createDataFrame([(b,) for b in good + bad], "body string")
+    assert [r[0] for r in rows.select(parse_strict(F.col("body")).isNotNull()).collect()] == [True] * 4 + [False] * 7
