@@ -9,7 +9,7 @@ wins, and reloading the same data changes nothing.
 Layout:
     functions/   column expressions (surrogate keys, strict time parsing, JSON)
     sources/     declared-schema readers and the keyed Parquet table store
-    operators/   reusable DataFrame operators (latest-wins, upsert, history, sketches)
+    operators/   reusable DataFrame operators (latest-wins, upsert, history)
     plans/       the warehouse jobs and the reports built on them
     streaming/   Structured Streaming versions of the staging and fact loads
 """

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import month_start
-from tallyhouse.operators.sketches import heavy_hitters
 from tallyhouse.params import LoadParams
 from tallyhouse.plans import catalog, current
 from tallyhouse.sources.extracts import OrderExtracts, read_extract
@@ -17,8 +16,10 @@ DEFAULT = LoadParams()
 DISTINCT_RSD = 0.01
 # Groups whose estimate is at most this are recounted exactly.
 EXACT_BELOW = 200
-# Misra-Gries counters: the estimate error is at most N / (k + 1) = 0.05% of N.
-HEAVY_COUNTERS = 2000
+# Goods that the frequent-items sketch tracks: its error is at most 3.5 / 10000 = 0.035% of N.
+HEAVY_COUNTERS = 10000
+# At most 1 / 0.5% = 200 goods can reach the lower share.
+HEAVY_GOODS = 200
 HEAVY_SHARE, LIGHT_SHARE = 0.01, 0.005
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
@@ -48,17 +49,10 @@ def approx_distinct_customers_by_month(spark: SparkSession, root: str, params: L
 def approx_heavy_goods(spark: SparkSession, root: str, params: LoadParams = DEFAULT) -> DataFrame:
     """Goods on at least 1% of sold lines (none under 0.5%), counts within 0.1% of N."""
     sold = current.sold_lines(OrderExtracts.read(spark, root), params.since).where(F.col("goodId").isNotNull())
-    # The summary has at most k rows per partition plus one total, so it is
-    # cached and N is read from it as a single number.
-    hh = heavy_hitters(sold, "goodId", HEAVY_COUNTERS).cache()
-    total = hh.where(F.col("item").isNull()).select("est").first()
-    n = total["est"] if total and total["est"] else 0
-    threshold = (HEAVY_SHARE + LIGHT_SHARE) / 2
-    return hh.where(F.col("item").isNotNull() & (F.col("est") >= F.lit(threshold * n))).select(
-        F.col("item").alias("goodId"),
-        F.col("est").alias("est_lines"),
-        (F.col("est") / F.lit(max(n, 1))).cast("double").alias("est_share"),
-    )
+    top = sold.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(goodId, {HEAVY_GOODS}, {HEAVY_COUNTERS})").alias("top"))
+    found = top.select("n", F.inline("top").alias("goodId", "est_lines"))
+    return found.where(F.col("est_lines") >= F.lit((HEAVY_SHARE + LIGHT_SHARE) / 2) * F.col("n")).select(
+        "goodId", "est_lines", (F.col("est_lines") / F.col("n")).alias("est_share"))
 
 
 def approx_unit_price_quantiles(spark: SparkSession, root: str, params: LoadParams = DEFAULT) -> DataFrame:

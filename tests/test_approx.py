@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.params import LoadParams
 from tallyhouse.plans import approx, current, reports
-from tallyhouse.operators.sketches import heavy_hitters
 from tallyhouse.sources.extracts import OrderExtracts
 
 
@@ -41,15 +40,15 @@ def test_heavy_goods_guarantees(spark, sf01):
     assert 17 in out
 
 
-def test_sketch_error_bound_with_many_partitions(spark):
-    # Made-up skewed values: one item on a third of rows, a long tail of singletons.
-    values = [7] * 3000 + list(range(100, 6100))
-    df = spark.createDataFrame([(v,) for v in values], "v long").repartition(16)
-    res = {r.item: r.est for r in heavy_hitters(df, "v", 50).collect()}
-    n = res.pop(None)
-    assert n == len(values)
-    assert 3000 - n / 51 <= res[7] <= 3000
-    assert all(est <= 1 for item, est in res.items() if item != 7)
+def test_heavy_goods_with_a_long_tail(spark, monkeypatch):
+    # Made-up lines: one good on a third of them, 60,000 goods on one line each, some lines without a good.
+    lines = spark.range(90000).selectExpr("IF(id < 30000, 7, id) AS goodId").repartition(16)
+    for rows, expected in ((lines.unionByName(lines.limit(9).selectExpr("CAST(NULL AS bigint) AS goodId")), [7]), (lines.limit(0), [])):
+        monkeypatch.setattr(approx.current, "sold_lines", lambda *_, rows=rows: rows)
+        monkeypatch.setattr(approx.OrderExtracts, "read", lambda *_: None)
+        out = approx.approx_heavy_goods(spark, "").collect()
+        assert [r.goodId for r in out] == expected
+        assert all(abs(r.est_lines - 30000) <= 90 for r in out)
 
 
 def test_quantiles_rank_error(spark, sf01):
