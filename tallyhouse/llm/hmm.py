@@ -5,9 +5,9 @@ their own. Every other word belongs to one of 256 classes by how it starts: a st
 follows from the class by its count. Counts of rare words stay in a table that is joined by word, so
 nothing that grows with the vocabulary is sent to every task.
 
-Baum-Welch training goes through slices of the corpus that together hold every document: some rounds on a
-first slice, then one on each larger one. Each task adds up its expected counts, and their sums give the next
-parameters. Scoring runs the scaled forward recursion over each whole text, so the likelihood is exact.
+Texts are written once as numbers of words, which all later steps read. Every round of Baum-Welch training goes through
+all training rows: each task adds up its expected counts, and their sums give the next parameters. Scoring runs the
+scaled forward recursion over each whole text, so the likelihood is exact.
 
 Null and empty texts consist of the end token alone. Repeated rows are scored alike, each on a row of its own. Without
 training rows all words are unseen and the score follows from the smoothing.
@@ -18,6 +18,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,7 @@ from tallyhouse.session import new_run_dir
 
 RARE, CLASSES, STATES = 1 << 20, 256, 8
 END = b""  # no word is empty
-SEGMENT, ROWS = 128, 2048
-# Parts of the training rows (in 16ths) and how many rounds each gets.
-SLICES = ((0, 1, 6), (1, 4, 1), (4, 16, 1))
+SEGMENT, ROWS, ROUNDS = 128, 2048, 8
 
 
 def word_key(word: bytes) -> int:
@@ -60,7 +60,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for text, train in zip(batch.column("text"), batch.column("train").to_pylist()):
                 counts[train].update(words(text.as_py()))
-                if len(counts[train]) > 1_000_000:
+                if len(counts[train]) > 250_000:
                     yield rows()
         yield rows()
 
@@ -117,6 +117,11 @@ class Model:
     move: np.ndarray
     emit: np.ndarray  # one row for each symbol
 
+    @cached_property
+    def lookup(self) -> np.ndarray:
+        """``emit`` with a last row of ones, for places without a word."""
+        return np.vstack([self.emit, np.ones(len(self.start))]).astype(np.float32)
+
     @classmethod
     def initial(cls, weights: np.ndarray, states: int, seed: int = 7) -> Model:
         share = np.random.default_rng(seed).dirichlet(np.ones(states), len(weights))
@@ -136,31 +141,40 @@ class Model:
         return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), self.spread(weights, share))
 
 
-def expected_counts(model: Model, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Baum-Welch counts of rows of symbols (-1 fills short rows); ``first`` marks rows that start a text."""
+def expected_counts(model: Model, ids: np.ndarray, first: np.ndarray, total: np.ndarray | None = None) -> np.ndarray:
+    """Baum-Welch counts of rows of symbols (-1 fills short rows); ``first`` marks rows that start a text.
+
+    They are added to ``total``, if given. Arrays have a row for each state, so that each step works on long rows.
+    """
     k, (rows, length) = len(model.start), ids.shape
-    table = np.vstack([model.emit, np.ones(k)]).astype(np.float32)
-    move, here = model.move.astype(np.float32), ids >= 0
+    if total is None:
+        total = np.zeros((len(model.emit) + k + 1, k), order="F")
+    symbols = np.ascontiguousarray(ids.T)
+    here = symbols >= 0
+    emit = np.ascontiguousarray(model.lookup[symbols].transpose(0, 2, 1))
+    move = model.move.astype(np.float32)
     settled = np.linalg.matrix_power(model.move, 64)[0]
-    ahead = np.empty((length, rows, k), np.float32)
-    scale = np.empty((length, rows, 1), np.float32)
-    at = np.where(first[:, None], model.start, settled).astype(np.float32)
+    ahead = np.empty((length, k, rows), np.float32)
+    scale = np.empty((length, rows), np.float32)
+    at = np.where(first, model.start[:, None], settled[:, None]).astype(np.float32)
     for t in range(length):
-        at = (at if t == 0 else at @ move) * table[ids[:, t]]
-        scale[t] = np.maximum(at.sum(axis=1, keepdims=True), 1e-30)
-        ahead[t] = at = at / scale[t]
-    moves, back = np.zeros((k, k)), np.ones((rows, k), np.float32)
+        at = np.multiply(at if t == 0 else move.T @ at, emit[t], out=ahead[t])
+        scale[t] = np.maximum(at.sum(axis=0), 1e-30)
+        at /= scale[t]
+    moves, back = np.zeros((k, k)), np.ones((k, rows), np.float32)
     for t in range(length - 1, -1, -1):
+        into = emit[t] * back / scale[t]
         ahead[t] *= back
+        ahead[t] *= here[t] / np.maximum(ahead[t].sum(axis=0), 1e-30)
         if t:
-            into = table[ids[:, t]] * back / scale[t]
-            moves += (ahead[t - 1] * here[:, t:t + 1]).T @ into
-            back = into @ move.T
-    ahead /= np.maximum(ahead.sum(axis=2, keepdims=True), 1e-30)
-    flat, symbols = ahead.reshape(-1, k), ids.T.reshape(-1)
-    keep = symbols >= 0
-    seen = np.stack([np.bincount(symbols[keep], flat[keep, s], len(model.emit)) for s in range(k)], axis=1)
-    return np.vstack([seen, moves * model.move, ahead[0][first].sum(axis=0)])
+            moves += (ahead[t - 1] * here[t]) @ into.T
+            back = move @ into
+    flat = symbols.reshape(-1)
+    for s in range(k):
+        np.add.at(total[:, s], flat, ahead[:, s].reshape(-1).astype(np.float64))
+    total[len(model.emit):-1] += moves * model.move
+    total[-1] += ahead[0][:, first].sum(axis=1)
+    return total
 
 
 def log_likelihood(model: Model, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -181,33 +195,52 @@ def log_likelihood(model: Model, ids: np.ndarray, lengths: np.ndarray) -> np.nda
     return out
 
 
-def _encoded(batch: pa.RecordBatch, symbols: _Symbols) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
-    texts = [words(t) for t in batch.column("text").to_pylist()]
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    ids = np.fromiter((symbols[w] for text in texts for w in text), np.int64, int(lengths.sum()))
-    return texts, ids, lengths
+def encoded(docs: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Each text as numbers of symbols, with a number of its own and the hashes of its rare words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        symbols, row, head = vocab.symbols(), TaskContext.get().partitionId() << 40, len(vocab.keys)
+        # Separate words take many times the memory of their text, so few texts are split at once.
+        for batch in (b.slice(at, 512) for b in batches for at in range(0, b.num_rows, 512)):
+            texts = [words(t) for t in batch.column("text").to_pylist()]
+            ends = np.cumsum([0, *map(len, texts)])
+            flat = list(chain.from_iterable(texts))
+            ids = np.fromiter(map(symbols.__getitem__, flat), np.int32, len(flat))
+            rare = np.flatnonzero(ids >= head)
+            keys = pa.array([word_key(flat[i]) for i in rare], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row + np.arange(len(texts))), batch.column("doc_id"), batch.column("train"),
+                 pa.array([ids[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, ends), pa.int32()), keys)], ["row", "doc_id", "train", "ids", "rare"])
+            row += len(texts)
+
+    return docs.select("doc_id", "text", "train").mapInArrow(run, "row long, doc_id long, train boolean, ids binary, rare array<long>")
+
 
+def _decoded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all texts, one after the other, and how many each has."""
+    texts = batch.column("ids").to_pylist()
+    return np.frombuffer(b"".join(texts), np.int32), np.fromiter(map(len, texts), np.int64, len(texts)) // 4
 
-def train(docs: DataFrame, vocab: Vocabulary, states: int) -> Model:
+
+def train(texts: DataFrame, vocab: Vocabulary, states: int) -> Model:
+    """Parameters after ``ROUNDS`` rounds, each over all encoded texts with ``train``."""
     weights = vocab.weights()
     model = Model.initial(weights, states)
-    part = F.pmod(F.xxhash64("text"), F.lit(16))
-    for low, high, rounds in SLICES:
-        rows = docs.where("train").where((part >= low) & (part < high)).select("text")
-        for _ in range(rounds):
-            counts = np.zeros((len(weights) + states + 1, states))
-            for r in _summed(rows, model, vocab).toLocalIterator():
-                counts[r.row] = r.counts
-            model = model.updated(counts, weights)
+    rows = texts.where("train").select("ids")
+    for _ in range(ROUNDS):
+        counts = np.zeros((len(weights) + states + 1, states))
+        found = _summed(rows, model).toArrow()
+        counts[found.column("row").to_numpy()] = np.stack([c.to_numpy() for c in found.columns[1:]], axis=1)
+        model = model.updated(counts, weights)
     return model
 
 
-def _summed(rows: DataFrame, model: Model, vocab: Vocabulary) -> DataFrame:
+def _summed(rows: DataFrame, model: Model) -> DataFrame:
     """Expected counts over all tasks, one row for each symbol or state that occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols, total = vocab.symbols(), 0
+        total = None
         for batch in batches:
-            _, ids, lengths = _encoded(batch, symbols)
+            ids, lengths = _decoded(batch)
             count = -(-lengths // SEGMENT)
             text = np.repeat(np.arange(len(lengths)), count)
             within = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
@@ -219,14 +252,14 @@ def _summed(rows: DataFrame, model: Model, vocab: Vocabulary) -> DataFrame:
                 place = np.arange(size[some[0]])
                 grid = ids[np.minimum(start[some, None] + place, len(ids) - 1)]
                 grid[place >= size[some, None]] = -1
-                total = total + expected_counts(model, grid, within[some] == 0)
-        if not np.isscalar(total):
+                total = expected_counts(model, grid, within[some] == 0, total)
+        if total is not None:
             there = np.flatnonzero(total.sum(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(there), *(pa.array(c) for c in total[there].T)], names)
 
     names = ["row", *(f"c{s}" for s in range(len(model.start)))]
     parts = rows.mapInArrow(run, "row long, " + ", ".join(f"{n} double" for n in names[1:]))
-    return parts.groupBy("row").agg(*[F.sum(n).alias(n) for n in names[1:]]).select("row", F.array(*names[1:]).alias("counts"))
+    return parts.groupBy("row").agg(*[F.sum(n).alias(n) for n in names[1:]])
 
 
 def score(docs: DataFrame, states: int = STATES) -> DataFrame:
@@ -244,31 +277,29 @@ def score(docs: DataFrame, states: int = STATES) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("train", F.lit(False)).alias("train"))
     counts = settled(count_words(docs), "counts")
     vocab = vocabulary(counts)
-    model = train(docs, vocab, states)
+    texts = settled(encoded(docs, vocab), "texts")
+    model = train(texts, vocab, states)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols, row, head = vocab.symbols(), TaskContext.get().partitionId() << 40, len(vocab.keys)
-        weights, every = vocab.weights(), np.log10(vocab.tokens + 0.5 * (vocab.distinct + 1))
+        head, weights, every = len(vocab.keys), vocab.weights(), np.log10(vocab.tokens + 0.5 * (vocab.distinct + 1))
         # A rare word's own term, log10 of its count + 0.5, is added later from the table of counts.
         base = np.where(np.arange(len(weights)) < head, np.log10(weights), 0.0)
         inside = np.where(np.arange(len(weights)) < head, 0.0, np.log10(weights))
         known = np.concatenate([vocab.counts > 0, np.zeros(CLASSES, bool)])
         for batch in batches:
-            texts, ids, lengths = _encoded(batch, symbols)
+            ids, lengths = _decoded(batch)
             starts = np.cumsum(lengths) - lengths
-            rare = [[word_key(text[i]) for i in np.flatnonzero(ids[a:a + len(text)] >= head)] for a, text in zip(starts, texts)]
-            total = (lambda x: np.add.reduceat(x[ids], starts)) if len(texts) else (lambda x: np.zeros(0))
+            total = (lambda x: np.add.reduceat(x[ids], starts)) if len(lengths) else (lambda x: np.zeros(0))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row + np.arange(len(texts))), batch.column("doc_id"), pa.array(lengths), pa.array(total(known.astype(np.int64))),
-                 pa.array(total(base) - lengths * every), pa.array(log_likelihood(model, ids, lengths) - total(inside)),
-                 pa.array(rare, pa.list_(pa.int64()))], ["row", "doc_id", "n_tokens", "known", "base", "score", "rare"])
-            row += len(texts)
+                [batch.column("row"), batch.column("doc_id"), pa.array(lengths), pa.array(total(known.astype(np.int64))),
+                 pa.array(total(base) - lengths * every), pa.array(log_likelihood(model, ids, lengths) - total(inside))],
+                ["row", "doc_id", "n_tokens", "known", "base", "score"])
 
-    scored = settled(docs.select("doc_id", "text").mapInArrow(
-        run, "row long, doc_id long, n_tokens long, known long, base double, score double, rare array<long>"), "scored")
-    looked_up = scored.select("row", F.explode("rare").alias("key")).join(counts.where("n > 0").select("key", "n"), "key", "left")
+    scored = texts.select("row", "doc_id", "ids").mapInArrow(
+        run, "row long, doc_id long, n_tokens long, known long, base double, score double")
+    looked_up = texts.select("row", F.explode("rare").alias("key")).join(counts.where("n > 0").select("key", "n"), "key", "left")
     rest = looked_up.groupBy("row").agg(F.count("n").alias("found"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("terms"))
     terms = F.coalesce("terms", F.lit(0.0))
-    return scored.drop("rare").join(rest, "row", "left").select(
+    return scored.join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(vocab.tokens).cast("long").alias("train_tokens"), (F.col("base") + terms).alias("base_score"), (F.col("score") + terms).alias("score"))

@@ -103,6 +103,16 @@ def test_model_beats_word_counts_on_held_out_texts(spark):
     assert out.set_index("doc_id").n_known[9001] == 1
 
 
+def test_every_round_counts_all_training_words(spark, monkeypatch):
+    """Also where equal texts make up a third of the rows."""
+    rng, seen, updated = random.Random(6), [], hmm.Model.updated
+    monkeypatch.setattr(hmm.Model, "updated", lambda model, counts, weights: seen.append(
+        counts[:len(weights)].sum()) or updated(model, counts, weights))
+    rows = [(i, "the same text" if i % 3 == 0 else words(rng, 150), i % 5 != 0) for i in range(90)]
+    out = hmm.score(spark.createDataFrame(rows, "doc_id long, text string, train boolean"), states=3).toPandas()
+    assert len(seen) == 8 and seen == pytest.approx([out.train_tokens[0]] * 8, rel=1e-4)
+
+
 def test_held_out_toxic_texts_are_found(spark):
     rng = random.Random(4)
     # "grobble" and "snarf" are made up to stand for insults.
