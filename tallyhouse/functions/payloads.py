@@ -26,6 +26,18 @@ def parse_strict(body: Column) -> Column:
     return F.when(element.isNotNull(), F.try_variant_get(field, "$.body", "variant"))
 
 
+def array_records(body: Column, parsed: Column) -> Column:
+    """The elements of a body that is one whole JSON array, else NULL.
+
+    A variant value has a size limit. A body above it has no parsed form, so its elements are
+    parsed one by one, and only a single element has to stay under the limit.
+    """
+    element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<array<variant>>")
+    field = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), "struct<body: array<variant>>")
+    return F.when(parsed.isNotNull(), F.try_variant_get(parsed, "$", "array<variant>")).when(
+        element.isNotNull(), field["body"])
+
+
 def payload_kind(body: Column, parsed: Column) -> Column:
     """'invalid', 'array', 'object' or 'other' for a response body.
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas as S
-from tallyhouse.functions.payloads import parse_strict, payload_kind, variant_field, variant_integral
+from tallyhouse.functions.payloads import array_records, parse_strict, payload_kind, variant_field, variant_integral
 from tallyhouse.functions.times import instant, parse_feed_time
 from tallyhouse.operators.latest import latest_per_key
 
@@ -108,21 +108,17 @@ POSITIONS = _Positions("position", tuple(S.STG_POSITION))
 
 
 def parsed_responses(feed: DataFrame) -> DataFrame:
-    """Each response with its parsed body and payload kind."""
-    v = parse_strict(F.col("body"))
-    return feed.select(
-        "response_id", "fetched_at", "http_status", "body", v.alias("_v")
-    ).withColumn("payload", payload_kind(F.col("body"), F.col("_v")))
-
-
-def _elements(col: Column) -> Column:
-    return F.try_variant_get(col, "$", "array<variant>")
+    """Each response with the elements of an array body and its payload kind."""
+    body, v = F.col("body"), F.col("_v")
+    parsed = feed.select("response_id", "fetched_at", "http_status", "body", parse_strict(body).alias("_v"))
+    return parsed.withColumn("_elements", array_records(body, v)).withColumn(
+        "payload", F.when(F.col("_elements").isNotNull(), F.lit("array")).otherwise(payload_kind(body, v)))
 
 
 def response_audit(feed: DataFrame, spec: FeedSpec) -> DataFrame:
     """Per response: payload kind, number of records and of rejected records."""
     r = parsed_responses(feed)
-    arr = F.when(F.col("payload") == "array", _elements(F.col("_v")))
+    arr = F.col("_elements")
     return r.select(
         F.lit(spec.name).alias("feed"),
         "response_id",
@@ -142,7 +138,7 @@ def array_elements(feed: DataFrame) -> DataFrame:
     return r.select(
         "response_id",
         "fetched_at",
-        F.posexplode(_elements(F.col("_v"))).alias("pos", "el"),
+        F.posexplode("_elements").alias("pos", "el"),
     ).withColumn("element", (F.col("pos") + 1).cast("int")).drop("pos")
 
 

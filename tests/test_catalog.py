@@ -150,3 +150,19 @@ def test_only_whole_json_values_count_as_valid(spark):
     bad = ["[1] junk", "[1][2]", "[1]],[2", '[1],"b":2', '{"a": 1}}', "[1", ""]
     rows = spark.createDataFrame([(b,) for b in good + bad], "body string")
     assert [r[0] for r in rows.select(parse_strict(F.col("body")).isNotNull()).collect()] == [True] * 4 + [False] * 7
+
+
+def test_records_of_a_body_above_the_variant_size_limit_are_read(spark, scratch):
+    # Made-up markings of 1 MB each, 150 MB in one response; then the same text cut short and with a second array after it.
+    record = ('{"id": %d, "typeName": "t", "typeCode": "c", "createdDate": "2024-01-01 00:00:00", '
+              '"updatedDate": "2024-01-01 00:00:00", "color": "').split("%d")
+    one = lambda i: F.concat(F.lit(record[0]), i.cast("string"), F.lit(record[1]), F.repeat(F.lit("x"), 1 << 20), F.lit('"}'))
+    text = F.concat(F.lit("["), F.array_join(F.transform(F.sequence(F.lit(1), F.lit(150) + F.col("id") * 0), one), ","))
+    ends = F.element_at(F.array(F.lit("]"), F.lit(""), F.lit("],[1]")), F.col("id").cast("int"))
+    spark.range(1, 4, 1, 1).select(F.col("id").alias("response_id"), F.current_timestamp().alias("fetched_at"),
+                                   F.lit(200).alias("http_status"), F.concat(text, ends).alias("body")).write.parquet(f"{scratch}/feed")
+    feed = spark.read.parquet(f"{scratch}/feed")
+    audit = {r.response_id: (r.payload, r.records, r.bad_records) for r in catalog.response_audit(feed, catalog.MARKINGS).collect()}
+    assert audit == {1: ("array", 150, 0), 2: ("invalid", 0, 0), 3: ("invalid", 0, 0)}
+    staged = catalog.accepted_records(feed, catalog.MARKINGS).select("id", F.length("color").alias("n")).collect()
+    assert sorted(staged) == [(i, 1 << 20) for i in range(1, 151)]
