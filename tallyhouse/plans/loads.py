@@ -49,7 +49,7 @@ def stage_wb(wh: Warehouse, extracts: OrderExtracts, params: LoadParams, report:
         return [TableReport("stg.wb_order", wh.row_count("stg.wb_order")),
                 TableReport("stg.wb_order_position", wh.row_count("stg.wb_order_position"))]
     qseg = f"wb-{seg}"
-    wh.order_quarantine.append(staging.quarantined_postings(raw_o, WB), qseg)
+    wh.order_quarantine.append(staging.quarantined_postings(raw_o, WB, with_row=True), qseg)
     wh["stg.wb_order_position"].upsert(
         staging.stage_lines(raw_l, raw_o, params.since, with_version=True), seg, skip_empty=False
     )
@@ -70,7 +70,7 @@ def stage_ozon(wh: Warehouse, extracts: OrderExtracts, params: LoadParams, repor
     if not wh["stg.ozon_order"].upsert(postings, seg):
         return [TableReport(n, wh.row_count(n)) for n in names]
     qseg = f"ozon-{seg}"
-    wh.order_quarantine.append(staging.quarantined_postings(raw_o, OZON), qseg)
+    wh.order_quarantine.append(staging.quarantined_postings(raw_o, OZON, with_row=True), qseg)
     wh["stg.ozon_order_position"].upsert(
         staging.stage_lines(extracts.ozon_order_position, raw_o, params.since, with_version=True), seg,
         skip_empty=False,

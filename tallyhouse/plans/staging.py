@@ -24,7 +24,7 @@ from tallyhouse.functions.times import instant
 from tallyhouse import schemas as S
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.plans.marketplaces import Marketplace
-from tallyhouse.sources.store import VERSION
+from tallyhouse.sources.store import ROW, VERSION, row_hash
 
 
 def _rank_of(raw_columns: list[str]) -> Column:
@@ -77,8 +77,11 @@ def stage_postings(
     )
 
 
-def quarantined_postings(raw_orders: DataFrame, market: Marketplace) -> DataFrame:
-    """Distinct raw posting versions missing a required column, naming the columns."""
+def quarantined_postings(raw_orders: DataFrame, market: Marketplace, *, with_row: bool = False) -> DataFrame:
+    """Distinct raw posting versions missing a required column, naming the columns.
+
+    ``with_row`` adds the hash of the raw row, by which a stored quarantine tells versions apart.
+    """
     missing = F.concat_ws(
         ",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in S.ORDER_REQUIRED]
     )
@@ -90,6 +93,7 @@ def quarantined_postings(raw_orders: DataFrame, market: Marketplace) -> DataFram
             "id",
             "extracted_at",
             missing.alias("null_columns"),
+            *([row_hash(raw_orders).alias(ROW)] if with_row else []),
         )
     )
 

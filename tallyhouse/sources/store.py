@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 VERSION = "_version"
+ROW = "_row"  # hash of the whole source row that a stored row stands for
 SEGMENT = "segment"
 COMMIT = "~"  # between a segment's name and the id of one write
 
@@ -43,6 +44,11 @@ def rank_struct(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Colu
     return F.struct(*[F.col(c) for c in [*order, *rest]])
 
 
+def row_hash(df: DataFrame) -> Column:
+    """Hash of all columns. The hash function passes over NULLs, so these are marked."""
+    return F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+
+
 def _commit(segment: str) -> str:
     """A new name for one write, so that a later load or rerun with the same name replaces nothing."""
     return f"{segment}{COMMIT}{uuid.uuid4().hex[:12]}"
@@ -263,7 +269,9 @@ class AppendTable:
     """An append-only table of segments, used for quarantines and run logs.
 
     A segment can be written several times; rows that it already holds are
-    read once, so a rerun of a load does not add its rows twice.
+    read once, so a rerun of a load does not add its rows twice.  A batch with a
+    ``_row`` column keeps rows apart that stand for different source rows, also
+    where all stored columns are equal.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: T.StructType) -> None:
@@ -272,13 +280,15 @@ class AppendTable:
         self.columns = columns
 
     def append(self, batch: DataFrame, segment: str) -> None:
-        batch.select(*self.columns.fieldNames()).write.parquet(f"{self.path}/{SEGMENT}={_commit(segment)}")
+        row = F.col(ROW) if ROW in batch.columns else F.lit(None)
+        batch.select(*self.columns.fieldNames(), row.cast("bigint").alias(ROW)).write.parquet(f"{self.path}/{SEGMENT}={_commit(segment)}")
 
     def read(self) -> DataFrame:
         fields = [*self.columns.fields, T.StructField(SEGMENT, T.StringType(), True)]
         try:
-            rows = self.spark.read.schema(T.StructType(fields)).parquet(self.path)
-            return rows.withColumn(SEGMENT, F.substring_index(SEGMENT, COMMIT, 1)).distinct()
+            rows = self.spark.read.schema(T.StructType([*fields, T.StructField(ROW, T.LongType(), True)])).parquet(self.path)
+            rows = rows.withColumn(SEGMENT, F.substring_index(SEGMENT, COMMIT, 1)).distinct()
+            return rows.select(*[f.name for f in fields])
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return self.spark.createDataFrame([], T.StructType(fields))

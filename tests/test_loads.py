@@ -1,5 +1,6 @@
 """Write-side jobs: stored tables equal the computed results, and reruns change nothing."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pandas as pd
@@ -31,6 +32,18 @@ def test_wb_staging_load_and_rerun(spark, sf01, scratch):
     _same(wh.read("stg.wb_order"), oq.stage_wb_orders(spark, sf01))
 
 
+def test_conflicting_copies_are_quarantined_one_by_one(spark, odd, scratch):
+    """Raw rows that agree in id, extract time and missing column."""
+    wh, raw = Warehouse(spark, scratch), OrderExtracts.read(spark, odd)
+    whole = raw.wb_order.where("orderNumber is not null and fromD >= '2020-01-01' and totalPrice is not null and postingNumber is not null")
+    row = whole.first().asDict() | {"orderNumber": None}
+    copies = [row | {"totalPrice": row["totalPrice"] + i} for i in (0, 1, 2, 2)]
+    orders = whole.unionByName(spark.createDataFrame([tuple(c[n] for n in whole.columns) for c in copies], whole.schema))
+    for _ in range(2):
+        report = loads.stage_wb(wh, replace(raw, wb_order=orders), LoadParams())
+        assert report[0].quarantined == 3
+
+
 def test_staging_in_any_split_gives_same_table(spark, odd, scratch):
     """Loading the extract in several batches, in any order, equals one load."""
     wh = Warehouse(spark, scratch)
