@@ -14,13 +14,15 @@ def conform(
     schema: T.StructType,
     defaults: Mapping[str, object] | None = None,
     required: Sequence[str] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Select ``schema``'s columns by name, cast to its types, and enforce it.
 
     A column missing from ``df`` takes its default (or NULL); a default
     fills only omitted columns, never explicit NULLs, as column defaults do.
     A NULL in a ``required`` column fails the job with the column named,
-    instead of writing a row the table declares impossible.
+    instead of writing a row the table declares impossible. ``keep`` names
+    further columns of ``df`` that pass through unchanged.
     """
     defaults = dict(defaults or {})
     cols = []
@@ -32,4 +34,4 @@ def conform(
         if f.name in required:
             c = F.when(c.isNull(), F.raise_error(F.lit(f"NULL in required column {f.name}"))).otherwise(c)
         cols.append(c.alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)

@@ -36,20 +36,17 @@ def latest_per_key(
     Expressions need ``order_names``; they rank but are not returned.
     """
     key = list(key)
-    named = []
-    exprs = []
-    for i, o in enumerate(order):
-        if isinstance(o, str):
-            named.append(o)
-            exprs.append(F.col(o).alias(o))
-        else:
-            alias = order_names[i] if order_names else f"__rank{i}"
-            exprs.append(o.alias(alias))
     payload = [c for c in df.columns if c not in key]
-    rest = [c for c in payload if c not in named]
-    rank = F.struct(*exprs, *[F.col(c) for c in rest])
+    if all(isinstance(o, str) for o in order):
+        # As text the ranking is one expression, however many columns it has.
+        names = [*order, *[c for c in payload if c not in order]]
+        rank = F.expr(f"struct({', '.join(f'`{c}`' for c in names)})")
+    else:
+        exprs = [F.col(o).alias(o) if isinstance(o, str) else o.alias(order_names[i] if order_names else f"__rank{i}")
+                 for i, o in enumerate(order)]
+        rank = F.struct(*exprs, *[F.col(c) for c in payload if c not in order])
     best = df.groupBy(*key).agg(F.max(rank).alias(_BEST))
-    return best.select(*key, *[F.col(f"{_BEST}.{c}").alias(c) for c in payload])
+    return best.selectExpr(*[f"`{c}`" for c in key], *[f"{_BEST}.`{c}`" for c in payload])
 
 
 def latest_by_version(df: DataFrame, key: Sequence[str], version: str) -> DataFrame:

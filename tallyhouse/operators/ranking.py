@@ -53,6 +53,24 @@ def global_rank(
     )
     w = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-    ranked = numbered.join(F.broadcast(offsets.select(_PID, *group, "__before", "__start")), [_PID, *group])
+    ranked = numbered.join(offsets.select(_PID, *group, "__before", "__start"), [_PID, *group])
     rank = F.col("__before") + F.col(_POS) - F.col("__start") + 1
     return ranked.withColumn(name, rank.cast("long")).drop(_PID, _POS, "__before", "__start")
+
+
+def running_total(df: DataFrame, order: Sequence[Column], value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before each row by ``order``, 0 for the first.
+
+    The rows are sorted over many tasks. Each sums up its own part, and a table with one row for each part
+    says what comes before it. ``order`` must be a total order. The sorted frame is checkpointed, since
+    its parts must stay the same in both uses.
+    """
+    shared_work_dir(df.sparkSession)
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    parts = df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.groupBy(_PID).agg(F.sum(value).alias("__sum")).select(
+        _PID, F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__before"))
+    within = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("__before") + F.coalesce(F.sum(value).over(within), F.lit(0))
+    return parts.join(offsets, _PID).withColumn(name, before).drop(_PID, "__before")

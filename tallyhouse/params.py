@@ -30,5 +30,5 @@ class LoadParams:
 
     @property
     def batch_name(self) -> str:
-        """A deterministic segment name, so that a rerun overwrites its own output."""
+        """A segment name that sorts by load time; reruns of a load share it."""
         return self.load_ts.strftime("%Y%m%d%H%M%S") + "-" + self.since.strftime("%Y%m%d%H%M%S")

@@ -108,7 +108,11 @@ POSITIONS = _Positions("position", tuple(S.STG_POSITION))
 
 
 def parsed_responses(feed: DataFrame) -> DataFrame:
-    """Each response with the elements of an array body and its payload kind."""
+    """Each response with the elements of an array body and its payload kind.
+
+    JSON allows an object to repeat a key; the last value counts. Spark's parser has a session setting for that.
+    """
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body, v = F.col("body"), F.col("_v")
     parsed = feed.select("response_id", "fetched_at", "http_status", "body", parse_strict(body).alias("_v"))
     return parsed.withColumn("_elements", array_records(body, v)).withColumn(

@@ -18,6 +18,7 @@ falls back to a shuffle join otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -175,6 +176,17 @@ def ozon_facts_candidates(staged: StagedOrders, load_ts: datetime) -> DataFrame:
     return sales.unionByName(rets)
 
 
+def staged_facts(read: Callable[[str], DataFrame], order_types: DataFrame, load_ts: datetime) -> DataFrame:
+    """The facts of staged rows; ``read`` returns the staging table of a name."""
+    ozon = [read(f"stg.{name}") for name in ("ozon_order", "ozon_order_position", "ozon_order_return")]
+    rows = (
+        wb_fact_rows(read("stg.wb_order"), read("stg.wb_order_position"), order_types, load_ts)
+        .unionByName(ozon_sale_rows(*ozon[:2], order_types, load_ts))
+        .unionByName(ozon_return_rows(*ozon, load_ts))
+    )
+    return reduce_facts(rows)
+
+
 def order_facts(extracts: OrderExtracts, since: datetime, load_ts: datetime) -> DataFrame:
     """The fact table of one load over both marketplaces, one row per id.
 

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.params import LoadParams
-from tallyhouse.plans import audits, facts, loads
+from tallyhouse.plans import audits, corrections, facts, loads, mart, profile, statuses
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import new_run_dir
 from tallyhouse.sources.extracts import CatalogFeeds, OrderExtracts
@@ -72,9 +72,69 @@ def order_facts_two_loads(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _backfilled(spark: SparkSession, root: str, job: str) -> Warehouse:
+    wh = Warehouse(spark, new_run_dir(spark, job))
+    loads.backfill(wh, OrderExtracts.read(spark, root), datetime(2020, 1, 1), datetime(2024, 12, 1))
+    return wh
+
+
 def monthly_backfill_facts(spark: SparkSession, root: str) -> DataFrame:
-    wh = Warehouse(spark, new_run_dir(spark, "monthly_backfill_facts"))
-    return loads.backfill(wh, OrderExtracts.read(spark, root), datetime(2020, 1, 1), datetime(2024, 12, 1))
+    return _backfilled(spark, root, "monthly_backfill_facts").read("dwh.order")
+
+
+def fact_table_at_time(spark: SparkSession, root: str, run: datetime = datetime(2022, 12, 1)) -> DataFrame:
+    """The fact table as the monthly run for ``run`` left it, read back after all later runs."""
+    return loads.facts_after(_backfilled(spark, root, "fact_table_at_time"), run)
+
+
+def backfill_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """What the monthly runs left missing or stale, compared with a full reload."""
+    return corrections.fact_drift(monthly_backfill_facts(spark, root), order_fact_table(spark, root))
+
+
+def repair_fact_table(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table of the monthly runs after its repair from a full reload."""
+    table = _backfilled(spark, root, "repair_fact_table")["dwh.order"]
+    corrections.repair_facts(table, order_fact_table(spark, root))
+    return table.read()
+
+
+def correct_order_statuses(spark: SparkSession, root: str, params: LoadParams = LoadParams()) -> DataFrame:
+    """Facts whose status changes when the status table is corrected by two later loads."""
+    wh = Warehouse(spark, new_run_dir(spark, "correct_order_statuses"))
+    extracts = OrderExtracts.read(spark, root)
+    renamed = spark.createDataFrame(statuses.RENAMED_OZON_TYPES, extracts.order_types.schema)
+    for rows in (extracts.order_types, statuses.standard_order_types(spark), renamed):
+        loads.correct_statuses(wh, rows, params)
+    loads.order_load(wh, extracts, params)
+    corrected = wh.read("dwh.type_order")
+    return corrections.status_changes(wh.read("dwh.order"), loads.batch_facts(wh, corrected, params), corrected)
+
+
+def erase_inactive_customers(spark: SparkSession, root: str, keep_since: datetime = datetime(2022, 1, 1),
+                             params: LoadParams = LoadParams()) -> DataFrame:
+    """The fact table after customers without a posting since ``keep_since`` were erased from all stored tables."""
+    wh = Warehouse(spark, new_run_dir(spark, "erase_inactive_customers"))
+    extracts = OrderExtracts.read(spark, root)
+    loads.order_load(wh, extracts, params)
+    corrections.erase_customers(wh, extracts.order_types, keep_since, params)
+    return wh.read("dwh.order")
+
+
+def _whole_run(spark: SparkSession, root: str, job: str, params: LoadParams) -> Warehouse:
+    wh = Warehouse(spark, new_run_dir(spark, job))
+    loads.warehouse_run(wh, OrderExtracts.read(spark, root), CatalogFeeds.read(spark, root), params, report=False)
+    return wh
+
+
+def warehouse_column_profile(spark: SparkSession, root: str, params: LoadParams = LoadParams()) -> DataFrame:
+    """NULLs and defaulted values in every column that the warehouse stores."""
+    return profile.column_profile(_whole_run(spark, root, "warehouse_column_profile", params))
+
+
+def sales_mart(spark: SparkSession, root: str, params: LoadParams = LoadParams()) -> DataFrame:
+    """The stored join of the facts with their status and product dimensions."""
+    return mart.refresh(_whole_run(spark, root, "sales_mart", params), params.batch_name)
 
 
 def compact_fact_table(spark: SparkSession, root: str, params: LoadParams = LoadParams()) -> DataFrame:

@@ -1,8 +1,8 @@
 """Write-side jobs: staging loads, fact and dimension publishing, whole runs.
 
-Every job writes one segment per table named after its load parameters, so
-rerunning a load (for example after a failure mid-way) replaces exactly its
-own output and gives the same tables.  A batch with no rows writes nothing.
+Every job writes one segment per table named after its load parameters.  Segments
+add up and the latest version of a key wins, so rerunning a load (for example after
+a failure mid-way) gives the same tables.  A batch with no rows changes nothing.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def stage_wb(wh: Warehouse, extracts: OrderExtracts, params: LoadParams, report:
     qseg = f"wb-{seg}"
     wh.order_quarantine.append(staging.quarantined_postings(raw_o, WB, with_row=True), qseg)
     wh["stg.wb_order_position"].upsert(
-        staging.stage_lines(raw_l, raw_o, params.since, with_version=True), seg, skip_empty=False
+        staging.stage_lines(raw_l, raw_o, params.since, with_version=True), seg
     )
     if not report:
         return []
@@ -73,11 +73,9 @@ def stage_ozon(wh: Warehouse, extracts: OrderExtracts, params: LoadParams, repor
     wh.order_quarantine.append(staging.quarantined_postings(raw_o, OZON, with_row=True), qseg)
     wh["stg.ozon_order_position"].upsert(
         staging.stage_lines(extracts.ozon_order_position, raw_o, params.since, with_version=True), seg,
-        skip_empty=False,
     )
     wh["stg.ozon_order_return"].upsert(
         staging.stage_returns(extracts.ozon_order_return, raw_o, params.since, with_version=True), seg,
-        skip_empty=False,
     )
     if not report:
         return []
@@ -151,34 +149,24 @@ def publish_dimensions(wh: Warehouse, params: LoadParams) -> list[TableReport]:
 
 def seed_statuses(wh: Warehouse, order_types: DataFrame, params: LoadParams) -> list[TableReport]:
     """Write the status table: the given rows plus standard rows with absent ids."""
-    current = wh.read("dwh.type_order").drop("updateDate")
+    current = wh.read("dwh.type_order")
     base = order_types.join(current.select("id"), "id", "left_anti").unionByName(current)
     return correct_statuses(wh, statuses.seed(base).join(current.select("id"), "id", "left_anti"), params)
 
 
 def correct_statuses(wh: Warehouse, rows: DataFrame, params: LoadParams) -> list[TableReport]:
-    """Write rows of the status table over those of earlier loads with the same ids."""
-    wh["dwh.type_order"].upsert(rows.withColumn("updateDate", instant(params.load_ts)), params.batch_name)
+    """Load rows of the status table over those of earlier loads with the same ids, whatever their load times."""
+    wh["dwh.type_order"].upsert(rows, params.batch_name)
     return [TableReport("dwh.type_order", wh.row_count("dwh.type_order"))]
 
 
 def batch_facts(wh: Warehouse, order_types: DataFrame, params: LoadParams) -> DataFrame:
     """Facts of one load, computed from the staging rows this load wrote."""
-    seg = params.batch_name
-    wb_o, wb_l = wh["stg.wb_order"].read_segment(seg), wh["stg.wb_order_position"].read_segment(seg)
-    oz_o = wh["stg.ozon_order"].read_segment(seg)
-    oz_l = wh["stg.ozon_order_position"].read_segment(seg)
-    oz_r = wh["stg.ozon_order_return"].read_segment(seg)
-    rows = (
-        facts.wb_fact_rows(wb_o, wb_l, order_types, params.load_ts)
-        .unionByName(facts.ozon_sale_rows(oz_o, oz_l, order_types, params.load_ts))
-        .unionByName(facts.ozon_return_rows(oz_o, oz_l, oz_r, params.load_ts))
-    )
-    return facts.reduce_facts(rows)
+    return facts.staged_facts(lambda name: wh[name].read_segment(params.batch_name), order_types, params.load_ts)
 
 
 def publish_facts(wh: Warehouse, order_types: DataFrame, params: LoadParams, report: bool = True) -> list[TableReport]:
-    wh["dwh.order"].upsert(batch_facts(wh, order_types, params), params.batch_name, skip_empty=False)
+    wh["dwh.order"].upsert(batch_facts(wh, order_types, params), params.batch_name)
     return [TableReport("dwh.order", wh.row_count("dwh.order"))] if report else []
 
 
@@ -190,34 +178,35 @@ def order_load(wh: Warehouse, extracts: OrderExtracts, params: LoadParams) -> No
 
 
 def warehouse_run(
-    wh: Warehouse, extracts: OrderExtracts, feeds: CatalogFeeds, params: LoadParams
+    wh: Warehouse, extracts: OrderExtracts, feeds: CatalogFeeds, params: LoadParams, report: bool = True
 ) -> list[TableReport]:
     """Seed statuses, stage all sources, then facts and dimensions, in that order.
 
     Finished steps are logged; a stopped run with the same parameters
-    resumes from the first unfinished step.  Every step is deterministic,
-    so a full rerun changes no table either.
+    resumes from the first unfinished step.  After a finished run, the next one starts
+    over and loads what has landed since; without new rows it changes no table.
     """
-    run = params.batch_name
+    run = wh.open_run(params.batch_name)
     done = wh.finished_steps(run)
     steps = [
         ("seed", lambda: seed_statuses(wh, extracts.order_types, params)),
         ("stage_wb", lambda: stage_wb(wh, extracts, params, report=False)),
         ("stage_ozon", lambda: stage_ozon(wh, extracts, params, report=False)),
         ("stage_catalog", lambda: stage_catalog(wh, feeds, params)),
-        ("facts", lambda: publish_facts(wh, wh.read("dwh.type_order").drop("updateDate"), params, report=False)),
+        ("facts", lambda: publish_facts(wh, wh.read("dwh.type_order"), params, report=False)),
         ("dimensions", lambda: publish_dimensions(wh, params)),
     ]
     for name, step in steps:
         if name not in done:
             step()
             wh.mark_finished(run, name)
+    wh.mark_finished(run, wh.END)
     names = [
         "stg.wb_order", "stg.wb_order_position", "stg.ozon_order", "stg.ozon_order_position",
         "stg.ozon_order_return", "stg.marking", "stg.position", "dwh.type_order", "dwh.order",
         "dwh.marking", "dwh.position",
     ]
-    return [TableReport(n, wh.row_count(n)) for n in names]
+    return [TableReport(n, wh.row_count(n)) for n in names] if report else []
 
 
 def two_loads(wh: Warehouse, extracts: OrderExtracts, first: LoadParams, second: LoadParams,
@@ -242,15 +231,25 @@ def backfill(wh: Warehouse, extracts: OrderExtracts, first: datetime, last: date
 
     Run M uses cursor = first instant of M, load time = first instant of the
     next month, and sees versions extracted before load time plus
-    ``landing_delay``.  Runs go in order and each upserts its own segment,
-    so a failed month can be rerun alone.
+    ``landing_delay``.  Only postings with a version inside the cursor are reduced to
+    their current rows, so a run's work follows the size of its month.  Runs go in order and
+    each upserts its own segment, so a failed month can be rerun alone.
     """
     for m in month_starts(first, last):
-        nxt = datetime(m.year + (m.month == 12), m.month % 12 + 1, 1)
-        params = LoadParams(since=m, load_ts=nxt)
-        state = extracts.as_of(nxt + landing_delay)
+        params = month_params(m)
+        state = extracts.as_of(params.load_ts + landing_delay).of_postings_since(params.since)
         # A run's facts are mostly postings of its own month: written as is,
         # each task writes few month folders.
         wh["dwh.order"].upsert(facts.order_facts(state, params.since, params.load_ts), params.batch_name,
-                               skip_empty=False, cluster=False)
+                               cluster=False)
     return wh.read("dwh.order")
+
+
+def month_params(month: datetime) -> LoadParams:
+    """Cursor and load time of the backfill's run for a month."""
+    return LoadParams(since=month, load_ts=datetime(month.year + (month.month == 12), month.month % 12 + 1, 1))
+
+
+def facts_after(wh: Warehouse, month: datetime) -> DataFrame:
+    """The fact table as the backfill's run for ``month`` left it, whatever was loaded since."""
+    return wh["dwh.order"].read_until(month_params(month).batch_name)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import instant, month_start
 from tallyhouse.operators.asof import asof_join, version_intervals
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.operators.ranking import global_rank
+from tallyhouse.operators.ranking import global_rank, running_total
 from tallyhouse.params import LoadParams
 from tallyhouse.plans import catalog, current, facts, staging
 from tallyhouse.plans.marketplaces import OZON
@@ -339,3 +339,29 @@ def net_sales_by_month(spark: SparkSession, root: str, params: LoadParams = DEFA
     )
     return g.withColumn("net_value", F.col("sale_value") - F.col("return_value"))
 
+
+def good_stock_classes(spark: SparkSession, root: str, params: LoadParams = DEFAULT) -> DataFrame:
+    """Each sold good's class by its place in the revenue order (ABC) and by how steady its monthly units are (XYZ).
+
+    Months without a sale count as 0 from the cursor to the last month with a sold line. The revenue order goes over all goods, so
+    its running total is spread over many tasks.
+    """
+    sold = current.sold_lines(_ex(spark, root), params.since).where(F.col("goodId").isNotNull())
+    monthly = sold.groupBy("goodId", month_start(F.col("fromD")).alias("month")).agg(
+        F.sum(_dbl("totalPrice")).alias("gross"), F.sum("count").cast("bigint").alias("units"))
+    goods = monthly.groupBy("goodId").agg(
+        F.sum("gross").alias("gross"), F.sum("units").alias("units"), F.sum(F.col("units") * F.col("units")).alias("squares"),
+        F.max("month").alias("last"))
+    ranked = running_total(goods, [F.col("gross").desc(), F.col("goodId").asc()], "gross", "before")
+    totals = ranked.agg(F.sum("gross").alias("total"), F.max("last").alias("last")).first()
+    last = totals["last"] or params.since
+    months = (last.year - params.since.year) * 12 + last.month - params.since.month + 1
+    mean = F.col("units") / F.lit(float(months))
+    # Whole numbers until the root, so that equal months give a spread of exactly 0.
+    spread = F.sqrt((F.col("squares") * months - F.col("units") * F.col("units")).cast("double")) / months
+    share, cv = F.col("share_before"), F.col("cv")
+    return ranked.select(
+        "goodId", "gross", (F.col("before") / F.lit(totals["total"] or 1.0)).alias("share_before"), mean.alias("avg_units"),
+        F.when(F.col("units") > 0, spread / mean).alias("cv"),
+    ).select("goodId", "gross", "share_before", F.when(share < 0.8, "A").when(share < 0.95, "B").otherwise("C").alias("abc"),
+             "avg_units", "cv", F.when(cv <= 0.5, "X").when(cv <= 1, "Y").otherwise("Z").alias("xyz"))

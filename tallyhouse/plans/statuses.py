@@ -34,6 +34,12 @@ STANDARD_ORDER_TYPES = [
     (18, "awaiting_packaging", "awaiting_packaging", "OZON"),
 ]
 
+# Ozon status names as its postings now carry them, for the ids that older loads gave to other texts.
+RENAMED_OZON_TYPES = [
+    (22, "awaiting_deliver", "awaiting_deliver", "OZON"),
+    (23, "client_arbitration", "client_arbitration", "OZON"),
+]
+
 
 def standard_order_types(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(STANDARD_ORDER_TYPES, S.ORDER_TYPES)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse import schemas as S
 from tallyhouse.functions.times import month_start
@@ -23,39 +24,39 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-        def keyed(name: str, columns: list[str], order: list[str], partitions=None) -> KeyedTable:
-            return KeyedTable(spark, f"{self.root}/{name}", S.table_schema(columns), ["id"], order, partitions)
+        def keyed(name: str, columns: T.StructType, order: list[str], partitions=None) -> KeyedTable:
+            return KeyedTable(spark, f"{self.root}/{name.replace('.', '/')}", columns, ["id"], order, partitions,
+                              required=S.REQUIRED.get(name, ["id"]), defaults=S.DEFAULTS.get(name))
 
-        self.tables: dict[str, KeyedTable] = {
-            "stg.wb_order": keyed("stg/wb_order", S.STG_WB_ORDER, ["updateDate"]),
-            "stg.wb_order_position": keyed("stg/wb_order_position", S.STG_ORDER_POSITION, ["updateDate"]),
-            "stg.ozon_order": keyed("stg/ozon_order", S.STG_OZON_ORDER, ["updateDate"]),
-            "stg.ozon_order_position": keyed("stg/ozon_order_position", S.STG_ORDER_POSITION, ["updateDate"]),
-            "stg.ozon_order_return": keyed("stg/ozon_order_return", S.STG_ORDER_RETURN, S.RETURN_RANK_ORDER),
-            "stg.marking": keyed("stg/marking", S.STG_MARKING, ["updateDate"]),
-            "stg.position": keyed("stg/position", S.STG_POSITION, ["updateDate"]),
-            "dwh.marking": keyed("dwh/marking", S.STG_MARKING, ["updateDate"]),
-            "dwh.position": keyed("dwh/position", S.STG_POSITION, ["updateDate"]),
+        versioned = {
+            "stg.wb_order": S.STG_WB_ORDER,
+            "stg.wb_order_position": S.STG_ORDER_POSITION,
+            "stg.ozon_order": S.STG_OZON_ORDER,
+            "stg.ozon_order_position": S.STG_ORDER_POSITION,
+            "stg.ozon_order_return": S.STG_ORDER_RETURN,
+            "stg.marking": S.STG_MARKING,
+            "stg.position": S.STG_POSITION,
+            "dwh.marking": S.STG_MARKING,
+            "dwh.position": S.STG_POSITION,
         }
-        self.tables["dwh.type_order"] = KeyedTable(
-            spark, f"{self.root}/dwh/type_order",
-            S.T.StructType([*S.ORDER_TYPES.fields, S.T.StructField("updateDate", S.T.TimestampNTZType())]), ["id"], ["updateDate"]
-        )
-        self.tables["dwh.order"] = KeyedTable(
-            spark,
-            f"{self.root}/dwh/order",
-            S.FACT_SCHEMA,
-            ["id"],
-            ["updateDate", *S.FACT_TIE_ORDER],
-            partitions={"order_month": month_start(F.col("orderDate"))},
-        )
+        self.tables: dict[str, KeyedTable] = {
+            name: keyed(name, S.table_schema(columns), S.RETURN_RANK_ORDER if name == "stg.ozon_order_return" else ["updateDate"])
+            for name, columns in versioned.items()}
+        # Status rows carry no version: the row loaded last replaces the whole earlier one.
+        self.tables["dwh.type_order"] = keyed("dwh.type_order", S.ORDER_TYPES, [])
+        self.tables["dwh.order"] = keyed("dwh.order", S.FACT_SCHEMA, ["updateDate", *S.FACT_TIE_ORDER],
+                                         {"order_month": month_start(F.col("orderDate"))})
+        self.tables["dwh.sales_mart"] = keyed("dwh.sales_mart", S.MART_SCHEMA, [])
         self.order_quarantine = AppendTable(spark, f"{self.root}/quarantine/order_versions", S.ORDER_QUARANTINE)
         self.feed_body_quarantine = AppendTable(spark, f"{self.root}/quarantine/feed_bodies", S.FEED_BODY_QUARANTINE)
         self.feed_record_quarantine = AppendTable(
             spark, f"{self.root}/quarantine/feed_records", S.FEED_RECORD_QUARANTINE
         )
         self.steps = AppendTable(
-            spark, f"{self.root}/_steps", S._schema(("run", S.T.StringType()), ("step", S.T.StringType()))
+            spark, f"{self.root}/_steps", S._schema(("run", T.StringType()), ("step", T.StringType()))
+        )
+        self.mart_sources = AppendTable(
+            spark, f"{self.root}/_mart_sources", S._schema(("source", T.StringType()), ("write", T.StringType()))
         )
 
     def __getitem__(self, name: str) -> KeyedTable:
@@ -69,6 +70,13 @@ class Warehouse:
 
     # ---- resumable runs
 
+    END = "end"
+
+    def open_run(self, name: str) -> str:
+        """The name of the unfinished run called ``name``, or that of a new one."""
+        ended = self.steps.read().where((F.col("step") == self.END) & F.col("run").startswith(f"{name}#")).select("run").distinct().count()
+        return f"{name}#{ended + 1}"
+
     def finished_steps(self, run: str) -> set[str]:
         rows = self.steps.read().where(F.col("run") == run).select("step").collect()
         return {r.step for r in rows}

@@ -147,6 +147,15 @@ FACT_SCHEMA = T.StructType([
     T.StructField("updateDate", TS, True),
 ])
 
+# Facts with their status and product dimensions.
+_FACT_TYPES = {f.name: f.dataType for f in FACT_SCHEMA.fields}
+MART_SCHEMA = T.StructType([T.StructField(name, _FACT_TYPES.get(name, kind), True) for name, kind in [
+    ("id", None), ("month", T.DateType()), ("orderDate", None), ("endDate", None), ("orderNumber", None), ("postingNumber", None),
+    ("customerId", None), ("positionId", None), ("typeId", None), ("is_return", T.BooleanType()), ("status_name", T.StringType()),
+    ("status_detail", T.StringType()), ("typeName", T.StringType()), ("typeCode", T.StringType()), ("country", T.StringType()),
+    ("season", T.StringType()), ("color", T.StringType()), ("price", None), ("salePrice", None), ("marketPrice", None), ("count", None),
+]])
+
 # ---- stored table schemas
 
 _TYPES: dict[str, T.DataType] = {
@@ -165,6 +174,29 @@ def table_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, _TYPES[c], True) for c in columns])
 
 
+# Columns that the stored tables never hold a NULL in, and what fills a column that a write leaves out.
+_ORDER_KEYS = ["id", "orderNumber", "fromD", "totalPrice", "postingNumber", "updateDate"]
+_MARKING_KEYS = ["id", "typeName", "typeCode", "lastDate", "updateDate"]
+_POSITION_KEYS = ["id", "count", "lastDate", "updateDate"]
+REQUIRED: dict[str, list[str]] = {
+    "stg.wb_order": _ORDER_KEYS,
+    "stg.wb_order_position": ["id", "updateDate"],
+    "stg.ozon_order": _ORDER_KEYS,
+    "stg.ozon_order_position": ["id", "updateDate"],
+    "stg.ozon_order_return": ["id", "updateDate"],
+    "stg.marking": _MARKING_KEYS,
+    "stg.position": _POSITION_KEYS,
+    "dwh.type_order": ["id", "name"],
+    "dwh.order": ["id", "orderNumber", "postingNumber", "orderDate", "price", "salePrice", "marketPrice", "count", "updateDate"],
+    "dwh.marking": _MARKING_KEYS,
+    "dwh.position": _POSITION_KEYS,
+}
+DEFAULTS: dict[str, dict[str, object]] = {
+    "stg.marking": {"country": "-1", "season": "-1", "color": "-1"},
+    "dwh.marking": {"country": "-1", "season": "-1", "color": "-1"},
+    "dwh.order": {"typeId": -1, "customerId": -1, "positionId": -1},
+}
+
 ORDER_QUARANTINE = _schema(
     ("marketplace", T.StringType()), ("id", T.LongType()), ("extracted_at", TS), ("null_columns", T.StringType()),
 )

@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording where each column expression was written doubles the time to build large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

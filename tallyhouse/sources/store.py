@@ -17,23 +17,31 @@ compaction therefore only saves work and never changes results.
 Every stored row carries a ``_version`` struct: the ranking tuple used by
 the reduction.  Staging tables rank on raw source values (before NULL
 filling), so the tuple is computed by the loader from the raw row; other
-tables rank on their own columns.
+tables rank on their own columns.  A table without a ranking order keeps, per
+key, the row that was written last.
+
+A table holds its rows to its declaration on every write: a column that a
+batch leaves out takes its default, and a row with a NULL in a required column is
+not stored but listed among the table's rejected rows.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
+
+from tallyhouse.operators.conform import conform
 
 VERSION = "_version"
 ROW = "_row"  # hash of the whole source row that a stored row stands for
+WRITE = "write"  # number of a write, in tables that keep the row written last
+MISSING = "null_columns"
 SEGMENT = "segment"
 COMMIT = "~"  # between a segment's name and the id of one write
 
@@ -62,7 +70,9 @@ class KeyedTable:
     ``_version`` of its own.  ``partitions`` maps a directory column name to
     an expression over the table's columns (for example the month of a
     date); files are laid out by it so readers can prune them, and it is
-    not part of the rows returned.
+    not part of the rows returned.  ``required`` columns never hold a NULL,
+    and ``defaults`` fill columns that a batch leaves out.  Without ``order`` the
+    row written last wins, whatever it holds; such a table takes one write at a time.
     """
 
     def __init__(
@@ -73,14 +83,21 @@ class KeyedTable:
         key: Sequence[str],
         order: Sequence[str],
         partitions: dict[str, Column] | None = None,
+        required: Sequence[str] = (),
+        defaults: Mapping[str, object] | None = None,
     ) -> None:
         self.spark = spark
+        self.required = list(required)
+        self.defaults = dict(defaults or {})
+        self._written: list[str] = []
         self.path = path.rstrip("/")
         self.columns = columns
         self.key = list(key)
         self.order = list(order)
         self.partitions = dict(partitions or {})
         self.partition_by = list(self.partitions)
+        self.rejected = AppendTable(spark, f"{self.path}/rejected", T.StructType(
+            [f for f in columns.fields if f.name in key] + [T.StructField(MISSING, T.StringType())]))
 
     # ---- layout
 
@@ -92,53 +109,60 @@ class KeyedTable:
     def _pointer(self) -> str:
         return f"{self.path}/_current"
 
+    def _rank(self, df: DataFrame, write: int) -> Column:
+        """The ranking column of a batch that brings none; ``write`` numbers the table's writes."""
+        if self.order:
+            return rank_struct(df, self.key, self.order)
+        rest = [c for c in df.columns if c not in self.key]
+        return F.struct(F.lit(write).cast("bigint").alias(WRITE), *rest)
+
+    def _next_write(self) -> int:
+        if self.order:
+            return 0
+        last = self.versions().agg(F.max(F.col(VERSION)[WRITE])).first()[0]
+        return (last or 0) + 1
+
     def version_type(self) -> T.StructType:
         """The declared type of the ranking column."""
         empty = self.spark.createDataFrame([], self.columns)
-        return empty.select(rank_struct(empty, self.key, self.order).alias(VERSION)).schema[VERSION].dataType
+        return empty.select(self._rank(empty, 0).alias(VERSION)).schema[VERSION].dataType
 
-    def _with_version(self, df: DataFrame) -> DataFrame:
-        names = self.columns.fieldNames()
-        if VERSION not in df.columns:
-            df = df.select(*names).withColumn(VERSION, rank_struct(df.select(*names), self.key, self.order))
+    def _with_version(self, df: DataFrame, write: int = 0) -> DataFrame:
+        # Held to the table's declared types, so segments written by
+        # different loads read back under one schema.
+        given = VERSION in df.columns
+        rows = conform(df, self.columns, self.defaults, keep=[VERSION] if given else [])
+        if not given:
+            rows = rows.withColumn(VERSION, self._rank(rows, write))
         else:
-            given = df.schema[VERSION].dataType
-            declared = self.version_type()
-            same = [(f.name, f.dataType) for f in given.fields] == [(f.name, f.dataType) for f in declared.fields]
+            brought, declared = df.schema[VERSION].dataType, self.version_type()
+            same = [(f.name, f.dataType) for f in brought.fields] == [(f.name, f.dataType) for f in declared.fields]
             if not same:
-                raise ValueError(f"{self.path}: ranking column {given.simpleString()} "
+                raise ValueError(f"{self.path}: ranking column {brought.simpleString()} "
                                  f"does not match the table's {declared.simpleString()}")
-        # Held to the table's declared types, so segments written by
-        # different loads read back under one schema.
-        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.columns.fields], VERSION)
         for name, expr in self.partitions.items():
-            df = df.withColumn(name, expr)
-        return df
+            rows = rows.withColumn(name, expr)
+        return rows
 
     # ---- writes
 
-    def upsert(self, batch: DataFrame, segment: str, *, skip_empty: bool = True, cluster: bool = True) -> bool:
-        """Apply a batch; with ``skip_empty`` an empty batch writes nothing and returns False.
+    def upsert(self, batch: DataFrame, segment: str, *, cluster: bool = True) -> bool:
+        """Apply a batch and tell whether it brought any row.
 
-        The emptiness check persists the batch so that the check and the
-        write share one evaluation (lost cached blocks are recomputed from
-        lineage).  Without it the batch is written in one pass, possibly as
-        an empty segment, which changes no row.  ``cluster`` range-partitions
+        The batch is written in one pass, which also counts its rows. A batch without rows leaves an empty
+        segment, which changes nothing. Only where a row lacks a required column is the batch read
+        again, to list such rows in ``rejected``. ``cluster`` range-partitions
         a partitioned table's batch before writing; a batch that covers few
         partition values can skip it.
         """
-        rows = self._with_version(batch)
-        if not skip_empty:
-            self._write(rows, segment, cluster)
-            return True
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if rows.isEmpty():
-                return False
-            self._write(rows, segment, cluster)
-            return True
-        finally:
-            rows.unpersist()
+        rows = self._with_version(batch, self._next_write())
+        missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in self.required])
+        whole, seen = missing == "", Observation()
+        counted = rows.observe(seen, F.count_if(whole).alias("stored"), F.count_if(~whole).alias("rejected"))
+        self._write(counted.where(whole), segment, cluster)
+        if seen.get.get("rejected"):
+            self.rejected.append(rows.where(~whole).select(*self.key, missing.alias(MISSING), row_hash(rows.drop(VERSION)).alias(ROW)), segment)
+        return bool(seen.get.get("stored"))
 
     def _write(self, rows: DataFrame, segment: str, cluster: bool = True) -> None:
         if self.partition_by and cluster:
@@ -150,18 +174,25 @@ class KeyedTable:
         writer = rows.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self._segments}/{SEGMENT}={_commit(segment)}")
+        name = _commit(segment)
+        writer.parquet(f"{self._segments}/{SEGMENT}={name}")
+        self._written.append(f"{self._segments}/{SEGMENT}={name}")
 
-    def compact(self, partitions: int | None = None) -> str:
+    def compact(self, partitions: int | None = None, change: Callable[[DataFrame], DataFrame] | None = None) -> str:
         """Rewrite the current rows to a new location clustered by key, then switch readers.
 
+        ``change`` takes the current rows with their ranking column and returns those to store instead. Readers
+        then no longer see what was written before, not even by a segment's name.
+
         Files are range-partitioned by key and sorted by key within each
         file, so Parquet min/max statistics let key lookups and range scans
         skip files.  Superseded versions are dropped; old segments stay on
         disk for readers that started before the switch.
         """
-        segments = self._segment_names()
+        segments = self.segment_names()
         current = self._reduced(with_version=True)
+        if change:
+            current = self._with_version(change(current), self._next_write()).drop(*self.partition_by)
         n = partitions or self.spark.sparkContext.defaultParallelism
         target = f"compacted/{uuid.uuid4().hex}"
         clustered = current.repartitionByRange(n, *self.key)
@@ -174,7 +205,7 @@ class KeyedTable:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.path}/{target}")
-        pointer = json.dumps({"base": target, "covered": segments})
+        pointer = json.dumps({"base": target, "covered": segments, "changed": self._changed() + (segments if change else [])})
         (
             self.spark.createDataFrame([(pointer,)], "value string")
             .coalesce(1)
@@ -183,6 +214,18 @@ class KeyedTable:
         )
         return f"{self.path}/{target}"
 
+    def delete_replaced(self) -> None:
+        """Delete what this object wrote and a changing compaction replaced; writes of others are left alone."""
+        replaced = {f"{self._segments}/{SEGMENT}={name}" for name in self._changed()}
+        for folder in [w for w in self._written if w in replaced]:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.remove(folder)
+
+    def _changed(self) -> list[str]:
+        """Segments that a compaction replaced by other rows."""
+        return (self._pointer_state() or {}).get("changed", [])
+
     # ---- reads
 
     def _stored_schema(self) -> T.StructType:
@@ -208,7 +251,8 @@ class KeyedTable:
             return None
         return json.loads(lines[0].value) if lines else None
 
-    def _segment_names(self) -> list[str]:
+    def segment_names(self) -> list[str]:
+        """One full name for each write so far."""
         seg = self._read_dir(self._segments, [SEGMENT])
         if seg is None:
             return []
@@ -256,10 +300,26 @@ class KeyedTable:
 
     def read_segment(self, segment: str) -> DataFrame:
         """The current rows of all batches written under one name."""
-        seg = self._read_dir(f"{self._segments}/{SEGMENT}={segment}{COMMIT}*", [])
+        return self._chosen(F.substring_index(SEGMENT, COMMIT, 1) == segment)
+
+    def read_until(self, segment: str) -> DataFrame:
+        """The current rows as they stood after the writes whose names sort up to ``segment``.
+
+        Loads name their writes by load time, so this gives the table as a load left it, also after later loads
+        or a compaction.
+        """
+        return self._chosen(F.substring_index(SEGMENT, COMMIT, 1) <= segment)
+
+    def read_segments(self, names: Sequence[str]) -> DataFrame:
+        """The current rows of single writes, by the full names that ``segment_names`` lists."""
+        return self._chosen(F.col(SEGMENT).isin(list(names)))
+
+    def _chosen(self, segments: Column) -> DataFrame:
+        seg = self._read_dir(self._segments, [SEGMENT])
         if seg is None:
             return self.spark.createDataFrame([], self.columns)
-        return self._latest(seg, with_version=False)
+        changed = self._changed()
+        return self._latest(seg.where(segments & ~F.col(SEGMENT).isin(changed)) if changed else seg.where(segments), with_version=False)
 
     def read_with_version(self) -> DataFrame:
         return self._reduced(with_version=True)
@@ -271,11 +331,13 @@ class AppendTable:
     A segment can be written several times; rows that it already holds are
     read once, so a rerun of a load does not add its rows twice.  A batch with a
     ``_row`` column keeps rows apart that stand for different source rows, also
-    where all stored columns are equal.
+    where all stored columns are equal.  With ``once``, a row that several segments
+    hold is read only under the first of them, as where a stream brings it again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: T.StructType) -> None:
+    def __init__(self, spark: SparkSession, path: str, columns: T.StructType, once: bool = False) -> None:
         self.spark = spark
+        self.once = once
         self.path = path.rstrip("/")
         self.columns = columns
 
@@ -287,7 +349,9 @@ class AppendTable:
         fields = [*self.columns.fields, T.StructField(SEGMENT, T.StringType(), True)]
         try:
             rows = self.spark.read.schema(T.StructType([*fields, T.StructField(ROW, T.LongType(), True)])).parquet(self.path)
-            rows = rows.withColumn(SEGMENT, F.substring_index(SEGMENT, COMMIT, 1)).distinct()
+            rows = rows.withColumn(SEGMENT, F.substring_index(SEGMENT, COMMIT, 1))
+            names = [*self.columns.fieldNames(), ROW]
+            rows = rows.groupBy(*names).agg(F.min(SEGMENT).alias(SEGMENT)) if self.once else rows.distinct()
             return rows.select(*[f.name for f in fields])
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):

@@ -166,3 +166,11 @@ def test_records_of_a_body_above_the_variant_size_limit_are_read(spark, scratch)
     assert audit == {1: ("array", 150, 0), 2: ("invalid", 0, 0), 3: ("invalid", 0, 0)}
     staged = catalog.accepted_records(feed, catalog.MARKINGS).select("id", F.length("color").alias("n")).collect()
     assert sorted(staged) == [(i, 1 << 20) for i in range(1, 151)]
+
+
+def test_a_repeated_key_costs_no_record(spark):
+    """The last value of a repeated key counts, and all other records of the body stay."""
+    records = ['{"id": 1, "count": 2, "count": 3, "lastDate": "2024-01-05 01:02:03"}', '{"id": 2, "count": 4, "lastDate": "2024-01-05 01:02:03"}']
+    feed = spark.createDataFrame([(1, None, datetime(2024, 2, 1), 200, f"[{', '.join(records)}]")], S.FEED_RAW)
+    assert catalog.response_audit(feed, catalog.POSITIONS).first().payload == "array"
+    assert {(r.id, r["count"]) for r in catalog.stage_records(feed, catalog.POSITIONS).collect()} == {(1, 3), (2, 4)}

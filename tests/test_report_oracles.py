@@ -19,6 +19,7 @@ QUERIES = {
     "daily_revenue_running_total": reports.daily_revenue_running_total,
     "weekly_active_customers": reports.weekly_active_customers,
     "customer_rfm_scores": reports.customer_rfm_scores,
+    "good_stock_classes": reports.good_stock_classes,
     "net_sales_by_month": reports.net_sales_by_month,
     "order_total_reconciliation": audits.order_total_reconciliation,
     "unmatched_returns": audits.unmatched_returns,
