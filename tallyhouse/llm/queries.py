@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tallyhouse.llm import hmm, mixing, neardup, neighbours, packing, token_store, toxicity, warc
+from tallyhouse.llm import decontaminate, hmm, mixing, neardup, neighbours, packing, search, token_store, toxicity, warc
 from tallyhouse.session import new_run_dir
 
 
@@ -79,3 +79,15 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return neighbours.search(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document consists of passages of test items, and of which."""
+    found = decontaminate.find(table(spark, root, "documents").select("doc_id", "text"), table(spark, root, "benchmark"))
+    return found.select("doc.doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that fit each test item best."""
+    return search.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
