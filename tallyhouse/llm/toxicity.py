@@ -9,7 +9,7 @@ Stems are counted over all training rows. The label model and the classifier are
 rows, chosen by hash, whose votes take a few dozen bytes each.
 
 Null and empty texts cast no vote and get the score of a text without evidence. Null labels do not count. Repeated rows are
-scored alike. Without training labels of both kinds every text scores the share of toxic labels (0 without any).
+scored alike, and an empty table gives no scores. Without training labels of both kinds every text scores the share of toxic labels (0 without any).
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
+
+from tallyhouse.session import new_run_dir
 
 WORDS = re.compile(r"[^\W\d_]{3,}")
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -120,20 +122,22 @@ def label_posterior(votes: np.ndarray, marks: np.ndarray, rounds: int = 20) -> n
     is divided by how much the other voters repeat it among rows of the same kind, so a word that several overlapping
     stems report does not count several times.
     """
-    x = votes.astype(np.float32)
     posterior = np.where(marks == 1, 0.95, 0.02)
+    everywhere = votes.sum(axis=0, dtype=np.float64)
     for _ in range(rounds):
         n1, n0 = posterior.sum(), (1 - posterior).sum()
-        on = (posterior @ x + 0.5) / (n1 + 1)
-        off = ((1 - posterior) @ x + 0.5) / (n0 + 1)
-        centred = (x - on) * np.sqrt(posterior)[:, None]
-        spread = np.maximum(np.sqrt((centred ** 2).sum(axis=0)), 1e-6)
-        correlation = (centred.T @ centred) / np.outer(spread, spread)
+        fired, together = moments(votes, posterior)
+        on = (fired + 0.5) / (n1 + 1)
+        off = (everywhere - fired + 0.5) / (n0 + 1)
+        shared = np.outer(on, fired)
+        together += n1 * np.outer(on, on) - shared - shared.T
+        spread = np.maximum(np.sqrt(np.maximum(together.diagonal(), 0)), 1e-6)
+        correlation = together / np.outer(spread, spread)
         weight = 1 / np.maximum(1, (np.clip(correlation, 0, 1) ** 2).sum(axis=1))
         hit = np.clip((posterior @ marks + 0.5) / (n1 + 1), 0.8, 0.995)
         slip = np.clip(((1 - posterior) @ marks + 0.5) / (n0 + 1), 0.001, 0.05)
         # A silent voter says little: a toxic text uses few of the words that others use.
-        log_odds = x @ (weight * np.log(on / off)) + np.where(marks == 1, np.log(hit / slip), np.log((1 - hit) / (1 - slip)))
+        log_odds = times(votes, weight * np.log(on / off)) + np.where(marks == 1, np.log(hit / slip), np.log((1 - hit) / (1 - slip)))
         share = np.clip(posterior.mean(), 1e-4, 0.5)
         updated = 1 / (1 + np.exp(-np.clip(log_odds + np.log(share / (1 - share)), -30, 30)))
         if np.abs(updated - posterior).max() < 1e-4:
@@ -142,6 +146,27 @@ def label_posterior(votes: np.ndarray, marks: np.ndarray, rounds: int = 20) -> n
     return posterior
 
 
+def slices(x: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The votes as numbers, few rows at a time, since all of them take four times the memory of ``x``."""
+    for at in range(0, len(x), 2048):
+        part = slice(at, at + 2048)
+        yield part, x[part].astype(np.float32)
+
+
+def moments(x: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted sums of the columns of ``x`` and of their products."""
+    sums, products = np.zeros(x.shape[1]), np.zeros((x.shape[1], x.shape[1]))
+    for part, rows in slices(x):
+        weighted = rows * weight[part, None].astype(np.float32)
+        sums += weighted.sum(axis=0)
+        products += weighted.T @ rows
+    return sums, products
+
+
+def times(x: np.ndarray, column: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(0), *(rows @ column for _, rows in slices(x))])
+
+
 def fit_linear(x: np.ndarray, target: np.ndarray, ridge: float = 0.1, rounds: int = 12) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by Newton steps, with both labels weighing the same in total.
 
@@ -149,14 +174,15 @@ def fit_linear(x: np.ndarray, target: np.ndarray, ridge: float = 0.1, rounds: in
     """
     share = np.clip(target.mean(), 1e-4, 1 - 1e-4)
     balance = target * 0.5 / share + (1 - target) * 0.5 / (1 - share)
-    x = np.hstack([x, np.ones((len(x), 1), np.uint8)]).astype(np.float32)
+    x = np.hstack([x, np.ones((len(x), 1), np.uint8)])
     decay = np.full(x.shape[1], ridge)
     decay[-1] = 1e-6
     weight = np.zeros(x.shape[1])
     for _ in range(rounds):
-        guess = 1 / (1 + np.exp(-np.clip(x @ weight, -30, 30)))
-        bend = (x.T * (balance * guess * (1 - guess)).astype(np.float32)) @ x + np.diag(decay)
-        step = np.linalg.solve(bend.astype(np.float64), x.T @ (balance * (target - guess)) - decay * weight)
+        guess = 1 / (1 + np.exp(-np.clip(times(x, weight), -30, 30)))
+        bend = moments(x, balance * guess * (1 - guess))[1] + np.diag(decay)
+        slope = sum(rows.T @ (balance * (target - guess))[part] for part, rows in slices(x))
+        step = np.linalg.solve(bend, slope - decay * weight)
         weight = weight + step * min(1, 4 / max(1e-9, np.abs(step).max()))
         if np.abs(step).max() < 1e-3:
             break
@@ -184,8 +210,7 @@ class ToxicityModel:
                 yield pa.RecordBatch.from_arrays([batch.column("key"), rated], ["key", "score"])
 
         rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("key"), "text")
-        return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, score double")
-
+        return rows.mapInArrow(run, T.StructType([rows.schema["key"], T.StructField("score", T.DoubleType())]))
 
     def keep(self, docs: DataFrame, below: float) -> DataFrame:
         """The whole rows of ``docs`` whose score is under ``below``."""
@@ -201,7 +226,11 @@ class ToxicityModel:
 def fit(docs: DataFrame, labels: DataFrame, voters: int = VOTERS, sample: int = SAMPLE) -> ToxicityModel:
     """Learn from the rows of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks."""
     marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(marks, "doc_id")
+    labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(marks.hint("merge"), "doc_id")
+    # Texts meet their labels once, whatever the size; the steps below read the result.
+    folder = new_run_dir(docs.sparkSession, "toxicity")
+    labelled.write.option("compression", "zstd").parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
