@@ -11,11 +11,11 @@ it finds into components before the next:
 3. in buckets that still hold several components, all sets at once by their common shingles, in blocks.
 
 In the first two steps, pairs whose registers estimate a far too low similarity are dropped. All others are confirmed on their full
-shingle sets. The
-chance that no band joins two sets at the threshold is about 1 in 200,000.
+shingle sets. The third step compares full sets itself and returns only the links that join components, at most one less than
+a block has of them. The chance that no band joins two sets at the threshold is about 1 in 200,000.
 
 Null and empty texts have no shingles and are linked with nothing. Rows with one doc_id count as one document; rows with a null
-doc_id have no component. Repeated rows fall into one group.
+doc_id have no component. Repeated rows fall into one group. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -134,11 +134,11 @@ def _contested(members: DataFrame) -> DataFrame:
     return rows.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "root")
 
 
-def _short_sets(texts: DataFrame, width: int) -> DataFrame:
-    """``node`` and its shingle hashes cut to 32 bits."""
+def _full_sets(texts: DataFrame, width: int) -> DataFrame:
+    """``node`` and its shingle hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(t.as_py(), width).astype(np.uint32).tobytes() for t in batch.column("text")]
+            found = [shingle_set(t.as_py(), width).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "shingles"])
 
     return texts.mapInArrow(run, "node long, shingles binary")
@@ -162,20 +162,44 @@ def common_counts(found: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def _rivals(contested: DataFrame, short: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different components of a bucket that overlap by ``percent`` or more."""
+def joining_links(near: np.ndarray, root: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of roots that connect the same components as all pairs of ``near`` do, without a circle.
+
+    ``near`` tells which sets are similar, ``root`` names the component of each.
+    """
+    names, own = np.unique(root, return_inverse=True)
+    i, j = np.nonzero(near & (own[:, None] > own))
+    pairs = np.unique(own[i].astype(np.int64) * len(names) + own[j])
+    above, links = list(range(len(names))), []
+
+    def top(x: int) -> int:
+        while above[x] != x:
+            above[x] = above[above[x]]
+            x = above[x]
+        return x
+
+    for a, b in zip(*(x.tolist() for x in np.divmod(pairs, len(names)))):
+        high, low = top(a), top(b)
+        if high != low:
+            above[max(high, low)] = min(high, low)
+            links.append((a, b))
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return names[a], names[b]
+
+
+def _rivals(contested: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links (between roots) that join the components of a bucket whose sets overlap by ``percent`` or more."""
     def run(group: pa.Table) -> pa.Table:
-        node, root = group.column("node").to_numpy(), group.column("root").to_numpy()
-        i = j = np.zeros(0, np.int64)
+        root = group.column("root").to_numpy()
+        a = b = np.zeros(0, np.int64)
         if (root != root[0]).any():
-            found = [np.frombuffer(x.as_py(), np.uint32) for x in group.column("shingles")]
+            found = [np.frombuffer(x.as_py(), np.uint64) for x in group.column("shingles")]
             sizes = np.array([len(x) for x in found])
             common = common_counts(found)
-            near = 100 * common >= percent * (sizes[:, None] + sizes - common)
-            i, j = np.nonzero(near & (root[:, None] != root) & (node[:, None] > node))
-        return pa.table({"a": node[i], "b": node[j]})
+            a, b = joining_links(100 * common >= percent * (sizes[:, None] + sizes - common), root)
+        return pa.table({"a": a, "b": b})
 
-    return contested.join(short, "node").groupBy("bucket", "i", "j").applyInArrow(run, "a long, b long").distinct()
+    return contested.join(full, "node").groupBy("bucket", "i", "j").applyInArrow(run, "a long, b long").distinct()
 
 
 def group_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -220,9 +244,8 @@ def group_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     placed = sets.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
     shared = buckets(sets).join(leaders.select("bucket"), "bucket").join(placed, "node")
     contested = settled(_contested(shared), "contested")
-    short = settled(_short_sets(texts.join(contested, "node", "left_semi"), width), "short-sets")
-    rivals = settled(_rivals(contested, short, percent), "rivals")
-    links = settled(_confirmed(rivals, texts, width, percent), "links-rivals")
+    full = settled(_full_sets(texts.join(contested, "node", "left_semi"), width), "full-sets")
+    links = settled(_rivals(contested, full, percent), "links-rivals")
     roots = components(roots.toDF("a", "b").unionByName(links), f"{folder}/components-3")
 
     grouped = sets.join(roots, "node", "left").select("n", "high", "low", F.coalesce("root", "node").alias("root"))
