@@ -4,7 +4,8 @@ Invented, inflected and misspelt words aside, a corpus repeats its words. A work
 encodes each distinct piece (a space and what follows up to the next space) once, remembers its ids, and
 puts texts together from them. Byte-level and word-level BPE both start a new word at a space that follows
 other text, so the ids equal those of the whole text; where white space runs could be split differently, the
-whole text is encoded at once.
+whole text is encoded at once. Both also end a word where ASCII punctuation follows a letter, so most pieces with punctuation
+take the ids of their word and add those of the rest.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import compress, islice
 
 import numpy as np
 
@@ -19,6 +21,14 @@ import numpy as np
 AMBIGUOUS = re.compile(r"\s \s|\s $")
 # Only a text with one of these can match; looking for them is much faster.
 PAIRS = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
+# Letters up to ASCII punctuation; no combining mark can follow them.
+STEM = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+(?=[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])")
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of runs with the given starts and sizes, one after the other."""
+    stops = np.cumsum(sizes)
+    return np.arange(stops[-1] if len(stops) else 0) + np.repeat(starts - stops + sizes, sizes)
 
 
 class _Known(dict):
@@ -30,7 +40,7 @@ class _Known(dict):
 
 
 class TextEncoder:
-    """``capacity`` bounds the pieces that are remembered; beyond it the memory starts afresh."""
+    """``capacity`` bounds the pieces that are remembered; beyond it only the more frequent half stays."""
 
     def __init__(self, path: str, capacity: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -44,13 +54,28 @@ class TextEncoder:
         # A special token's text separates pieces that are encoded in one call.
         self.mark, self.mark_id = next(iter(plain.items()), (None, None))
         self.added = [t.content for t in added.values()]
-        self._forget()
+        self.known, self.rests = _Known(), _Known()
+        self.ids, self.ends, self.uses = np.zeros(1 << 16, np.uint32), np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
+        self.rest_ids, self.rest_ends = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _places(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of known pieces start, and how many they are."""
+        starts = np.where(numbers > 0, self.ends[numbers - 1], 0)
+        return starts, self.ends[numbers] - starts
 
     def _forget(self) -> None:
-        self.known = _Known()
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 14, np.int64)
-        self.filled = 0
+        """Keep the pieces that were used more than once, at most half of the capacity."""
+        uses = self.uses[:len(self.known)]
+        often = np.argsort(-uses, kind="stable")[:self.capacity // 2]
+        keep = np.sort(often[uses[often] > 1])
+        starts, sizes = self._places(keep)
+        self.ids = self.ids[spread(starts, sizes)]
+        self.ends = np.cumsum(sizes)
+        self.uses = uses[keep] // 2
+        chosen = np.zeros(len(self.known), bool)
+        chosen[keep] = True
+        self.known = _Known(zip(compress(self.known, chosen), range(len(keep))))
+        self.rests, self.rest_ids, self.rest_ends = _Known(), np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _direct(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -67,20 +92,50 @@ class TextEncoder:
         found = self._direct(texts)
         return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
 
-    def _learn(self, pieces: list) -> None:
-        """Encode pieces not seen before; the ids of piece n end at ``ends[n]``."""
-        texts = [p[0] if isinstance(p, tuple) else " " + p for p in pieces]
-        found, sizes = zip(*(self._joined(texts[at:at + 256]) for at in range(0, len(texts), 256)))
-        sizes = np.concatenate(sizes)
-        n = len(self.known)
+    def _all_joined(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [self._joined(texts[at:at + 256]) for at in range(0, len(texts), 256)]
+        return (np.concatenate([np.zeros(0, np.uint32), *(ids for ids, _ in found)]),
+                np.concatenate([np.zeros(0, np.int64), *(sizes for _, sizes in found)]))
+
+    def _learn(self, first: int) -> None:
+        """Find the ids of all pieces from number ``first`` on; those of piece n end at ``ends[n]``."""
+        whole, texts, joined, stems, rests = [], [], [], [], []
+        known_rests = len(self.rests)
+        for n, piece in enumerate(_last(self.known, len(self.known) - first), first):
+            if not isinstance(piece, tuple) and (stem := STEM.match(piece)):
+                joined.append(n)
+                stems.append(self.known[stem[0]])
+                rests.append(self.rests[piece[stem.end():]])
+            else:
+                whole.append(n)
+                texts.append(piece[0] if isinstance(piece, tuple) else " " + piece)
+        # Words that had only occurred with punctuation.
+        for n, piece in enumerate(_last(self.known, len(self.known) - first - len(whole) - len(joined)), first + len(whole) + len(joined)):
+            whole.append(n)
+            texts.append(" " + piece)
+        found, sizes = self._all_joined(texts)
+        more, more_sizes = self._all_joined(_last(self.rests, len(self.rests) - known_rests))
+        self.rest_ends = np.append(self.rest_ends, len(self.rest_ids) + np.cumsum(more_sizes))
+        self.rest_ids = np.append(self.rest_ids, more)
+
+        whole, joined, stems, rests = (np.array(x, np.int64) for x in (whole, joined, stems, rests))
+        size = np.zeros(len(self.known) - first, np.int64)
+        size[whole - first] = sizes
+        stem_sizes = np.where(stems < first, self._places(np.minimum(stems, first - 1))[1] if first else 0, size[np.maximum(stems - first, 0)])
+        rest_starts = np.where(rests > 0, self.rest_ends[rests - 1], 0) if len(rests) else rests
+        rest_sizes = self.rest_ends[rests] - rest_starts
+        size[joined - first] = stem_sizes + rest_sizes
+
+        n, filled = len(self.known), int(self.ends[first - 1]) if first else 0
         if n > len(self.ends):
             self.ends = np.resize(self.ends, 2 * n)
-        self.ends[n - len(texts):n] = self.filled + np.cumsum(sizes)
-        end = int(self.ends[n - 1])
-        if end > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * end)
-        self.ids[self.filled:end] = np.concatenate(found)
-        self.filled = end
+        self.ends[first:n] = filled + np.cumsum(size)
+        if self.ends[n - 1] > len(self.ids):
+            self.ids = np.resize(self.ids, 2 * int(self.ends[n - 1]))
+        self.ids[spread(self._places(whole)[0], sizes)] = found
+        starts = self._places(joined)[0]
+        self.ids[spread(starts, stem_sizes)] = self.ids[spread(self._places(stems)[0], stem_sizes)]
+        self.ids[spread(starts + stem_sizes, rest_sizes)] = self.rest_ids[spread(rest_starts, rest_sizes)]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and how many each text has."""
@@ -105,14 +160,14 @@ class TextEncoder:
             pieces[0] = (pieces[0],)
             numbers.append(np.fromiter(map(number, pieces), np.int64, len(pieces)))
         if len(self.known) > before:
-            new = list(self.known)[before:] if before == 0 else _last(self.known, len(self.known) - before)
-            self._learn(new)
+            self._learn(before)
         words = np.concatenate(numbers)
-        ends = self.ends[words]
-        starts = np.where(words > 0, self.ends[words - 1], 0)
-        sizes = ends - starts
+        if len(self.known) > len(self.uses):
+            self.uses = np.append(self.uses, np.zeros(len(self.known), np.int64))
+        self.uses += np.bincount(words, minlength=len(self.uses))
+        starts, sizes = self._places(words)
         stops = np.cumsum(sizes)
-        flat = self.ids[np.arange(stops[-1] if len(stops) else 0) + np.repeat(starts - stops + sizes, sizes)]
+        flat = self.ids[spread(starts, sizes)]
         cuts = np.cumsum([len(x) for x in numbers])
         upto = np.concatenate([[0], stops])[cuts]
         n = np.diff(upto, prepend=0)
@@ -125,8 +180,6 @@ class TextEncoder:
 
 
 def _last(known: dict, n: int) -> list:
-    from itertools import islice
-
     return list(islice(reversed(known), n))[::-1]
 
 
