@@ -1,16 +1,17 @@
 """A hidden Markov language model over words, trained and applied across partitions.
 
-Words that make up at least one in ``1 / RARE`` of all words, so at most ``RARE`` of them, have emission probabilities of
+Words that make up at least one in ``RARE`` of all training words, so at most ``RARE`` of them, have emission probabilities of
 their own. Every other word belongs to one of 256 classes by how it starts: a state emits the class, and the word
 follows from the class by its count. Counts of rare words stay in a table that is joined by word, so
 nothing that grows with the vocabulary is sent to every task.
 
 Texts are written once as numbers of words, which all later steps read. Every round of Baum-Welch training goes through
-all training rows: each task adds up its expected counts, and their sums give the next parameters. Scoring runs the
+all training rows: each task adds up its expected counts, and their sums give the next parameters. Texts are trained on in runs of
+``SEGMENT`` words, and each run also sees ``CONTEXT`` words on both sides, so that its states fit what surrounds it. Scoring runs the
 scaled forward recursion over each whole text, so the likelihood is exact.
 
 Null and empty texts consist of the end token alone. Repeated rows are scored alike, each on a row of its own. Without
-training rows all words are unseen and the score follows from the smoothing.
+training rows all words are unseen and the score follows from the smoothing. An empty table gives no scores.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from tallyhouse.session import new_run_dir
 
 RARE, CLASSES, STATES = 1 << 20, 256, 8
 END = b""  # no word is empty
-SEGMENT, ROWS, ROUNDS = 128, 2048, 8
+SEGMENT, CONTEXT, ROWS, ROUNDS = 128, 16, 2048, 8
 
 
 def word_key(word: bytes) -> int:
@@ -44,28 +45,23 @@ def words(text: str) -> list[bytes]:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``key``, ``n`` (in rows with ``train``) and ``everywhere``; each task adds up its own words first."""
+    """``key`` and ``n`` of each word in the training rows; each task adds up its own words first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {True: Counter(), False: Counter()}
+        counts = Counter()
 
         def rows() -> pa.RecordBatch:
-            found = list(counts[True].keys() | counts[False].keys())
-            n = np.array([counts[True][w] for w in found], np.int64)
-            out = [pa.array([word_key(w) for w in found], pa.int64()), pa.array(n),
-                   pa.array(n + np.array([counts[False][w] for w in found], np.int64))]
-            for c in counts.values():
-                c.clear()
-            return pa.RecordBatch.from_arrays(out, ["key", "n", "everywhere"])
+            out = [pa.array([word_key(w) for w in counts], pa.int64()), pa.array(list(counts.values()), pa.int64())]
+            counts.clear()
+            return pa.RecordBatch.from_arrays(out, ["key", "n"])
 
         for batch in batches:
-            for text, train in zip(batch.column("text"), batch.column("train").to_pylist()):
-                counts[train].update(words(text.as_py()))
-                if len(counts[train]) > 250_000:
+            for text in batch.column("text"):
+                counts.update(words(text.as_py()))
+                if len(counts) > 250_000:
                     yield rows()
         yield rows()
 
-    parts = docs.select("text", "train").mapInArrow(run, "key long, n long, everywhere long")
-    return parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("everywhere").alias("everywhere"))
+    return docs.where("train").select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 class _Symbols(dict):
@@ -100,10 +96,10 @@ class Vocabulary:
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    total = counts.agg(F.sum("everywhere").alias("all"), F.sum("n").alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("v")).first()
-    frequent = F.col("everywhere") * RARE >= (total["all"] or 0)
+    total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
+    frequent = F.col("n") * RARE >= (total["n"] or 0)
     head = counts.where(frequent).select("key", "n").orderBy("key").toPandas()
-    rest = counts.where(~frequent & (F.col("n") > 0)).groupBy(F.col("key").bitwiseAND(0xFF).alias("class")).agg(
+    rest = counts.where(~frequent).groupBy(F.col("key").bitwiseAND(0xFF).alias("class")).agg(
         F.sum("n").alias("n"), F.count("*").alias("v")).collect()
     size, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
     for r in rest:
@@ -141,16 +137,17 @@ class Model:
         return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), self.spread(weights, share))
 
 
-def expected_counts(model: Model, ids: np.ndarray, first: np.ndarray, total: np.ndarray | None = None) -> np.ndarray:
+def expected_counts(model: Model, ids: np.ndarray, first: np.ndarray, total: np.ndarray | None = None,
+                    counted: np.ndarray | None = None) -> np.ndarray:
     """Baum-Welch counts of rows of symbols (-1 fills short rows); ``first`` marks rows that start a text.
 
-    They are added to ``total``, if given. Arrays have a row for each state, so that each step works on long rows.
+    Only places in ``counted`` count, by default all with a symbol. They are added to ``total``, if given. Arrays have a row for each state, so that each step works on long rows.
     """
     k, (rows, length) = len(model.start), ids.shape
     if total is None:
         total = np.zeros((len(model.emit) + k + 1, k), order="F")
     symbols = np.ascontiguousarray(ids.T)
-    here = symbols >= 0
+    here = symbols >= 0 if counted is None else np.ascontiguousarray(counted.T)
     emit = np.ascontiguousarray(model.lookup[symbols].transpose(0, 2, 1))
     move = model.move.astype(np.float32)
     settled = np.linalg.matrix_power(model.move, 64)[0]
@@ -244,15 +241,17 @@ def _summed(rows: DataFrame, model: Model) -> DataFrame:
             count = -(-lengths // SEGMENT)
             text = np.repeat(np.arange(len(lengths)), count)
             within = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
-            start = (np.cumsum(lengths) - lengths)[text] + within * SEGMENT
-            size = np.minimum(lengths[text] - within * SEGMENT, SEGMENT)
+            before = np.where(within > 0, CONTEXT, 0)
+            start = (np.cumsum(lengths) - lengths)[text] + within * SEGMENT - before
+            size = np.minimum(lengths[text] - within * SEGMENT, SEGMENT + CONTEXT) + before
             order = np.argsort(-size, kind="stable")
             for at in range(0, len(order), ROWS):
                 some = order[at:at + ROWS]
                 place = np.arange(size[some[0]])
                 grid = ids[np.minimum(start[some, None] + place, len(ids) - 1)]
                 grid[place >= size[some, None]] = -1
-                total = expected_counts(model, grid, within[some] == 0, total)
+                counted = (place >= before[some, None]) & (place < np.minimum(size[some], before[some] + SEGMENT)[:, None])
+                total = expected_counts(model, grid, within[some] == 0, total, counted)
         if total is not None:
             there = np.flatnonzero(total.sum(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(there), *(pa.array(c) for c in total[there].T)], names)
@@ -297,7 +296,7 @@ def score(docs: DataFrame, states: int = STATES) -> DataFrame:
 
     scored = texts.select("row", "doc_id", "ids").mapInArrow(
         run, "row long, doc_id long, n_tokens long, known long, base double, score double")
-    looked_up = texts.select("row", F.explode("rare").alias("key")).join(counts.where("n > 0").select("key", "n"), "key", "left")
+    looked_up = texts.select("row", F.explode("rare").alias("key")).join(counts, "key", "left")
     rest = looked_up.groupBy("row").agg(F.count("n").alias("found"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("terms"))
     terms = F.coalesce("terms", F.lit(0.0))
     return scored.join(rest, "row", "left").select(

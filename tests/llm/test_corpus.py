@@ -65,6 +65,25 @@ def test_near_copies_match_all_pairs(spark):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_links_join_what_all_pairs_join():
+    rng = np.random.default_rng(8)
+    for _ in range(50):
+        root = rng.integers(0, 12, 30)
+        near = rng.random((30, 30)) < 0.02
+        near |= near.T
+
+        def joined(pairs):
+            label = {r: r for r in root.tolist()}
+            for a, b in pairs:
+                low, high = sorted((label[a], label[b]))
+                label = {r: low if x == high else x for r, x in label.items()}
+            return label
+
+        links = list(zip(*(x.tolist() for x in neardup.joining_links(near, root))))
+        every = joined((int(root[i]), int(root[j])) for i, j in np.argwhere(near))
+        assert joined(links) == every and len(links) == len(every) - len(set(every.values()))
+
+
 def test_keep_one_row_of_each_group(spark):
     rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (2, "a b c d e f", "y"), (3, "z", "z"), (None, "z", "n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kept_id string")
@@ -113,6 +132,14 @@ def test_every_round_counts_all_training_words(spark, monkeypatch):
     assert len(seen) == 8 and seen == pytest.approx([out.train_tokens[0]] * 8, rel=1e-4)
 
 
+def test_held_out_rows_do_not_change_other_scores(spark):
+    rng = random.Random(7)
+    rows = [(i, words(rng, 200), i % 3 != 0) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean").coalesce(1)
+    whole, part = ({r.doc_id: r.score for r in hmm.score(d, states=3).collect()} for d in (docs, docs.where("train")))
+    assert {i: whole[i] for i in part} == pytest.approx(part, rel=1e-5) and len(part) == 40
+
+
 def test_held_out_toxic_texts_are_found(spark):
     rng = random.Random(4)
     # "grobble" and "snarf" are made up to stand for insults.
