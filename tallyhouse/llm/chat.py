@@ -52,6 +52,12 @@ def parse(rendered: Column) -> Column:
     return F.transform(F.split(F.substr(rendered, F.lit(len(OPEN) + 1)), OPEN), turn)
 
 
+def _checked(line: Column) -> Column:
+    """An escaped turn, parsed once more; the job fails rather than write one that does not read back."""
+    back = F.to_json(parse(line)) == F.to_json(F.array(F.struct("role", "text")))
+    return F.when(F.col("same") | back, line).otherwise(F.raise_error(F.lit("a turn does not parse back to its text")))
+
+
 def render(conversations: DataFrame) -> DataFrame:
     """``conv_id``, ``text`` and ``loss_spans`` (start from 0 and length, in code points, of each assistant text).
 
@@ -65,7 +71,7 @@ def render(conversations: DataFrame) -> DataFrame:
     safe_text = F.when(F.col("same"), F.col("text")).otherwise(_escape(F.col("text"), (OPEN, CLOSE)))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     written = (turns.withColumn("same", same).withColumn("safe_role", safe_role).withColumn("safe_text", safe_text)
-               .withColumn("line", _turn(F.col("safe_role"), F.col("safe_text")))
+               .withColumn("line", _checked(_turn(F.col("safe_role"), F.col("safe_text"))))
                .withColumn("place", F.row_number().over(order)).withColumn("end", F.sum(F.char_length("line")).over(
                    order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     length = F.char_length("safe_text")
@@ -76,12 +82,16 @@ def render(conversations: DataFrame) -> DataFrame:
         F.filter(F.transform("lines", lambda x: x["span"]), lambda s: s.isNotNull()).alias("loss_spans"))
 
 
+def learned_text(rendered: Column, spans: Column) -> Column:
+    """What the spans cover in a rendered conversation, unescaped and joined."""
+    return F.array_join(F.transform(spans, lambda s: _unescape(F.substr(rendered, s["start"].cast("int") + 1, s["length"].cast("int")))), "")
+
+
 def digest(rendered: DataFrame) -> DataFrame:
-    """What each rendered conversation holds, read back by the parser."""
-    turns = rendered.select("conv_id", "text", parse(F.col("text")).alias("turns"))
+    """What each rendered conversation holds, read back by the parser, and what its spans let a model learn from."""
+    turns = rendered.select("conv_id", "text", parse(F.col("text")).alias("turns"), learned_text(F.col("text"), F.col("loss_spans")).alias("learned"))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learned = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")
     return turns.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
-        F.char_length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
         F.char_length("text").cast("long").alias("formatted_chars"))

@@ -116,7 +116,7 @@ def build(turns: DataFrame, conversations: DataFrame | None = None, band: int =
     top = nodes.where("depth = 1").select("key").join(totals, "key").agg(
         F.count("*").alias("n_children"), F.greatest(F.coalesce(F.sum("n_leaves"), F.lit(0)), F.lit(1)).alias("n_leaves"),
         F.coalesce(F.sum("saved_tokens"), F.lit(0)).alias("saved_tokens"))
-    root = top.join(_ends(silent), F.lit(True), "left").select(
+    root = top.withColumn("key", F.lit(0)).join(_ends(silent), "key", "left").select(
         F.lit(first.conv_id).cast("long"), F.lit(0).cast("long"), F.lit(None).cast("long"), F.lit(first.n).cast("long"),
         *columns[4:7], F.coalesce("ends_sha256", nothing).alias("ends_sha256")).where(F.lit(first.n > 0))
     return below.union(root)

@@ -26,6 +26,17 @@ def test_conversations_parse_back(spark):
     assert found[-1].text[span.start:span.start + span.length] == PARTS[plain]
 
 
+def test_learned_text_comes_from_the_spans(spark):
+    """The digest follows the spans, so a span that is off by one shows."""
+    rows = [(1, i, ("user", "assistant")[i % 2], t) for i, t in enumerate(PARTS)]
+    rendered = chat.render(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    said = "".join(PARTS[1::2])
+    expected = (len(said), hashlib.sha256(said.encode()).hexdigest())
+    moved = F.transform("loss_spans", lambda s: F.struct((s["start"] + 1).alias("start"), s["length"].alias("length")))
+    digests = [chat.digest(r).first() for r in (rendered, rendered.withColumn("loss_spans", moved))]
+    assert [(d.loss_chars, d.loss_sha256) == expected for d in digests] == [True, False]
+
+
 def test_archives_read_back_from_any_range(spark, scratch):
     rows = [(i, f"http://a/{i} x", os.urandom(20_000).hex() * (i % 4)) for i in range(80)]
     rows += [(100, None, "copy"), (101, "u", "copy"), (102, "u", None), (None, "u", "copy"), (100, None, "copy")]
