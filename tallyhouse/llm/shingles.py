@@ -16,8 +16,10 @@ COLLISION = 2.0 ** -MANTISSA
 
 
 class _Hashes(dict):
+    """Hashes of recent words. Workers live on after their task, so this stays small."""
+
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = h = xxhash.xxh64_intdigest(word)
         return h

@@ -50,7 +50,7 @@ def stem_counts(rows: DataFrame) -> DataFrame:
                 found = stems(text)
                 seen[label, False].update(found.keys())
                 seen[label, True].update([s for s, n in found.items() if n > 1])
-            if sum(map(len, seen.values())) > 1_000_000:
+            if sum(map(len, seen.values())) > 400_000:
                 yield _counted(seen)
                 for c in seen.values():
                     c.clear()
