@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from tallyhouse.llm import items as test_items
-from tallyhouse.session import new_run_dir
+from tallyhouse.llm.files import work_folder
 
 PIECE = 5000  # words of an item that go into one block together
 PAIR_BITS = 22
@@ -160,7 +160,7 @@ def find(docs: DataFrame, items: DataFrame, window: int = 10, block_words: int =
     folder, passes = None, 0
     for block in test_items.blocks(pieces, block_words):
         if passes:
-            folder = folder or new_run_dir(docs.sparkSession, "decontamination")
+            folder = folder or work_folder(docs.sparkSession, "decontamination")
             out = out.drop("n_words", "n_hit")
             out.write.parquet(f"{folder}/pass-{passes}")
             out = docs.sparkSession.read.schema(out.schema).parquet(f"{folder}/pass-{passes}")

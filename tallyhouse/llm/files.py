@@ -10,6 +10,21 @@ import re
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from tallyhouse.session import new_run_dir
+
+BATCH_BYTES = 4 << 20
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A fresh folder for one run of an operator on texts.
+
+    Rows go to Python in batches of a number of rows. As texts can be very long, the session also limits the bytes of a batch,
+    which every worker holds several times over.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return new_run_dir(spark, label)
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:

@@ -28,7 +28,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from tallyhouse.session import new_run_dir
+from tallyhouse.llm.files import work_folder
 
 RARE, CLASSES, STATES = 1 << 20, 256, 8
 END = b""  # no word is empty
@@ -267,7 +267,7 @@ def score(docs: DataFrame, states: int = STATES) -> DataFrame:
     Returns doc_id, n_tokens, n_known, train_tokens, base_score (log10 under smoothed word counts) and score (log10
     under the model), both over all words and the end token.
     """
-    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "hidden-markov")
+    spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "hidden-markov")
 
     def settled(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")

@@ -17,8 +17,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tallyhouse.llm.files import work_folder
 from tallyhouse.llm.words import uniform, word_count
-from tallyhouse.session import new_run_dir
 
 SEEDS = 32
 
@@ -51,7 +51,7 @@ def repetitions(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     The per-source tables hold one row for each source. They are written first, so Spark knows their size and
     broadcasts them only if they are small.
     """
-    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "mixing")
+    spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "mixing")
 
     def settled(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")

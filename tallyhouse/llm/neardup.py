@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tallyhouse.llm.components import components
+from tallyhouse.llm.files import work_folder
 from tallyhouse.llm.shingles import REGISTERS, estimate, jaccard, mix, registers, shingle_set
-from tallyhouse.session import new_run_dir
 
 BLOCK = 1024
 SETS = "doc_id long, text_hash long, n long, high long, low long, small binary, large binary"
@@ -204,7 +204,7 @@ def _rivals(contested: DataFrame, full: DataFrame, percent: int) -> DataFrame:
 
 def group_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id of the group, for each row of ``docs``."""
-    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicates")
+    spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "near-duplicates")
     text = F.coalesce("text", F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
 

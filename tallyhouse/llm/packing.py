@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tallyhouse.llm.files import work_folder
 from tallyhouse.llm.subwords import encoder
-from tallyhouse.session import new_run_dir
 
 RANK_BITS = np.int64(44)
 
@@ -109,7 +109,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048)
 
     Returns doc_id, start, length, doc_tokens, sequence_id, offset and ``ids`` (unsigned 32-bit, little-endian).
     """
-    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "packing")
+    spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "packing")
     cut(docs, tokenizer, end_id, capacity).write.option("compression", "zstd").parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
     groups = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))

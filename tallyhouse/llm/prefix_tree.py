@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tallyhouse.session import new_run_dir
+from tallyhouse.llm.files import work_folder
 
 BAND = 16
 CHUNK_BITS = 12  # ids whose decimal forms are joined in one step
@@ -85,7 +85,7 @@ def build(turns: DataFrame, conversations: DataFrame | None = None, band: int =
     subtree), saved_tokens (over the subtree, each node's members but one times the code points of its last text) and ends_sha256 (see
     ``_ends``). ``conversations`` (conv_id) lists all conversations, where some have no turns.
     """
-    spark, folder = turns.sparkSession, new_run_dir(turns.sparkSession, "prefix-tree")
+    spark, folder = turns.sparkSession, work_folder(turns.sparkSession, "prefix-tree")
 
     def settled(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tallyhouse.llm import decontaminate, hmm, mixing, neardup, neighbours, packing, search, token_store, toxicity, warc
-from tallyhouse.session import new_run_dir
+from tallyhouse.llm.files import work_folder
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -27,7 +27,7 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place, length and checksum in a compressed token store, as read back from it."""
-    folder = new_run_dir(spark, "token-store")
+    folder = work_folder(spark, "token-store")
     token_store.write_store(table(spark, root, "documents"), folder, tokenizer_file("byte_bpe_50k.json"))
     rows = token_store.read_store(spark, folder)
     return rows.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -41,7 +41,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Payload size, digest and record type of every page, as read back from the archives written for it."""
-    records = warc.read_archives(warc.write_archives(table(spark, root, "pages"), new_run_dir(spark, "archives")))
+    records = warc.read_archives(warc.write_archives(table(spark, root, "pages"), work_folder(spark, "archives")))
 
     def page(name: str):
         return F.try_to_number(F.substring_index(name, ":", -1), F.lit("S9999999999999999999")).cast("long")

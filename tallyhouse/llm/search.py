@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tallyhouse.llm import items as test_items
-from tallyhouse.session import new_run_dir
+from tallyhouse.llm.files import work_folder
 
 NO_ID = np.iinfo(np.int64).min
 FIRST = 64  # documents that are scored at least before the limit is looked at again
@@ -137,7 +137,7 @@ def search(docs: DataFrame, items: DataFrame, k: int = 10, block_words: int = te
     ``docs`` has doc_id and text, ``items`` has item_id and text. Equal scores go by ascending doc_id. Items beyond one block are searched for in
     passes of their own.
     """
-    folder = new_run_dir(docs.sparkSession, "lexical-search")
+    folder = work_folder(docs.sparkSession, "lexical-search")
     terms = F.array_distinct(test_items.word_array(F.col("text")))
     wanted = items.select("item_id", terms.alias("words")).where(F.size("words") > 0)
     found = [_block(docs, block, k, f"{folder}/block-{n}") for n, block in enumerate(test_items.blocks(wanted, block_words))]

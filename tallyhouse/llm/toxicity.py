@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from tallyhouse.session import new_run_dir
+from tallyhouse.llm.files import work_folder
 
 WORDS = re.compile(r"[^\W\d_]{3,}")
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -228,7 +228,7 @@ def fit(docs: DataFrame, labels: DataFrame, voters: int = VOTERS, sample: int =
     marks = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(marks.hint("merge"), "doc_id")
     # Texts meet their labels once, whatever the size; the steps below read the result.
-    folder = new_run_dir(docs.sparkSession, "toxicity")
+    folder = work_folder(docs.sparkSession, "toxicity")
     labelled.write.option("compression", "zstd").parquet(folder)
     rows = docs.sparkSession.read.parquet(folder)
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
