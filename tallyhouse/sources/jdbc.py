@@ -5,7 +5,8 @@ databases (MySQL for WB, PostgreSQL for Ozon).  Each read pushes the cursor
 into the source SQL, so only postings ordered at or after it leave the
 database, and lines and returns are joined to those postings inside the
 database.  Reads are split into ``partitions`` ranges of the key column, one
-JDBC connection per task.  PostgreSQL keeps its names in lower case, MySQL
+JDBC connection per task; the ranges cover only keys inside the cursor.  Order times are read
+as the wall-clock times that the databases hold, whatever the machine's zone.  PostgreSQL keeps its names in lower case, MySQL
 as declared; columns are bound to the declared extract schema by name, in any case.
 """
 
@@ -67,13 +68,29 @@ def children_query(src: JdbcSource, table: str, columns: list[str], since: datet
             f"ON o.{src.name('id')} = c.{src.name('orderId')} WHERE o.{src.name('fromD')} >= '{_since_literal(since)}') src")
 
 
+def _options(src: JdbcSource) -> dict[str, str]:
+    """The source's connection properties. Its times carry no zone, so none is applied to them."""
+    return {"preferTimestampNTZ": "true", **src.properties}
+
+
+def key_bounds(spark: SparkSession, src: JdbcSource, query: str) -> tuple[int, int]:
+    """The least id that ``query`` returns, and the first above its greatest; (0, 1) without rows.
+
+    Ids rise with time, so ranges over the whole table would put a recent month into one or two tasks.
+    """
+    key = src.name("id")
+    ends = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {query}) ends"
+    low, high = spark.read.jdbc(src.url, ends, properties=_options(src)).first()
+    return int(low or 0), int(high or 0) + 1
+
+
 def read_partitioned(spark: SparkSession, src: JdbcSource, query: str, key: str,
                      bounds: tuple[int, int], partitions: int) -> DataFrame:
     """A JDBC read split into ``partitions`` ranges of ``key`` (bounds only shape the split)."""
     lo, hi = bounds
     return spark.read.jdbc(
         src.url, query, column=key, lowerBound=lo, upperBound=hi, numPartitions=partitions,
-        properties=dict(src.properties),
+        properties=_options(src),
     )
 
 
@@ -89,9 +106,5 @@ def read_sources(spark: SparkSession, wb: JdbcSource, ozon: JdbcSource, since: d
     for market, src, tables in (("wb", wb, WB_COLUMNS), ("ozon", ozon, OZON_COLUMNS)):
         for table, columns in tables.items():
             query = orders_query(src, columns, since) if table == "order" else children_query(src, table, columns, since)
-            key = src.name("id")
-            ends = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {src.table(table)}) ends"
-            low, high = spark.read.jdbc(src.url, ends, properties=dict(src.properties)).first()
-            bounds = (int(low or 0), int(high or 0) + 1)
-            found[f"{market}_{table}"] = read_partitioned(spark, src, query, "id", bounds, partitions)
+            found[f"{market}_{table}"] = read_partitioned(spark, src, query, "id", key_bounds(spark, src, query), partitions)
     return found

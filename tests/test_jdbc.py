@@ -1,6 +1,7 @@
 """The JDBC readers push the cursor and the parent join into the source SQL."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 from tallyhouse import schemas as S
 from tallyhouse.params import LoadParams
@@ -23,6 +24,23 @@ def test_children_query_joins_in_source():
     assert '"orderid", c."count", c."returnid"' in q
 
 
+def test_reads_keep_wall_clock_times_and_split_only_keys_inside_the_cursor():
+    session = Mock()
+    session.read.jdbc.return_value.first.return_value = (500, 900)
+    wb = jdbc.JdbcSource("jdbc:mysql://db/wb", properties={"user": "reader"})
+    ozon = jdbc.JdbcSource("jdbc:postgresql://db/ozon")
+    since = datetime(2024, 1, 1)
+    assert set(jdbc.read_sources(session, wb, ozon, since, partitions=4)) == set(S.RAW_SCHEMAS) & {
+        "wb_order", "wb_order_position", "ozon_order", "ozon_order_position", "ozon_order_return"}
+    calls = session.read.jdbc.call_args_list
+    assert len(calls) == 10
+    assert all(c.kwargs["properties"]["preferTimestampNTZ"] == "true" for c in calls)
+    assert calls[0].kwargs["properties"]["user"] == "reader"
+    for ends, rows in zip(calls[::2], calls[1::2]):
+        assert "2024-01-01 00:00:00" in ends.args[1] and rows.args[1] in ends.args[1]
+        assert (rows.kwargs["lowerBound"], rows.kwargs["upperBound"], rows.kwargs["numPartitions"]) == (500, 901, 4)
+
+
 def test_bind_goes_by_name_in_any_case(spark):
     raw = spark.createDataFrame([("R1", 1, 5, 9.5, 7, 2)], "returnid string, ID int, goodid int, marketprice double, orderid int, count int")
     out = jdbc.bind(raw, "ozon_order_return", datetime(2024, 2, 1))
