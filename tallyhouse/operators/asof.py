@@ -39,21 +39,20 @@ def asof_join(
     """Left join each event to the interval of its key with valid_from <= time < valid_to.
 
     ``intervals`` comes from ``version_intervals`` (open intervals have a
-    NULL end).  Open intervals are bucketed up to the latest event month,
-    which is computed from the events, so no bucket range is unbounded.
+    NULL end).  Intervals are bucketed only over the months from the first to the last
+    event, so an interval of centuries makes no more buckets than the events need.
     Columns in ``carry`` are taken from the matching version.
     """
-    last_month = events.agg(F.max(_month(F.col(event_time))).alias("__last")).first()["__last"]
+    first_month, last_month = events.agg(F.min(_month(F.col(event_time))), F.max(_month(F.col(event_time)))).first()
     if last_month is None:
         return events.select("*", *[F.lit(None).alias(c) for c in carry])
-    end = F.coalesce(F.col("__valid_to"), F.lit(last_month).cast("timestamp_ntz"))
-    buckets = intervals.where(F.col(key).isNotNull()).select(
+    start = F.greatest(_month(F.col(valid_from)), F.lit(first_month))
+    end = F.least(_month(F.col("__valid_to")), F.lit(last_month))
+    buckets = intervals.where(F.col(key).isNotNull() & (start <= end)).select(
         F.col(key).alias("__k"),
         F.col(valid_from).alias("__from"),
         F.col("__valid_to").alias("__to"),
-        F.explode(
-            F.sequence(_month(F.col(valid_from)), F.greatest(_month(end), _month(F.col(valid_from))), F.expr("interval 1 month"))
-        ).alias("__bucket"),
+        F.explode(F.sequence(start, end, F.expr("interval 1 month"))).alias("__bucket"),
         *[F.col(c).alias(f"__v_{c}") for c in carry],
     )
     ev = events.withColumn("__bucket", _month(F.col(event_time)))

@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.functions.times import instant
 from tallyhouse import schemas as S
@@ -117,16 +118,72 @@ def fact_key_collisions(spark: SparkSession, root: str, params: LoadParams = Loa
     )
 
 
+def source_to_fact_reconciliation(spark: SparkSession, root: str, params: LoadParams = LoadParams()) -> DataFrame:
+    """How many extracted order lines, units and value reached the fact table, and where the others were lost.
+
+    Every line id counts once, in its current version, under the first fate that applies: its posting is unknown
+    ('no_posting'), was ordered before the cursor ('before_cursor') or is not staged ('posting_not_staged'); the line is
+    'unpriced', 'cancelled' or has an 'unknown_status'; another row took its key ('displaced'); an earlier
+    line gives the same fact ('merged'); or it is 'loaded'. Thus a marketplace's lines add up to its line ids.
+    """
+    ex = OrderExtracts.read(spark, root)
+    staged = facts.StagedOrders(ex, params.since)
+    row = F.struct(*S.FACT_TIE_ORDER).alias("row")
+
+    # Facts with the line each comes from. ``turn`` is greatest for the line that comes first: WB before Ozon, then by id.
+    lines = {m.name: staging.current_lines(getattr(ex, m.lines)).withColumnRenamed("id", "lineId") for m in MARKETPLACES}
+    sources = [(WB, facts.wb_fact_rows, staged.wb_postings()), (OZON, facts.ozon_sale_rows, staged.ozon_postings())]
+    wb, ozon = [
+        rows_of(postings, lines[m.name], ex.order_types, params.load_ts, carry=["lineId"])
+        .select("id", row, F.struct(F.lit(m is WB).alias("wb"), F.bitwise_not("lineId").alias("id")).alias("turn"))
+        for m, rows_of, postings in sources]
+    sales = wb.unionByName(ozon)
+    returns = facts.ozon_return_rows(staged.ozon_postings(), staged.ozon_lines(), staged.ozon_returns(), params.load_ts)
+    kept = sales.unionByName(returns.select("id", row), allowMissingColumns=True).groupBy("id").agg(
+        F.max(F.struct("row", "turn")).alias("kept"))
+    same = F.col("row").eqNullSafe(F.col("kept.row"))
+    first = same & F.col("turn").eqNullSafe(F.col("kept.turn"))
+    outcomes = sales.join(kept, "id").groupBy("turn").agg(F.max(same.cast("int") + first.cast("int")).alias("outcome")).select(
+        F.when(F.col("turn.wb"), WB.name).otherwise(OZON.name).alias("marketplace"), F.bitwise_not("turn.id").alias("lineId"), "outcome")
+
+    parts = []
+    for m, _, postings in sources:
+        known = getattr(ex, m.orders).groupBy("id").agg(F.max(F.col("fromD") >= instant(params.since)).alias("inside"))
+        cancelled = OZON.cancelled() if m is OZON else F.lit(False)
+        known = known.join(postings.select("id", cancelled.alias("cancelled")), "id", "left")
+        parts.append(lines[m.name].join(known.withColumnRenamed("id", "orderId"), "orderId", "left").select(
+            F.lit(m.name).alias("marketplace"), "lineId", "count", "totalPrice", "inside", "cancelled"))
+    fate = (
+        F.when(F.col("inside").isNull(), "no_posting")
+        .when(~F.col("inside"), "before_cursor")
+        .when(F.col("cancelled").isNull(), "posting_not_staged")
+        .when(~F.coalesce(F.col("totalPrice") > 0, F.lit(False)), "unpriced")
+        .when(F.col("cancelled"), "cancelled")
+        .when(F.col("outcome").isNull(), "unknown_status")
+        .when(F.col("outcome") == 0, "displaced")
+        .when(F.col("outcome") == 1, "merged")
+        .otherwise("loaded")
+    )
+    return parts[0].unionByName(parts[1]).join(outcomes, ["marketplace", "lineId"], "left").groupBy(
+        "marketplace", fate.alias("fate")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("count").cast("bigint").alias("units"),
+        F.sum(F.col("totalPrice").cast("double")).alias("value"),
+    )
+
+
 def extract_duplicate_summary(spark: SparkSession, root: str) -> DataFrame:
     """Repeated and conflicting rows in each raw extract table.
 
     Three aggregations, each partially aggregated before its shuffle: exact
-    rows, then (id, extracted_at) versions, then ids.
+    rows, then (id, extracted_at) versions, then ids.  Rows are repeats only if their
+    prices are written alike, so 0.0 and -0.0 are told apart, which grouping by the numbers would not do.
     """
     parts = []
     for name in EXTRACT_TABLES:
         df = read_extract(spark, root, name)
-        exact = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        written = [F.col(f.name).cast("string").alias(f.name) if f.dataType == T.FloatType() else F.col(f.name) for f in df.schema]
+        exact = df.select(*written).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         versions = exact.groupBy("id", "extracted_at").agg(
             F.count(F.lit(1)).alias("distinct_rows"), F.sum("n").alias("total_rows")
         )

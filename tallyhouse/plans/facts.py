@@ -18,7 +18,7 @@ falls back to a shuffle join otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -68,8 +68,9 @@ def _priced(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("totalPrice") > 0)
 
 
-def wb_fact_rows(postings: DataFrame, lines: DataFrame, order_types: DataFrame, load_ts: datetime) -> DataFrame:
-    """WB fact candidates before the per-id reduction.
+def wb_fact_rows(postings: DataFrame, lines: DataFrame, order_types: DataFrame, load_ts: datetime,
+                 carry: Sequence[str] = ()) -> DataFrame:
+    """WB fact candidates before the per-id reduction, with the columns in ``carry`` of their lines.
 
     Priced lines of current postings whose status pair matches a lookup row
     exactly (name = wbStatus and status = wbOrderCustomerStatus, any src);
@@ -77,17 +78,18 @@ def wb_fact_rows(postings: DataFrame, lines: DataFrame, order_types: DataFrame,
     """
     o = postings.select("id", "orderNumber", "postingNumber", "fromD", "toD", "customerId", "wbStatus", "wbOrderCustomerStatus")
     l = _priced(lines).select(
-        "orderId", "goodId", F.col("totalPrice").alias("price"), "salePrice", "marketPrice", "count"
+        "orderId", "goodId", F.col("totalPrice").alias("price"), "salePrice", "marketPrice", "count", *carry
     )
     t = order_types.select(
         F.col("id").alias("typeId"), F.col("name").alias("wbStatus"), F.col("status").alias("wbOrderCustomerStatus")
     )
     joined = l.join(o, l.orderId == o.id).drop("id").join(t, ["wbStatus", "wbOrderCustomerStatus"])
-    return joined.select(*_fact_columns(load_ts, fact_key("orderNumber", "postingNumber", "goodId")))
+    return joined.select(*_fact_columns(load_ts, fact_key("orderNumber", "postingNumber", "goodId")), *carry)
 
 
-def ozon_sale_rows(postings: DataFrame, lines: DataFrame, order_types: DataFrame, load_ts: datetime) -> DataFrame:
-    """Ozon sale candidates before the per-id reduction.
+def ozon_sale_rows(postings: DataFrame, lines: DataFrame, order_types: DataFrame, load_ts: datetime,
+                   carry: Sequence[str] = ()) -> DataFrame:
+    """Ozon sale candidates before the per-id reduction, with the columns in ``carry`` of their lines.
 
     Priced lines of current postings that are not exactly 'cancelled' (a NULL
     status is left out too).  typeId comes from lookup rows with src exactly
@@ -97,14 +99,14 @@ def ozon_sale_rows(postings: DataFrame, lines: DataFrame, order_types: DataFrame
         "id", "orderNumber", "postingNumber", "fromD", "toD", "customerId", "ozonStatus"
     )
     l = _priced(lines).select(
-        "orderId", "goodId", F.col("totalPrice").alias("price"), "salePrice", "marketPrice", "count"
+        "orderId", "goodId", F.col("totalPrice").alias("price"), "salePrice", "marketPrice", "count", *carry
     )
     t = order_types.where(F.col("src") == F.lit("OZON")).select(
         F.col("id").alias("typeId"), F.col("name").alias("ozonStatus")
     )
     joined = l.join(o, l.orderId == o.id).drop("id").join(t, "ozonStatus", "left")
     joined = joined.withColumn("typeId", F.coalesce(F.col("typeId"), F.lit(UNKNOWN_OZON_TYPE_ID).cast("bigint")))
-    return joined.select(*_fact_columns(load_ts, fact_key("orderNumber", "postingNumber", "goodId")))
+    return joined.select(*_fact_columns(load_ts, fact_key("orderNumber", "postingNumber", "goodId")), *carry)
 
 
 def ozon_return_rows(postings: DataFrame, lines: DataFrame, returns: DataFrame, load_ts: datetime) -> DataFrame:

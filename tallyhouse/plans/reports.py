@@ -312,6 +312,69 @@ def position_stock_month_end(spark: SparkSession, root: str,
     )
 
 
+def good_stockouts(spark: SparkSession, root: str, params: LoadParams = DEFAULT) -> DataFrame:
+    """When each good was out of stock in all its positions, and how many units were ordered meanwhile.
+
+    A good's stock is the sum over the positions that hold it at a time, so each version of a position adds its
+    count to one good and takes the previous one from another. A stockout lasts while the stock is 0 or less; it can
+    start with the good's first position, and is open (``out_to`` is NULL) if stock never came back.
+    Stock changes are added up per good and time first, then per month, so that no task has to sort all changes of a
+    good; only the few times at which a good runs out or comes back are put in order over all months.
+    """
+    records = catalog.accepted_records(read_extract(spark, root, "position_feed"), catalog.POSITIONS)
+    states = latest_per_key(records, ["id", "lastDate"], ["updateDate", "goodId", "count", "totalPrice"])
+    before = Window.partitionBy("id").orderBy("lastDate")
+    states = states.select(F.col("lastDate").alias("at"), "goodId", F.col("count").cast("bigint").alias("change"),
+                           F.lag("goodId").over(before).alias("lastGood"), (-F.lag("count").over(before).cast("bigint")).alias("lastChange"))
+    moves = states.select("at", F.inline(F.array(
+        F.struct("goodId", "change"), F.struct(F.col("lastGood").alias("goodId"), F.col("lastChange").alias("change")))))
+    moves = moves.where(F.col("goodId").isNotNull())
+    changes = moves.groupBy("goodId", "at").agg(F.sum("change").alias("change")).withColumn("month", month_start(F.col("at")))
+
+    months = changes.groupBy("goodId", "month").agg(F.sum("change").alias("change"))
+    earlier = Window.partitionBy("goodId").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select("goodId", "month", F.sum("change").over(earlier).alias("carried"))
+    within = Window.partitionBy("goodId", "month").orderBy("at")
+    stock = changes.join(months, ["goodId", "month"]).withColumn(
+        "stock", F.coalesce("carried", F.lit(0)) + F.sum("change").over(within))
+    was = F.coalesce(F.lag("stock").over(within), F.col("carried"))  # NULL before the good's first position
+    turns = stock.select("goodId", "at", (F.col("stock") <= 0).alias("out"), (was <= 0).alias("was_out")).where(
+        ~F.col("out").eqNullSafe(F.col("was_out")))
+    outs = version_intervals(turns, "goodId", "at").where("out").select("goodId", F.col("at").alias("out_from"), "__valid_to")
+
+    sold = current.sold_lines(_ex(spark, root), params.since).where(F.col("goodId").isNotNull())
+    sold = sold.groupBy("goodId", "fromD").agg(F.sum("count").cast("bigint").alias("units"))
+    missed = asof_join(sold, "goodId", "fromD", outs, "goodId", "out_from", ["out_from"]).groupBy("goodId", "out_from").agg(
+        F.sum("units").alias("ordered_units"))
+    return outs.join(missed, ["goodId", "out_from"], "left").select(
+        "goodId", "out_from", F.col("__valid_to").alias("out_to"), F.coalesce("ordered_units", F.lit(0)).cast("bigint").alias("ordered_units"))
+
+
+def return_accrual_by_month(spark: SparkSession, root: str, params: LoadParams = DEFAULT) -> DataFrame:
+    """How the Ozon returns of each order month build up over the following months.
+
+    A return counts in the month in which an extract first held it, however often it came again; a return that
+    seems to precede its order counts in the order's month.
+    """
+    ex = _ex(spark, root)
+    postings = staging.stage_postings(ex.ozon_order, OZON, params.since).select(
+        F.col("id").alias("orderId"), month_start(F.col("fromD")).alias("order_month"))
+    seen = ex.ozon_order_return.groupBy("id").agg(F.min("extracted_at").alias("seen"))
+    returns = staging.current_returns(ex.ozon_order_return).join(seen, "id").join(postings, "orderId")
+    after = F.months_between(month_start(F.col("seen")), "order_month").cast("int")
+    monthly = returns.groupBy("order_month", F.greatest(after, F.lit(0)).alias("months_after")).agg(
+        F.count(F.lit(1)).alias("returns"), F.sum(_dbl("marketPrice")).alias("value"))
+    to_date = Window.partitionBy("order_month").orderBy("months_after")
+    totals = postings.groupBy("order_month").agg(F.count(F.lit(1)).alias("postings"))
+    return monthly.join(totals, "order_month").select(
+        "order_month", "months_after", "returns", "value",
+        F.sum("returns").over(to_date).alias("returns_to_date"),
+        F.sum("value").over(to_date).alias("value_to_date"),
+        "postings",
+        (F.sum("returns").over(to_date) / F.col("postings")).alias("rate_to_date"),
+    )
+
+
 def marking_at_order_time(spark: SparkSession, root: str, params: LoadParams = DEFAULT) -> DataFrame:
     """Each sold line with the product marking valid when its posting was ordered."""
     ex = _ex(spark, root)

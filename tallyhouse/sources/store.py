@@ -298,6 +298,10 @@ class KeyedTable:
         """The current rows: one per key, the greatest version."""
         return self._reduced(with_version=False)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``keys``; the versions of all others are left out before the reduction."""
+        return self._latest(self.versions().join(keys, self.key, "left_semi"), with_version=False)
+
     def read_segment(self, segment: str) -> DataFrame:
         """The current rows of all batches written under one name."""
         return self._chosen(F.substring_index(SEGMENT, COMMIT, 1) == segment)

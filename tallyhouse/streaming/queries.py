@@ -34,3 +34,7 @@ def stream_daily_postings(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_order_facts(spark: SparkSession, root: str) -> DataFrame:
     return loads.stream_order_facts(spark, root, new_run_dir(spark, "stream_order_facts"))
+
+
+def stream_posting_board(spark: SparkSession, root: str) -> DataFrame:
+    return loads.stream_posting_board(spark, root, new_run_dir(spark, "stream_posting_board"))

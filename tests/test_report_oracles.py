@@ -20,6 +20,8 @@ QUERIES = {
     "weekly_active_customers": reports.weekly_active_customers,
     "customer_rfm_scores": reports.customer_rfm_scores,
     "good_stock_classes": reports.good_stock_classes,
+    "return_accrual_by_month": reports.return_accrual_by_month,
+    "source_to_fact_reconciliation": audits.source_to_fact_reconciliation,
     "net_sales_by_month": reports.net_sales_by_month,
     "order_total_reconciliation": audits.order_total_reconciliation,
     "unmatched_returns": audits.unmatched_returns,
