@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import instant
 from tallyhouse.params import LoadParams
 from tallyhouse.plans import catalog, facts, staging, statuses
-from tallyhouse.plans.marketplaces import OZON, WB
+from tallyhouse.plans.marketplaces import OZON, WB, Marketplace
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import CatalogFeeds, OrderExtracts
 from tallyhouse.sources.jdbc import bind
@@ -37,53 +37,52 @@ def _quarantine_count(wh: Warehouse, segment: str) -> int:
     return wh.order_quarantine.read().where(F.col(SEGMENT) == segment).count()
 
 
+def load_postings(wh: Warehouse, extracts: OrderExtracts, market: Marketplace, params: LoadParams) -> bool:
+    """Upsert a marketplace's postings and list the versions that lack a required column; False if no posting passes."""
+    raw = getattr(extracts, market.orders)
+    postings = staging.stage_postings(raw, market, params.since, with_version=True)
+    if not wh[f"stg.{market.orders}"].upsert(postings, params.batch_name):
+        return False
+    wh.order_quarantine.append(staging.quarantined_postings(raw, market, with_row=True), f"{market.name.lower()}-{params.batch_name}")
+    return True
+
+
+def load_lines(wh: Warehouse, extracts: OrderExtracts, market: Marketplace, params: LoadParams) -> None:
+    """Upsert the lines of a marketplace's postings inside the cursor."""
+    rows = staging.stage_lines(getattr(extracts, market.lines), getattr(extracts, market.orders), params.since, with_version=True)
+    wh[f"stg.{market.lines}"].upsert(rows, params.batch_name)
+
+
+def load_returns(wh: Warehouse, extracts: OrderExtracts, params: LoadParams) -> None:
+    """Upsert the returns of Ozon postings inside the cursor."""
+    rows = staging.stage_returns(extracts.ozon_order_return, extracts.ozon_order, params.since, with_version=True)
+    wh["stg.ozon_order_return"].upsert(rows, params.batch_name)
+
+
+def _order_reports(wh: Warehouse, names: list[str], quarantined: int = 0) -> list[TableReport]:
+    return [TableReport(n, wh.row_count(n), 0 if i else quarantined) for i, n in enumerate(names)]
+
+
 def stage_wb(wh: Warehouse, extracts: OrderExtracts, params: LoadParams, report: bool = True) -> list[TableReport]:
     """Upsert stg.wb_order and stg.wb_order_position; nothing is written if no posting passes.
 
     With ``report`` the tables are read back for their row counts.
     """
-    seg = params.batch_name
-    raw_o, raw_l = extracts.wb_order, extracts.wb_order_position
-    postings = staging.stage_postings(raw_o, WB, params.since, with_version=True)
-    if not wh["stg.wb_order"].upsert(postings, seg):
-        return [TableReport("stg.wb_order", wh.row_count("stg.wb_order")),
-                TableReport("stg.wb_order_position", wh.row_count("stg.wb_order_position"))]
-    qseg = f"wb-{seg}"
-    wh.order_quarantine.append(staging.quarantined_postings(raw_o, WB, with_row=True), qseg)
-    wh["stg.wb_order_position"].upsert(
-        staging.stage_lines(raw_l, raw_o, params.since, with_version=True), seg
-    )
-    if not report:
-        return []
-    return [
-        TableReport("stg.wb_order", wh.row_count("stg.wb_order"), _quarantine_count(wh, qseg)),
-        TableReport("stg.wb_order_position", wh.row_count("stg.wb_order_position")),
-    ]
+    names = ["stg.wb_order", "stg.wb_order_position"]
+    if not load_postings(wh, extracts, WB, params):
+        return _order_reports(wh, names)
+    load_lines(wh, extracts, WB, params)
+    return _order_reports(wh, names, _quarantine_count(wh, f"wb-{params.batch_name}")) if report else []
 
 
 def stage_ozon(wh: Warehouse, extracts: OrderExtracts, params: LoadParams, report: bool = True) -> list[TableReport]:
     """Upsert the three Ozon staging tables; nothing is written if no posting passes."""
-    seg = params.batch_name
-    raw_o = extracts.ozon_order
     names = ["stg.ozon_order", "stg.ozon_order_position", "stg.ozon_order_return"]
-    postings = staging.stage_postings(raw_o, OZON, params.since, with_version=True)
-    if not wh["stg.ozon_order"].upsert(postings, seg):
-        return [TableReport(n, wh.row_count(n)) for n in names]
-    qseg = f"ozon-{seg}"
-    wh.order_quarantine.append(staging.quarantined_postings(raw_o, OZON, with_row=True), qseg)
-    wh["stg.ozon_order_position"].upsert(
-        staging.stage_lines(extracts.ozon_order_position, raw_o, params.since, with_version=True), seg,
-    )
-    wh["stg.ozon_order_return"].upsert(
-        staging.stage_returns(extracts.ozon_order_return, raw_o, params.since, with_version=True), seg,
-    )
-    if not report:
-        return []
-    return [
-        TableReport(names[0], wh.row_count(names[0]), _quarantine_count(wh, qseg)),
-        TableReport(names[1], wh.row_count(names[1])),
-        TableReport(names[2], wh.row_count(names[2])),
-    ]
+    if not load_postings(wh, extracts, OZON, params):
+        return _order_reports(wh, names)
+    load_lines(wh, extracts, OZON, params)
+    load_returns(wh, extracts, params)
+    return _order_reports(wh, names, _quarantine_count(wh, f"ozon-{params.batch_name}")) if report else []
 
 
 def stage_sources(wh: Warehouse, tables: dict[str, DataFrame], params: LoadParams) -> DataFrame:
@@ -115,35 +114,41 @@ def stage_sources(wh: Warehouse, tables: dict[str, DataFrame], params: LoadParam
     return reduce(DataFrame.unionByName, parts)
 
 
+def load_feed(wh: Warehouse, feed: DataFrame, spec: catalog.FeedSpec, params: LoadParams) -> None:
+    """Parse one feed: list its bad bodies and records, and upsert the accepted records."""
+    segment = f"{spec.name}-{params.batch_name}"
+    wh.feed_body_quarantine.append(catalog.invalid_bodies(feed, spec), segment)
+    wh.feed_record_quarantine.append(catalog.rejected_records(feed, spec), segment)
+    wh[f"stg.{spec.name}"].upsert(catalog.stage_records(feed, spec), params.batch_name)
+
+
 def stage_catalog(wh: Warehouse, feeds: CatalogFeeds, params: LoadParams) -> list[TableReport]:
     """Parse both feeds, quarantine bad bodies and records, upsert stg.marking and stg.position.
 
     The feeds are independent: a feed without valid records leaves its table
     unwritten while the other is still loaded.
     """
-    seg = params.batch_name
     out = []
-    for spec, feed, table in [
-        (catalog.MARKINGS, feeds.marking_feed, "stg.marking"),
-        (catalog.POSITIONS, feeds.position_feed, "stg.position"),
-    ]:
-        qseg = f"{spec.name}-{seg}"
-        wh.feed_body_quarantine.append(catalog.invalid_bodies(feed, spec), qseg)
-        wh.feed_record_quarantine.append(catalog.rejected_records(feed, spec), qseg)
-        wh[table].upsert(catalog.stage_records(feed, spec), seg)
-        bad_bodies = wh.feed_body_quarantine.read().where(F.col(SEGMENT) == qseg).count()
-        bad_records = wh.feed_record_quarantine.read().where(F.col(SEGMENT) == qseg).count()
-        out.append(TableReport(table, wh.row_count(table), bad_bodies=bad_bodies, bad_records=bad_records))
+    for spec, feed in [(catalog.MARKINGS, feeds.marking_feed), (catalog.POSITIONS, feeds.position_feed)]:
+        load_feed(wh, feed, spec, params)
+        loaded = F.col(SEGMENT) == f"{spec.name}-{params.batch_name}"
+        out.append(TableReport(f"stg.{spec.name}", wh.row_count(f"stg.{spec.name}"),
+                               bad_bodies=wh.feed_body_quarantine.read().where(loaded).count(),
+                               bad_records=wh.feed_record_quarantine.read().where(loaded).count()))
     return out
 
 
+def load_dimension(wh: Warehouse, name: str, params: LoadParams) -> None:
+    """Copy the staged rows of ``name`` ('marking' or 'position') changed since the cursor into its dimension."""
+    wh[f"dwh.{name}"].upsert(catalog.publish_dimension(wh.read(f"stg.{name}"), params.since, params.load_ts), params.batch_name)
+
+
 def publish_dimensions(wh: Warehouse, params: LoadParams) -> list[TableReport]:
     """Copy staged markings, then positions, changed since the cursor into the dimensions."""
-    seg = params.batch_name
     out = []
-    for stg, dwh in [("stg.marking", "dwh.marking"), ("stg.position", "dwh.position")]:
-        wh[dwh].upsert(catalog.publish_dimension(wh.read(stg), params.since, params.load_ts), seg)
-        out.append(TableReport(dwh, wh.row_count(dwh)))
+    for name in ("marking", "position"):
+        load_dimension(wh, name, params)
+        out.append(TableReport(f"dwh.{name}", wh.row_count(f"dwh.{name}")))
     return out
 
 
