@@ -258,23 +258,27 @@ class KeyedTable:
             return []
         return sorted(r[0] for r in seg.select(SEGMENT).distinct().collect())
 
-    def versions(self) -> DataFrame:
-        """All stored versions that the current rows are chosen from."""
+    def versions(self, within: Column | None = None) -> DataFrame:
+        """All stored versions that the current rows are chosen from.
+
+        ``within`` is a condition on the partition columns; other folders are not read.
+        """
         parts = []
+        within = F.lit(True) if within is None else within
         state = self._pointer_state()
         covered: list[str] = []
         if state:
             base = self._read_dir(f"{self.path}/{state['base']}", [])
             if base is not None:
-                parts.append(base.drop(*self.partition_by))
+                parts.append(base.where(within).drop(*self.partition_by))
                 covered = state["covered"]
         seg = self._read_dir(self._segments, [SEGMENT])
         if seg is not None:
             if covered:
                 seg = seg.where(~F.col(SEGMENT).isin(covered))
-            parts.append(seg.drop(SEGMENT, *self.partition_by))
+            parts.append(seg.where(within).drop(SEGMENT, *self.partition_by))
         if not parts:
-            return self.spark.createDataFrame([], self._stored_schema())
+            return self.spark.createDataFrame([], self._stored_schema()).drop(*self.partition_by)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -298,9 +302,12 @@ class KeyedTable:
         """The current rows: one per key, the greatest version."""
         return self._reduced(with_version=False)
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``keys``; the versions of all others are left out before the reduction."""
-        return self._latest(self.versions().join(keys, self.key, "left_semi"), with_version=False)
+    def read_keys(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
+        """The current rows of the keys in ``keys``; the versions of all others are left out before the reduction.
+
+        ``within`` names the partitions that hold these keys, as for ``versions``.
+        """
+        return self._latest(self.versions(within).join(keys, self.key, "left_semi"), with_version=False)
 
     def read_segment(self, segment: str) -> DataFrame:
         """The current rows of all batches written under one name."""
