@@ -94,28 +94,17 @@ def order_total_reconciliation(spark: SparkSession, root: str, params: LoadParam
 def fact_key_collisions(spark: SparkSession, root: str, params: LoadParams = LoadParams()) -> DataFrame:
     """Fact ids that two or more distinct candidate rows compete for."""
     staged = facts.StagedOrders(OrderExtracts.read(spark, root), params.since)
-    cols = S.FACT_COLUMNS
-    tagged = (
-        facts.wb_facts_candidates(staged, params.load_ts).withColumn("marketplace", F.lit("WB"))
-        .unionByName(facts.ozon_facts_candidates(staged, params.load_ts).withColumn("marketplace", F.lit("OZON")))
-        .distinct()
-    )
-    rows = tagged.select(*cols).distinct()
+    # One bit for each marketplace, so that one grouping by row also tells where the row comes from.
+    tagged = facts.wb_facts_candidates(staged, params.load_ts).withColumn("markets", F.lit(1)).unionByName(
+        facts.ozon_facts_candidates(staged, params.load_ts).withColumn("markets", F.lit(2)))
+    rows = tagged.groupBy(*S.FACT_COLUMNS).agg(F.bit_or("markets").alias("markets"))
     per_id = rows.groupBy("id").agg(
         F.count(F.lit(1)).alias("candidates"),
+        F.bit_count(F.bit_or("markets")).cast("int").alias("marketplaces"),
         F.max(F.struct(*S.FACT_TIE_ORDER)).alias("kept"),
     )
-    markets = tagged.groupBy("id").agg(F.count_distinct("marketplace").cast("int").alias("marketplaces"))
-    return (
-        per_id.where(F.col("candidates") >= 2)
-        .join(markets, "id")
-        .select(
-            "id", "candidates", "marketplaces",
-            F.col("kept.orderNumber").alias("orderNumber"),
-            F.col("kept.postingNumber").alias("postingNumber"),
-            F.col("kept.positionId").alias("positionId"),
-        )
-    )
+    return per_id.where(F.col("candidates") >= 2).select(
+        "id", "candidates", "marketplaces", "kept.orderNumber", "kept.postingNumber", "kept.positionId")
 
 
 def source_to_fact_reconciliation(spark: SparkSession, root: str, params: LoadParams = LoadParams()) -> DataFrame:
@@ -175,15 +164,15 @@ def source_to_fact_reconciliation(spark: SparkSession, root: str, params: LoadPa
 def extract_duplicate_summary(spark: SparkSession, root: str) -> DataFrame:
     """Repeated and conflicting rows in each raw extract table.
 
-    Three aggregations, each partially aggregated before its shuffle: exact
-    rows, then (id, extracted_at) versions, then ids.  Rows are repeats only if their
+    Rows are brought together by id once; exact rows, then (id, extracted_at) versions, then ids are
+    counted where they lie.  Rows are repeats only if their
     prices are written alike, so 0.0 and -0.0 are told apart, which grouping by the numbers would not do.
     """
     parts = []
     for name in EXTRACT_TABLES:
         df = read_extract(spark, root, name)
         written = [F.col(f.name).cast("string").alias(f.name) if f.dataType == T.FloatType() else F.col(f.name) for f in df.schema]
-        exact = df.select(*written).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        exact = df.select(*written).repartition("id").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         versions = exact.groupBy("id", "extracted_at").agg(
             F.count(F.lit(1)).alias("distinct_rows"), F.sum("n").alias("total_rows")
         )

@@ -92,16 +92,22 @@ def cancellation_rate_by_month(spark: SparkSession, root: str, params: LoadParam
 
 
 def delivery_time_by_month(spark: SparkSession, root: str, params: LoadParams = DEFAULT) -> DataFrame:
+    """Mean, median and longest delivery time per marketplace and order month.
+
+    Postings are counted per duration first, so a month's window sees each number of seconds once, however many postings share it.
+    """
     p = current.postings(_ex(spark, root), params.since).where(
         F.col("selling") & F.col("toD").isNotNull() & (F.col("toD") >= F.col("fromD"))
     )
-    hours = (F.unix_timestamp("toD") - F.unix_timestamp("fromD")).cast("double") / 3600.0
-    p = p.withColumn("hours", hours)
-    return p.groupBy("marketplace", month_start(F.col("fromD")).alias("month")).agg(
-        F.count(F.lit(1)).alias("postings"),
-        F.avg("hours").alias("avg_hours"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)").cast("double").alias("median_hours"),
-        F.max("hours").alias("max_hours"),
+    seconds = F.unix_timestamp("toD") - F.unix_timestamp("fromD")
+    counted = p.groupBy("marketplace", month_start(F.col("fromD")).alias("month"), seconds.alias("seconds")).agg(F.count(F.lit(1)).alias("n"))
+    month = Window.partitionBy("marketplace", "month")
+    placed = counted.withColumns({"upto": F.sum("n").over(month.orderBy("seconds")), "all": F.sum("n").over(month)})
+    return placed.groupBy("marketplace", "month").agg(
+        F.sum("n").alias("postings"),
+        (F.sum(F.col("seconds") * F.col("n")) / F.sum("n") / 3600).alias("avg_hours"),
+        (F.min(F.when(2 * F.col("upto") >= F.col("all"), F.col("seconds"))) / 3600).alias("median_hours"),
+        (F.max("seconds") / 3600).alias("max_hours"),
     )
 
 
@@ -179,26 +185,27 @@ def daily_revenue_running_total(spark: SparkSession, root: str, params: LoadPara
 def weekly_active_customers(spark: SparkSession, root: str, params: LoadParams = DEFAULT) -> DataFrame:
     """Distinct customers and postings over the trailing seven days.
 
-    Each (customer, day) activity is spread to the seven days whose window
-    contains it, then customers are counted once per day; the spread factor
-    is a fixed seven.
+    A day with a posting makes its customer active for seven days, or until the customer's next such day, which takes over. So
+    each customer-day adds one at its start and takes one off at its end, and the running total of these is
+    the number of active customers.
     """
-    p = current.postings(_ex(spark, root), params.since).withColumn("day", F.to_date("fromD"))
-    days = p.groupBy("marketplace", "day").agg(F.count(F.lit(1)).alias("n"))
-    w = (
-        Window.partitionBy("marketplace")
-        .orderBy(F.unix_date("day"))
-        .rangeBetween(-6, 0)
-    )
-    postings_7d = days.withColumn("postings_7d", F.sum("n").over(w)).select("marketplace", "day", "postings_7d")
-    seen = p.where(F.col("customerId") != -1).select("marketplace", "customerId", "day").distinct()
-    spread = seen.select(
-        "marketplace", "customerId", F.explode(F.sequence(F.col("day"), F.date_add("day", 6))).alias("day")
-    )
-    active = spread.groupBy("marketplace", "day").agg(F.count_distinct("customerId").alias("active_7d"))
-    return postings_7d.join(active, ["marketplace", "day"], "left").select(
-        "marketplace", "day", F.coalesce(F.col("active_7d"), F.lit(0).cast("bigint")).alias("active_7d"), "postings_7d"
-    )
+    p = current.postings(_ex(spark, root), params.since)
+    days = p.groupBy("marketplace", "customerId", F.to_date("fromD").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    own = days.groupBy("marketplace", "customerId").agg(F.sort_array(F.collect_list(F.struct("day", "n"))).alias("days"))
+    known = (F.col("customerId") != -1).cast("int")
+
+    def change(day: F.Column, active: F.Column, postings: F.Column) -> F.Column:
+        return F.struct(day.alias("day"), active.alias("active"), postings.alias("n"))
+
+    # The last day has no next one; least() passes over the null.
+    changes = F.flatten(F.zip_with("days", F.slice("days", F.lit(2), F.size("days")), lambda d, later: F.array(
+        change(d["day"], known, d["n"]), change(F.least(F.date_add(d["day"], 7), later["day"]), -known, F.lit(0).cast("bigint")))))
+    by_day = own.select("marketplace", F.explode(changes).alias("c")).groupBy("marketplace", F.col("c.day").alias("day")).agg(
+        F.sum("c.active").alias("active"), F.sum("c.n").alias("n"))
+    w = Window.partitionBy("marketplace").orderBy(F.unix_date("day"))
+    return by_day.select(
+        "marketplace", "day", F.sum("active").over(w).alias("active_7d"), F.sum("n").over(w.rangeBetween(-6, 0)).alias("postings_7d"), "n",
+    ).where("n > 0").drop("n")
 
 
 def _score(rank: str) -> F.Column:
