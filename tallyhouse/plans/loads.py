@@ -41,7 +41,7 @@ def load_postings(wh: Warehouse, extracts: OrderExtracts, market: Marketplace, p
     """Upsert a marketplace's postings and list the versions that lack a required column; False if no posting passes."""
     raw = getattr(extracts, market.orders)
     postings = staging.stage_postings(raw, market, params.since, with_version=True)
-    if not wh[f"stg.{market.orders}"].upsert(postings, params.batch_name):
+    if not wh[f"stg.{market.orders}"].upsert(postings, params.batch_name, once=True):
         return False
     wh.order_quarantine.append(staging.quarantined_postings(raw, market, with_row=True), f"{market.name.lower()}-{params.batch_name}")
     return True
@@ -50,13 +50,13 @@ def load_postings(wh: Warehouse, extracts: OrderExtracts, market: Marketplace, p
 def load_lines(wh: Warehouse, extracts: OrderExtracts, market: Marketplace, params: LoadParams) -> None:
     """Upsert the lines of a marketplace's postings inside the cursor."""
     rows = staging.stage_lines(getattr(extracts, market.lines), getattr(extracts, market.orders), params.since, with_version=True)
-    wh[f"stg.{market.lines}"].upsert(rows, params.batch_name)
+    wh[f"stg.{market.lines}"].upsert(rows, params.batch_name, once=True)
 
 
 def load_returns(wh: Warehouse, extracts: OrderExtracts, params: LoadParams) -> None:
     """Upsert the returns of Ozon postings inside the cursor."""
     rows = staging.stage_returns(extracts.ozon_order_return, extracts.ozon_order, params.since, with_version=True)
-    wh["stg.ozon_order_return"].upsert(rows, params.batch_name)
+    wh["stg.ozon_order_return"].upsert(rows, params.batch_name, once=True)
 
 
 def _order_reports(wh: Warehouse, names: list[str], quarantined: int = 0) -> list[TableReport]:
@@ -119,7 +119,7 @@ def load_feed(wh: Warehouse, feed: DataFrame, spec: catalog.FeedSpec, params: Lo
     segment = f"{spec.name}-{params.batch_name}"
     wh.feed_body_quarantine.append(catalog.invalid_bodies(feed, spec), segment)
     wh.feed_record_quarantine.append(catalog.rejected_records(feed, spec), segment)
-    wh[f"stg.{spec.name}"].upsert(catalog.stage_records(feed, spec), params.batch_name)
+    wh[f"stg.{spec.name}"].upsert(catalog.stage_records(feed, spec), params.batch_name, once=True)
 
 
 def stage_catalog(wh: Warehouse, feeds: CatalogFeeds, params: LoadParams) -> list[TableReport]:
@@ -140,7 +140,8 @@ def stage_catalog(wh: Warehouse, feeds: CatalogFeeds, params: LoadParams) -> lis
 
 def load_dimension(wh: Warehouse, name: str, params: LoadParams) -> None:
     """Copy the staged rows of ``name`` ('marking' or 'position') changed since the cursor into its dimension."""
-    wh[f"dwh.{name}"].upsert(catalog.publish_dimension(wh.read(f"stg.{name}"), params.since, params.load_ts), params.batch_name)
+    changed = catalog.publish_dimension(wh.read(f"stg.{name}"), params.since, params.load_ts)
+    wh[f"dwh.{name}"].upsert(changed, params.batch_name, once=True)
 
 
 def publish_dimensions(wh: Warehouse, params: LoadParams) -> list[TableReport]:
@@ -171,7 +172,7 @@ def batch_facts(wh: Warehouse, order_types: DataFrame, params: LoadParams) -> Da
 
 
 def publish_facts(wh: Warehouse, order_types: DataFrame, params: LoadParams, report: bool = True) -> list[TableReport]:
-    wh["dwh.order"].upsert(batch_facts(wh, order_types, params), params.batch_name)
+    wh["dwh.order"].upsert(batch_facts(wh, order_types, params), params.batch_name, once=True)
     return [TableReport("dwh.order", wh.row_count("dwh.order"))] if report else []
 
 

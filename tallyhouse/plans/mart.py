@@ -44,7 +44,7 @@ def refresh(wh: Warehouse, name: str) -> DataFrame:
         for more in ids[1:]:
             changed = changed.union(more)
         facts = facts.join(changed, "id", "left_semi")
-    wh["dwh.sales_mart"].upsert(wide_facts(facts, wh.read("dwh.type_order"), wh.read("dwh.marking")), name)
+    wh["dwh.sales_mart"].upsert(wide_facts(facts, wh.read("dwh.type_order"), wh.read("dwh.marking")), name, once=True)
     log = [(t, n) for t, names in fresh.items() for n in names]
     wh.mart_sources.append(wh.spark.createDataFrame(log, wh.mart_sources.columns), name)
     return wh.read("dwh.sales_mart")

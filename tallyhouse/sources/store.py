@@ -10,7 +10,7 @@ while it is read, so each table is stored as immutable *segments*:
 
 ``upsert`` writes one segment and replaces none, also under a name used before,
 so two loads with the same parameters both count.  ``read``
-reduces all segments to the latest row per key.  Because the reduction is an
+reduces all segments to the latest row per key, unless a single write or compaction that holds each key once has them all.  Because the reduction is an
 idempotent maximum, reading extra or repeated segments gives the same rows;
 compaction therefore only saves work and never changes results.
 
@@ -28,8 +28,10 @@ not stored but listed among the table's rejected rows.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -44,6 +46,7 @@ WRITE = "write"  # number of a write, in tables that keep the row written last
 MISSING = "null_columns"
 SEGMENT = "segment"
 COMMIT = "~"  # between a segment's name and the id of one write
+ONCE = "once-"  # begins the id of a write that holds each key once
 
 
 def rank_struct(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:
@@ -57,9 +60,19 @@ def row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
 
 
-def _commit(segment: str) -> str:
+def _commit(segment: str, once: bool = False) -> str:
     """A new name for one write, so that a later load or rerun with the same name replaces nothing."""
-    return f"{segment}{COMMIT}{uuid.uuid4().hex[:12]}"
+    return f"{segment}{COMMIT}{ONCE if once else ''}{uuid.uuid4().hex[:12]}"
+
+
+def _written_to(segments: DataFrame | None) -> list[str]:
+    """The full names of the writes that left files in a table's segments."""
+    files = segments.inputFiles() if segments else []
+    return sorted({unquote(found[1]) for f in files if (found := re.search(f"/{SEGMENT}=([^/]+)/", f))})
+
+
+def _each_key_once(names: Sequence[str]) -> bool:
+    return len(names) == 1 and names[0].split(COMMIT)[-1].startswith(ONCE)
 
 
 class KeyedTable:
@@ -146,25 +159,26 @@ class KeyedTable:
 
     # ---- writes
 
-    def upsert(self, batch: DataFrame, segment: str, *, cluster: bool = True) -> bool:
+    def upsert(self, batch: DataFrame, segment: str, *, cluster: bool = True, once: bool = False) -> bool:
         """Apply a batch and tell whether it brought any row.
 
         The batch is written in one pass, which also counts its rows. A batch without rows leaves an empty
         segment, which changes nothing. Only where a row lacks a required column is the batch read
         again, to list such rows in ``rejected``. ``cluster`` range-partitions
         a partitioned table's batch before writing; a batch that covers few
-        partition values can skip it.
+        partition values can skip it. ``once`` says that the batch holds each key once, as after a reduction
+        by key; a table of one such write is read back as it is.
         """
         rows = self._with_version(batch, self._next_write())
         missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in self.required])
         whole, seen = missing == "", Observation()
         counted = rows.observe(seen, F.count_if(whole).alias("stored"), F.count_if(~whole).alias("rejected"))
-        self._write(counted.where(whole), segment, cluster)
+        self._write(counted.where(whole), segment, cluster, once)
         if seen.get.get("rejected"):
             self.rejected.append(rows.where(~whole).select(*self.key, missing.alias(MISSING), row_hash(rows.drop(VERSION)).alias(ROW)), segment)
         return bool(seen.get.get("stored"))
 
-    def _write(self, rows: DataFrame, segment: str, cluster: bool = True) -> None:
+    def _write(self, rows: DataFrame, segment: str, cluster: bool = True, once: bool = False) -> None:
         if self.partition_by and cluster:
             # Contiguous (partition, key) ranges per task: few files per
             # partition value, keys clustered within them, and a large
@@ -174,14 +188,14 @@ class KeyedTable:
         writer = rows.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        name = _commit(segment)
+        name = _commit(segment, once)
         writer.parquet(f"{self._segments}/{SEGMENT}={name}")
         self._written.append(f"{self._segments}/{SEGMENT}={name}")
 
     def compact(self, partitions: int | None = None, change: Callable[[DataFrame], DataFrame] | None = None) -> str:
         """Rewrite the current rows to a new location clustered by key, then switch readers.
 
-        ``change`` takes the current rows with their ranking column and returns those to store instead. Readers
+        ``change`` takes the current rows with their ranking column and returns those to store instead, one per key. Readers
         then no longer see what was written before, not even by a segment's name.
 
         Files are range-partitioned by key and sorted by key within each
@@ -285,10 +299,15 @@ class KeyedTable:
         return out
 
     def _reduced(self, with_version: bool) -> DataFrame:
-        return self._latest(self.versions(), with_version)
+        state, seg = self._pointer_state(), self._read_dir(self._segments, [SEGMENT])
+        covered = set(state["covered"]) if state else set()
+        fresh = [n for n in _written_to(seg) if n not in covered]
+        return self._latest(self.versions(), with_version, not fresh if state else _each_key_once(fresh))
 
-    def _latest(self, rows: DataFrame, with_version: bool) -> DataFrame:
+    def _latest(self, rows: DataFrame, with_version: bool, once: bool = False) -> DataFrame:
         names = self.columns.fieldNames()
+        if once:
+            return rows.select(*names, *([VERSION] if with_version else []))
         payload = [c for c in names if c not in self.key]
         best = rows.groupBy(*self.key).agg(
             F.max(F.struct(F.col(VERSION), *[F.col(c) for c in payload])).alias("__best")
@@ -311,7 +330,7 @@ class KeyedTable:
 
     def read_segment(self, segment: str) -> DataFrame:
         """The current rows of all batches written under one name."""
-        return self._chosen(F.substring_index(SEGMENT, COMMIT, 1) == segment)
+        return self._chosen(lambda name: name.split(COMMIT)[0] == segment)
 
     def read_until(self, segment: str) -> DataFrame:
         """The current rows as they stood after the writes whose names sort up to ``segment``.
@@ -319,18 +338,19 @@ class KeyedTable:
         Loads name their writes by load time, so this gives the table as a load left it, also after later loads
         or a compaction.
         """
-        return self._chosen(F.substring_index(SEGMENT, COMMIT, 1) <= segment)
+        return self._chosen(lambda name: name.split(COMMIT)[0] <= segment)
 
     def read_segments(self, names: Sequence[str]) -> DataFrame:
         """The current rows of single writes, by the full names that ``segment_names`` lists."""
-        return self._chosen(F.col(SEGMENT).isin(list(names)))
+        return self._chosen(set(names).__contains__)
 
-    def _chosen(self, segments: Column) -> DataFrame:
+    def _chosen(self, wanted: Callable[[str], bool]) -> DataFrame:
         seg = self._read_dir(self._segments, [SEGMENT])
         if seg is None:
             return self.spark.createDataFrame([], self.columns)
-        changed = self._changed()
-        return self._latest(seg.where(segments & ~F.col(SEGMENT).isin(changed)) if changed else seg.where(segments), with_version=False)
+        changed = set(self._changed())
+        names = [n for n in _written_to(seg) if wanted(n) and n not in changed]
+        return self._latest(seg.where(F.col(SEGMENT).isin(names)), with_version=False, once=_each_key_once(names))
 
     def read_with_version(self) -> DataFrame:
         return self._reduced(with_version=True)

@@ -32,6 +32,23 @@ def test_a_rerun_after_compaction_is_visible(spark, scratch):
     assert sorted(map(tuple, table.read().collect())) == [(1, 2), (4, 1)]
 
 
+def _reduces(df):
+    return "Aggregate" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_one_write_without_repeated_keys_is_read_as_it_is(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", COLUMNS, ["id"], ["v"])
+    table.upsert(rows(spark, (1, 1), (2, 5)), "a", once=True)
+    assert not _reduces(table.read()) and not _reduces(table.read_segment("a"))
+    table.upsert(rows(spark, (2, 6)), "b", once=True)
+    assert _reduces(table.read()) and not _reduces(table.read_segment("b")) and not _reduces(table.read_until("a"))
+    assert sorted(map(tuple, table.read().collect())) == [(1, 1), (2, 6)]
+    table.compact()
+    assert not _reduces(table.read()) and table.read().count() == 2
+    table.upsert(rows(spark, (2, 7)), "c", once=True)
+    assert sorted(map(tuple, table.read().collect())) == [(1, 1), (2, 7)]
+
+
 def test_appended_rows_count_once_per_segment(spark, scratch):
     table = AppendTable(spark, f"{scratch}/a", COLUMNS)
     for values in ([(1, 1)], [(1, 1), (2, 1)]):
