@@ -7,12 +7,14 @@ a failure mid-way) gives the same tables.  A batch with no rows changes nothing.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.functions.times import instant
 from tallyhouse.params import LoadParams
@@ -24,6 +26,9 @@ from tallyhouse.sources.jdbc import bind
 from tallyhouse.sources.store import SEGMENT
 
 
+RUN = "run"  # month of a backfill's run
+
+
 @dataclass(frozen=True)
 class TableReport:
     table_name: str
@@ -237,20 +242,49 @@ def backfill(wh: Warehouse, extracts: OrderExtracts, first: datetime, last: date
 
     Run M uses cursor = first instant of M, load time = first instant of the
     next month, and sees versions extracted before load time plus
-    ``landing_delay``.  Only postings with a version inside the cursor are reduced to
-    their current rows, so a run's work follows the size of its month.  Runs go in order and
+    ``landing_delay``.  The extracts are first dealt out to the runs that need them, so
+    a run reads and reduces only the postings of its own cursor.  Runs go in order and
     each upserts its own segment, so a failed month can be rerun alone.
     """
-    for m in month_starts(first, last):
+    months = month_starts(first, last)
+    states = _states_of_runs(wh, extracts, months, landing_delay)
+    for m in months:
         params = month_params(m)
-        state = extracts.as_of(params.load_ts + landing_delay).of_postings_since(params.since)
+        state = OrderExtracts(order_types=extracts.order_types, **{
+            name: rows.where(F.col(RUN) == F.lit(m.date())).drop(RUN) for name, rows in states.items()})
         # A run's facts are mostly postings of its own month: written as is,
         # each task writes few month folders.
         wh["dwh.order"].upsert(facts.order_facts(state, params.since, params.load_ts), params.batch_name,
-                               cluster=False)
+                               cluster=False, once=True)
     return wh.read("dwh.order")
 
 
+def _states_of_runs(wh: Warehouse, extracts: OrderExtracts, months: list[datetime], landing_delay: timedelta) -> dict[str, DataFrame]:
+    """The extract rows that each monthly run uses, stored in a folder per run.
+
+    A run uses postings that have a version ordered at or after its cursor, with their lines and returns, all as
+    extracted before its cutoff; rows of other postings cannot reach its facts. Most postings are extracted soon after they were ordered and so belong to one run.
+    """
+    runs = wh.spark.createDataFrame(
+        [(m.date(), m, month_params(m).load_ts + landing_delay) for m in months], f"{RUN} date, since timestamp_ntz, cutoff timestamp_ntz")
+    folder, states = f"{wh.root}/_run_states/{uuid.uuid4().hex}", {}
+    for orders, children in ((WB.orders, [WB.lines]), (OZON.orders, [OZON.lines, "ozon_order_return"])):
+        used = (F.col("fromD") >= F.col("since")) & (F.col("extracted_at") < F.col("cutoff"))
+        postings = getattr(extracts, orders).join(F.broadcast(runs), used).select(F.col("id").alias("posting"), RUN, "cutoff").distinct()
+        for name in (orders, *children):
+            rows = getattr(extracts, name)
+            before = F.col("extracted_at") < F.col("cutoff")
+            owned = postings.withColumnRenamed("posting", "owned")
+            if name != orders:
+                # Also the versions under which a line or return belonged to another posting: the latest one counts.
+                owned = rows.join(postings, F.col("orderId") == F.col("posting")).where(before).select(
+                    F.col("id").alias("owned"), RUN, "cutoff").distinct()
+            owned = rows.join(owned, F.col("id").eqNullSafe(F.col("owned"))).where(before).select(*rows.columns, RUN)
+            owned.hint("rebalance", F.col(RUN)).write.partitionBy(RUN).parquet(f"{folder}/{name}")
+            states[name] = wh.spark.read.schema(T.StructType([*rows.schema.fields, T.StructField(RUN, T.DateType())])).parquet(f"{folder}/{name}")
+    return states
+
+
 def month_params(month: datetime) -> LoadParams:
     """Cursor and load time of the backfill's run for a month."""
     return LoadParams(since=month, load_ts=datetime(month.year + (month.month == 12), month.month % 12 + 1, 1))

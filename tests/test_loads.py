@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas as S
+from tallyhouse.operators.conform import conform
 from tallyhouse.params import LoadParams
 from tallyhouse.plans import catalog_queries as cq
 from tallyhouse.plans import facts, load_queries as lq, loads, order_queries as oq, statuses
@@ -129,6 +130,29 @@ def _reduce_versions(pdf):
     return pd.DataFrame([r for _, r in best.values()], columns=pdf.columns)
 
 
+def test_backfill_runs_share_out_the_extracts(spark, sf001, scratch):
+    ex, months = OrderExtracts.read(spark, sf001), loads.month_starts(datetime(2020, 1, 1), datetime(2024, 12, 1))
+    states = loads._states_of_runs(Warehouse(spark, scratch), ex, months, timedelta(days=1))
+    for name, rows in states.items():
+        # Together the 60 runs read about as many rows as were extracted, not that many each.
+        assert 0 < rows.count() < 1.2 * getattr(ex, name).count()
+
+
+def test_line_that_left_its_posting_is_not_loaded_with_it(spark, odd, scratch):
+    # Made-up rows: one line, which a later extract gives to a posting that was never extracted.
+    ex, day = OrderExtracts.read(spark, odd), datetime(2024, 3, 5)
+    orders = spark.createDataFrame([(1, "o1", day, day, 4.0, "delivered", "o1-1")], "id long, orderNumber string, fromD timestamp_ntz, "
+                                   "extracted_at timestamp_ntz, totalPrice float, ozonStatus string, postingNumber string")
+    lines = spark.createDataFrame([(7, 1, day), (7, 2, day + timedelta(days=1))], "id long, orderId long, extracted_at timestamp_ntz")
+    lines = lines.selectExpr("*", "3 AS goodId", "4.0 AS totalPrice", "9.0 AS marketPrice", "1 AS count")
+    state = replace(ex, wb_order=ex.wb_order.limit(0), ozon_order=conform(orders, S.OZON_ORDER_RAW),
+                    ozon_order_position=conform(lines, S.ORDER_POSITION_RAW), ozon_order_return=ex.ozon_order_return.limit(0))
+    month = datetime(2024, 3, 1)
+    assert loads.backfill(Warehouse(spark, f"{scratch}/a"), state, month, month).isEmpty()
+    kept = replace(state, ozon_order_position=state.ozon_order_position.where("orderId = 1"))
+    assert loads.backfill(Warehouse(spark, f"{scratch}/b"), kept, month, month).count() == 1
+
+
 def test_backfill_equals_month_by_month_reduction(spark, odd):
     ex = OrderExtracts.read(spark, odd)
     parts = []
