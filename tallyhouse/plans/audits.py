@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,32 +164,29 @@ def source_to_fact_reconciliation(spark: SparkSession, root: str, params: LoadPa
 def extract_duplicate_summary(spark: SparkSession, root: str) -> DataFrame:
     """Repeated and conflicting rows in each raw extract table.
 
-    Rows are brought together by id once; exact rows, then (id, extracted_at) versions, then ids are
-    counted where they lie.  Rows are repeats only if their
+    Rows are brought together by id and sorted once; the first row of each id, version and content is then
+    found by its rank. A task so holds one sorted copy of its rows, which can spill, and no table of them.  Rows are repeats only if their
     prices are written alike, so 0.0 and -0.0 are told apart, which grouping by the numbers would not do.
     """
     parts = []
     for name in EXTRACT_TABLES:
         df = read_extract(spark, root, name)
         written = [F.col(f.name).cast("string").alias(f.name) if f.dataType == T.FloatType() else F.col(f.name) for f in df.schema]
-        exact = df.select(*written).repartition("id").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-        versions = exact.groupBy("id", "extracted_at").agg(
-            F.count(F.lit(1)).alias("distinct_rows"), F.sum("n").alias("total_rows")
-        )
-        per_id = versions.groupBy("id").agg(
-            F.sum("total_rows").alias("total_rows"),
-            F.sum("distinct_rows").alias("distinct_rows"),
-            F.count(F.lit(1)).alias("versions"),
-            F.sum((F.col("distinct_rows") > 1).cast("long")).alias("conflicting_versions"),
-        )
+        contents = [c for c in df.columns if c not in ("id", "extracted_at")]
+        of_id = Window.partitionBy("id").orderBy("extracted_at", *contents)
+        of_version = Window.partitionBy("id", "extracted_at").orderBy(*contents)
+        ranked = df.select(*written).repartition("id").select(
+            F.row_number().over(of_id).alias("in_id"), F.row_number().over(of_version).alias("in_version"),
+            F.rank().over(of_version).alias("before"), F.dense_rank().over(of_version).alias("content"))
+        first = F.col("in_version") == F.col("before")
         parts.append(
-            per_id.agg(
+            ranked.agg(
                 F.lit(name).alias("table_name"),
-                F.coalesce(F.sum("total_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
-                F.coalesce(F.sum("distinct_rows"), F.lit(0)).cast("bigint").alias("distinct_rows"),
-                F.count(F.lit(1)).alias("ids"),
-                F.coalesce(F.sum("versions"), F.lit(0)).cast("bigint").alias("versions"),
-                F.coalesce(F.sum("conflicting_versions"), F.lit(0)).cast("bigint").alias("conflicting_versions"),
+                F.count(F.lit(1)).alias("total_rows"),
+                F.count_if(first).alias("distinct_rows"),
+                F.count_if(F.col("in_id") == 1).alias("ids"),
+                F.count_if(F.col("in_version") == 1).alias("versions"),
+                F.count_if(first & (F.col("content") == 2)).alias("conflicting_versions"),
             ).select(
                 "table_name", "total_rows", "distinct_rows",
                 (F.col("total_rows") - F.col("distinct_rows")).alias("repeat_rows"),

@@ -44,3 +44,9 @@ def test_matches_sql(spark, request, name, which):
     actual = QUERIES[name](spark, root).toPandas()
     expected = run_duckdb(reference_sql(name), root)
     assert_same_rows(actual, expected[list(actual.columns)] if set(actual.columns) == set(expected.columns) else expected)
+
+
+def test_duplicates_are_counted_without_a_table_of_rows(spark, sf001):
+    """Grouping by whole rows would hold all of a task's rows in memory."""
+    plan = audits.extract_duplicate_summary(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Aggregate [id" not in plan
