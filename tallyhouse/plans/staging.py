@@ -125,38 +125,38 @@ def postings_in_cursor(raw_orders: DataFrame, since: datetime) -> DataFrame:
     return raw_orders.where(F.col("fromD") >= instant(since)).select("id").distinct()
 
 
+def _inside(rows: DataFrame, raw_orders: DataFrame, since: datetime) -> DataFrame:
+    """Lines or returns of postings inside the cursor. Taken before a ranking column is added, which would be shuffled too."""
+    return rows.join(postings_in_cursor(raw_orders, since).withColumnRenamed("id", "orderId"), "orderId", "left_semi")
+
+
 def stage_lines(
     raw_lines: DataFrame, raw_orders: DataFrame, since: datetime, *, with_version: bool = False
 ) -> DataFrame:
     """Rows of the line staging table: current lines of postings inside the cursor."""
-    lines = current_lines(raw_lines, with_version=with_version)
-    inside = postings_in_cursor(raw_orders, since).withColumnRenamed("id", "orderId")
-    return lines.join(inside, "orderId", "left_semi").select(
-        *S.STG_ORDER_POSITION, *([VERSION] if with_version else [])
-    )
+    return _clean_lines(_inside(_top_versions(raw_lines), raw_orders, since), with_version, raw_lines.columns)
 
 
 # ---- returns
 
 
-def current_returns(raw_returns: DataFrame, *, with_version: bool = False) -> DataFrame:
-    """Current version of every return record, bound by name; no NULL handling."""
-    top = _top_versions(raw_returns)
+def _named_returns(top: DataFrame, with_version: bool, raw_columns: list[str]) -> DataFrame:
     cols = [
         F.col("extracted_at").alias("updateDate") if c == "updateDate" else F.col(c)
         for c in S.STG_ORDER_RETURN
     ]
     if with_version:
-        cols.append(_rank_of(raw_returns.columns).alias(VERSION))
+        cols.append(_rank_of(raw_columns).alias(VERSION))
     return top.select(*cols)
 
 
+def current_returns(raw_returns: DataFrame, *, with_version: bool = False) -> DataFrame:
+    """Current version of every return record, bound by name; no NULL handling."""
+    return _named_returns(_top_versions(raw_returns), with_version, raw_returns.columns)
+
+
 def stage_returns(
     raw_returns: DataFrame, raw_orders: DataFrame, since: datetime, *, with_version: bool = False
 ) -> DataFrame:
     """Rows of the return staging table: current returns of postings inside the cursor."""
-    rets = current_returns(raw_returns, with_version=with_version)
-    inside = postings_in_cursor(raw_orders, since).withColumnRenamed("id", "orderId")
-    return rets.join(inside, "orderId", "left_semi").select(
-        *S.STG_ORDER_RETURN, *([VERSION] if with_version else [])
-    )
+    return _named_returns(_inside(_top_versions(raw_returns), raw_orders, since), with_version, raw_returns.columns)

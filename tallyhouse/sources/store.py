@@ -14,11 +14,12 @@ reduces all segments to the latest row per key, unless a single write or compact
 idempotent maximum, reading extra or repeated segments gives the same rows;
 compaction therefore only saves work and never changes results.
 
-Every stored row carries a ``_version`` struct: the ranking tuple used by
+Every row read has a ``_version`` struct: the ranking tuple used by
 the reduction.  Staging tables rank on raw source values (before NULL
 filling), so the tuple is computed by the loader from the raw row; other
 tables rank on their own columns.  A table without a ranking order keeps, per
-key, the row that was written last.
+key, the row that was written last.  Files hold the tuple only where it says more than
+the row's own columns, so most rows are shuffled and written once, not twice.
 
 A table holds its rows to its declaration on every write: a column that a
 batch leaves out takes its default, and a row with a NULL in a required column is
@@ -31,6 +32,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -49,12 +51,6 @@ COMMIT = "~"  # between a segment's name and the id of one write
 ONCE = "once-"  # begins the id of a write that holds each key once
 
 
-def rank_struct(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:
-    """Ranking tuple of a row: ``order`` first, then the other non-key columns."""
-    rest = [c for c in df.columns if c not in key and c not in order and c != VERSION]
-    return F.struct(*[F.col(c) for c in [*order, *rest]])
-
-
 def row_hash(df: DataFrame) -> Column:
     """Hash of all columns. The hash function passes over NULLs, so these are marked."""
     return F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
@@ -122,12 +118,24 @@ class KeyedTable:
     def _pointer(self) -> str:
         return f"{self.path}/_current"
 
-    def _rank(self, df: DataFrame, write: int) -> Column:
-        """The ranking column of a batch that brings none; ``write`` numbers the table's writes."""
-        if self.order:
-            return rank_struct(df, self.key, self.order)
-        rest = [c for c in df.columns if c not in self.key]
-        return F.struct(F.lit(write).cast("bigint").alias(WRITE), *rest)
+    def _rank(self, write: Column) -> Column:
+        """The ranking tuple that a row's own columns give; ``write`` is the number of the write that brought it."""
+        rest = [c for c in self.columns.fieldNames() if c not in self.key and c not in self.order]
+        return F.struct(*(self.order or [write.cast("bigint").alias(WRITE)]), *rest)
+
+    def _own_rank(self) -> Column:
+        """``_rank`` of rows that already have a ranking column."""
+        return self._rank(F.lit(0) if self.order else F.col(VERSION)[WRITE])
+
+    def _slim(self, rows: DataFrame) -> DataFrame:
+        """Rows as they are stored: without what the ranking column only repeats of their own columns."""
+        if not self.order:
+            return rows.withColumn(VERSION, F.struct(F.col(VERSION)[WRITE].alias(WRITE)))
+        return rows.withColumn(VERSION, F.when(~F.col(VERSION).eqNullSafe(self._own_rank()), F.col(VERSION)))
+
+    def _ranked(self, rows: DataFrame) -> DataFrame:
+        """Stored rows with their whole ranking column."""
+        return rows.withColumn(VERSION, F.coalesce(VERSION, self._own_rank()) if self.order else self._own_rank())
 
     def _next_write(self) -> int:
         if self.order:
@@ -138,7 +146,7 @@ class KeyedTable:
     def version_type(self) -> T.StructType:
         """The declared type of the ranking column."""
         empty = self.spark.createDataFrame([], self.columns)
-        return empty.select(self._rank(empty, 0).alias(VERSION)).schema[VERSION].dataType
+        return empty.select(self._rank(F.lit(0)).alias(VERSION)).schema[VERSION].dataType
 
     def _with_version(self, df: DataFrame, write: int = 0) -> DataFrame:
         # Held to the table's declared types, so segments written by
@@ -146,7 +154,7 @@ class KeyedTable:
         given = VERSION in df.columns
         rows = conform(df, self.columns, self.defaults, keep=[VERSION] if given else [])
         if not given:
-            rows = rows.withColumn(VERSION, self._rank(rows, write))
+            rows = rows.withColumn(VERSION, self._rank(F.lit(write)))
         else:
             brought, declared = df.schema[VERSION].dataType, self.version_type()
             same = [(f.name, f.dataType) for f in brought.fields] == [(f.name, f.dataType) for f in declared.fields]
@@ -179,6 +187,7 @@ class KeyedTable:
         return bool(seen.get.get("stored"))
 
     def _write(self, rows: DataFrame, segment: str, cluster: bool = True, once: bool = False) -> None:
+        rows = self._slim(rows)
         if self.partition_by and cluster:
             # Contiguous (partition, key) ranges per task: few files per
             # partition value, keys clustered within them, and a large
@@ -209,7 +218,7 @@ class KeyedTable:
             current = self._with_version(change(current), self._next_write()).drop(*self.partition_by)
         n = partitions or self.spark.sparkContext.defaultParallelism
         target = f"compacted/{uuid.uuid4().hex}"
-        clustered = current.repartitionByRange(n, *self.key)
+        clustered = self._slim(current).repartitionByRange(n, *self.key)
         if self.partitions:
             clustered = clustered.withColumns(self.partitions)
         clustered = clustered.sortWithinPartitions(*self.partition_by, *self.key).drop(*self.partition_by)
@@ -242,17 +251,16 @@ class KeyedTable:
 
     # ---- reads
 
+    @cached_property
     def _stored_schema(self) -> T.StructType:
-        ranked = self._with_version(self.spark.createDataFrame([], self.columns))
-        return ranked.schema
+        return self._slim(self._with_version(self.spark.createDataFrame([], self.columns))).schema
 
     def _read_dir(self, path: str, extra: Sequence[str]) -> DataFrame | None:
-        schema = self._stored_schema()
-        fields = list(schema.fields)
+        fields = list(self._stored_schema.fields)
         if SEGMENT in extra:
             fields.append(T.StructField(SEGMENT, T.StringType(), True))
         try:
-            return self.spark.read.schema(T.StructType(fields)).parquet(path)
+            return self._ranked(self.spark.read.schema(T.StructType(fields)).parquet(path))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return None
@@ -292,7 +300,7 @@ class KeyedTable:
                 seg = seg.where(~F.col(SEGMENT).isin(covered))
             parts.append(seg.where(within).drop(SEGMENT, *self.partition_by))
         if not parts:
-            return self.spark.createDataFrame([], self._stored_schema()).drop(*self.partition_by)
+            return self._ranked(self.spark.createDataFrame([], self._stored_schema)).drop(*self.partition_by)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -308,14 +316,11 @@ class KeyedTable:
         names = self.columns.fieldNames()
         if once:
             return rows.select(*names, *([VERSION] if with_version else []))
-        payload = [c for c in names if c not in self.key]
-        best = rows.groupBy(*self.key).agg(
-            F.max(F.struct(F.col(VERSION), *[F.col(c) for c in payload])).alias("__best")
-        )
-        cols = [F.col(c) for c in self.key] + [F.col(f"__best.{c}").alias(c) for c in payload]
-        if with_version:
-            cols.append(F.col(f"__best.{VERSION}").alias(VERSION))
-        return best.select(*cols).select(*names, *([VERSION] if with_version else []))
+        # The ranking tuple has all other columns too, so a row's own are compared and moved only where they differ from it.
+        own = F.when(~F.col(VERSION).eqNullSafe(self._own_rank()), self._own_rank())
+        best = rows.groupBy(*self.key).agg(F.max(F.struct(VERSION, own.alias("own"))).alias("best")).select(
+            *self.key, F.col(f"best.{VERSION}"), F.coalesce("best.own", f"best.{VERSION}").alias("row"))
+        return best.select(*[c if c in self.key else F.col(f"row.{c}") for c in names], *([VERSION] if with_version else []))
 
     def read(self) -> DataFrame:
         """The current rows: one per key, the greatest version."""

@@ -49,6 +49,18 @@ def test_one_write_without_repeated_keys_is_read_as_it_is(spark, scratch):
     assert sorted(map(tuple, table.read().collect())) == [(1, 1), (2, 7)]
 
 
+def test_ranks_are_stored_only_where_they_differ_from_the_row(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", COLUMNS, ["id"], ["v"])
+    table.upsert(rows(spark, (1, 1), (2, 5)), "own")
+    table.upsert(rows(spark, (1, 0), (2, 6)).selectExpr("*", "struct(if(id = 1, 9L, v) AS v) AS _version"), "brought")
+    stored = spark.read.parquet(f"{scratch}/t/segments").where("_version IS NOT NULL")
+    assert [tuple(r) for r in stored.select("id", "v", "_version.v").collect()] == [(1, 0, 9)]
+    for _ in range(2):
+        found = table.read_with_version().select("id", "v", "_version.v").collect()
+        assert sorted(map(tuple, found)) == [(1, 0, 9), (2, 6, 6)]
+        table.compact()
+
+
 def test_appended_rows_count_once_per_segment(spark, scratch):
     table = AppendTable(spark, f"{scratch}/a", COLUMNS)
     for values in ([(1, 1)], [(1, 1), (2, 1)]):
