@@ -23,7 +23,7 @@ from tallyhouse.plans.marketplaces import OZON, WB, Marketplace
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import CatalogFeeds, OrderExtracts
 from tallyhouse.sources.jdbc import bind
-from tallyhouse.sources.store import SEGMENT
+from tallyhouse.sources.store import CODEC, SEGMENT
 
 
 RUN = "run"  # month of a backfill's run
@@ -270,17 +270,21 @@ def _states_of_runs(wh: Warehouse, extracts: OrderExtracts, months: list[datetim
     folder, states = f"{wh.root}/_run_states/{uuid.uuid4().hex}", {}
     for orders, children in ((WB.orders, [WB.lines]), (OZON.orders, [OZON.lines, "ozon_order_return"])):
         used = (F.col("fromD") >= F.col("since")) & (F.col("extracted_at") < F.col("cutoff"))
-        postings = getattr(extracts, orders).join(F.broadcast(runs), used).select(F.col("id").alias("posting"), RUN, "cutoff").distinct()
+        # One row per posting, so that its rows are joined where this list was made.
+        postings = getattr(extracts, orders).join(F.broadcast(runs), used).groupBy(F.col("id").alias("posting")).agg(
+            F.collect_set(F.struct(RUN, "cutoff")).alias("runs"))
         for name in (orders, *children):
             rows = getattr(extracts, name)
             before = F.col("extracted_at") < F.col("cutoff")
-            owned = postings.withColumnRenamed("posting", "owned")
-            if name != orders:
+            if name == orders:
+                owned = rows.join(postings, F.col("id") == F.col("posting")).select(*rows.columns, F.inline("runs"))
+            else:
                 # Also the versions under which a line or return belonged to another posting: the latest one counts.
-                owned = rows.join(postings, F.col("orderId") == F.col("posting")).where(before).select(
-                    F.col("id").alias("owned"), RUN, "cutoff").distinct()
-            owned = rows.join(owned, F.col("id").eqNullSafe(F.col("owned"))).where(before).select(*rows.columns, RUN)
-            owned.hint("rebalance", F.col(RUN)).write.partitionBy(RUN).parquet(f"{folder}/{name}")
+                found = rows.select("id", "orderId", "extracted_at").join(postings, F.col("orderId") == F.col("posting")).select(
+                    F.col("id").alias("owned"), "extracted_at", F.inline("runs")).where(before).select("owned", RUN, "cutoff").distinct()
+                owned = rows.join(found, F.col("id").eqNullSafe(F.col("owned")))
+            # Each task writes its rows to the folders of their runs; gathering a run's rows first would move them all once more.
+            owned.where(before).select(*rows.columns, RUN).write.partitionBy(RUN).option("compression", CODEC).parquet(f"{folder}/{name}")
             states[name] = wh.spark.read.schema(T.StructType([*rows.schema.fields, T.StructField(RUN, T.DateType())])).parquet(f"{folder}/{name}")
     return states
 
