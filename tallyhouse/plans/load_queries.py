@@ -143,8 +143,8 @@ def compact_fact_table(spark: SparkSession, root: str, params: LoadParams = Load
     extracts = OrderExtracts.read(spark, root)
     staged = facts.StagedOrders(extracts, params.since)
     table = wh["dwh.order"]
-    table.upsert(facts.reduce_facts(facts.wb_facts_candidates(staged, params.load_ts)), "wb")
-    table.upsert(facts.reduce_facts(facts.ozon_facts_candidates(staged, params.load_ts)), "ozon")
+    table.upsert(facts.reduce_facts(facts.wb_facts_candidates(staged, params.load_ts)), "wb", cluster=False)
+    table.upsert(facts.reduce_facts(facts.ozon_facts_candidates(staged, params.load_ts)), "ozon", cluster=False)
     table.compact()
     return table.read()
 

@@ -177,7 +177,8 @@ def batch_facts(wh: Warehouse, order_types: DataFrame, params: LoadParams) -> Da
 
 
 def publish_facts(wh: Warehouse, order_types: DataFrame, params: LoadParams, report: bool = True) -> list[TableReport]:
-    wh["dwh.order"].upsert(batch_facts(wh, order_types, params), params.batch_name, once=True)
+    # The reduction leaves the facts in large parts, which are written as they are.
+    wh["dwh.order"].upsert(batch_facts(wh, order_types, params), params.batch_name, cluster=False, once=True)
     return [TableReport("dwh.order", wh.row_count("dwh.order"))] if report else []
 
 

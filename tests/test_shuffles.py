@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
+from tallyhouse.params import LoadParams
 from tallyhouse.plans import loads
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import OrderExtracts
@@ -35,3 +36,15 @@ def test_rows_go_to_the_monthly_runs_in_one_shuffle(spark, odd, scratch, written
     # One for the extract's rows and one for the list of postings.
     assert _plan(written, "/wb_order").count(" Exchange ") == 2
     assert "REBALANCE" not in "".join(written.values())
+
+
+def test_facts_are_published_and_compacted_without_a_second_shuffle(spark, odd, scratch, written):
+    wh = Warehouse(spark, scratch)
+    loads.order_load(wh, OrderExtracts.read(spark, odd), LoadParams())
+    assert "rangepartitioning" not in _plan(written, "/dwh/order/segments")
+    wh["dwh.order"].upsert(wh.read("dwh.order").limit(5), "again")
+    count = wh.read("dwh.order").count()
+    written.clear()
+    wh["dwh.order"].compact()
+    assert _plan(written, "/dwh/order/compacted").count("Exchange ") == 1
+    assert wh.read("dwh.order").count() == count
