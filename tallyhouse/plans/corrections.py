@@ -67,23 +67,26 @@ def erase_customers(wh: Warehouse, order_types: DataFrame, keep_since: datetime,
     them. Facts that a build no longer gives stay, without the erased customers. Earlier writes are no longer read
     by any name; those of this run are deleted, others are left to whoever owns the storage.
     """
-    lost = []
-    for name in ("stg.wb_order", "stg.ozon_order"):
+    lost, postings = [], ("stg.wb_order", "stg.ozon_order")
+    for name in postings:
         known = wh.read(name).where(F.col("customerId") != UNKNOWN_CUSTOMER)
         last = known.groupBy("customerId").agg(F.max("fromD").alias("last"))
-        # Both are needed after the postings have been rewritten.
         gone = last.where(F.col("last") < instant(keep_since)).select("customerId").checkpoint()
-        lost.append(known.join(gone, "customerId", "left_semi").select(*POSTING).distinct().checkpoint())
+        # Reads the postings as they are now, whose files stay until the end.
+        lost.append(known.join(gone, "customerId", "left_semi").select(*POSTING))
         wh[name].compact(change=lambda rows, gone=gone: _forget(rows, gone))
-        wh[name].delete_replaced()
-    rebuilt = facts.staged_facts(wh.read, order_types, params.load_ts)
+    stored = wh.read("dwh.order")
 
-    def with_older(rows: DataFrame) -> DataFrame:
-        older = _forget(rows.join(rebuilt.select("id"), "id", "left_anti").drop(VERSION), lost[0].union(lost[1]).distinct())
-        return rebuilt.unionByName(older.select(*rebuilt.columns))
+    def older(rebuilt: DataFrame) -> DataFrame | None:
+        # Most tables have no such facts, so only ids are compared first.
+        ids = stored.select("id").join(rebuilt.select("id"), "id", "left_anti").checkpoint()
+        if ids.isEmpty():
+            return None
+        return _forget(stored.join(ids, "id", "left_semi"), lost[0].union(lost[1]).distinct())
 
-    wh["dwh.order"].compact(change=with_older)
-    wh["dwh.order"].delete_replaced()
+    wh["dwh.order"].compact(change=lambda rows: facts.staged_facts(wh.read, order_types, params.load_ts), rest=older)
+    for name in (*postings, "dwh.order"):
+        wh[name].delete_replaced()
     if wh["dwh.sales_mart"].segment_names():
         current = mart.wide_facts(wh.read("dwh.order"), wh.read("dwh.type_order"), wh.read("dwh.marking"))
         wh["dwh.sales_mart"].compact(change=lambda rows: current)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from tallyhouse.params import LoadParams
-from tallyhouse.plans import loads
+from tallyhouse.plans import corrections, loads
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import OrderExtracts
 
@@ -48,3 +48,11 @@ def test_facts_are_published_and_compacted_without_a_second_shuffle(spark, odd,
     wh["dwh.order"].compact()
     assert _plan(written, "/dwh/order/compacted").count("Exchange ") == 1
     assert wh.read("dwh.order").count() == count
+
+
+def test_erasure_compares_stored_facts_by_id_only(spark, odd, scratch, written):
+    wh, extracts, params = Warehouse(spark, scratch), OrderExtracts.read(spark, odd), LoadParams()
+    loads.order_load(wh, extracts, params)
+    written.clear()
+    corrections.erase_customers(wh, extracts.order_types, datetime(2022, 1, 1), params)
+    assert "/dwh/order" not in _plan(written, "/dwh/order/compacted")
