@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +69,12 @@ def _priced(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("totalPrice") > 0)
 
 
+def _line_columns(carry: Sequence[str]) -> list:
+    """What a sale fact takes from its line, and ``carry``."""
+    return ["orderId", "goodId", F.col("totalPrice").alias("price"), "salePrice", "marketPrice", "count",
+            *[c for c in carry if c != "orderId"]]
+
+
 def wb_fact_rows(postings: DataFrame, lines: DataFrame, order_types: DataFrame, load_ts: datetime,
                  carry: Sequence[str] = ()) -> DataFrame:
     """WB fact candidates before the per-id reduction, with the columns in ``carry`` of their lines.
@@ -77,9 +84,7 @@ def wb_fact_rows(postings: DataFrame, lines: DataFrame, order_types: DataFrame,
     an unknown pair gives no row.  Cancelled postings are included.
     """
     o = postings.select("id", "orderNumber", "postingNumber", "fromD", "toD", "customerId", "wbStatus", "wbOrderCustomerStatus")
-    l = _priced(lines).select(
-        "orderId", "goodId", F.col("totalPrice").alias("price"), "salePrice", "marketPrice", "count", *carry
-    )
+    l = _priced(lines).select(*_line_columns(carry))
     t = order_types.select(
         F.col("id").alias("typeId"), F.col("name").alias("wbStatus"), F.col("status").alias("wbOrderCustomerStatus")
     )
@@ -98,9 +103,7 @@ def ozon_sale_rows(postings: DataFrame, lines: DataFrame, order_types: DataFrame
     o = postings.where(OZON.selling()).select(
         "id", "orderNumber", "postingNumber", "fromD", "toD", "customerId", "ozonStatus"
     )
-    l = _priced(lines).select(
-        "orderId", "goodId", F.col("totalPrice").alias("price"), "salePrice", "marketPrice", "count", *carry
-    )
+    l = _priced(lines).select(*_line_columns(carry))
     t = order_types.where(F.col("src") == F.lit("OZON")).select(
         F.col("id").alias("typeId"), F.col("name").alias("ozonStatus")
     )
@@ -178,15 +181,28 @@ def ozon_facts_candidates(staged: StagedOrders, load_ts: datetime) -> DataFrame:
     return sales.unionByName(rets)
 
 
+def numbers_are_unique(*postings: DataFrame) -> bool:
+    """Whether no two rows of the given posting tables share their order and posting number."""
+    pairs = [p.select(F.xxhash64("orderNumber", "postingNumber").alias("numbers")) for p in postings]
+    return reduce(DataFrame.unionByName, pairs).groupBy("numbers").count().where("count > 1").isEmpty()
+
+
 def staged_facts(read: Callable[[str], DataFrame], order_types: DataFrame, load_ts: datetime) -> DataFrame:
-    """The facts of staged rows; ``read`` returns the staging table of a name."""
-    ozon = [read(f"stg.{name}") for name in ("ozon_order", "ozon_order_position", "ozon_order_return")]
-    rows = (
-        wb_fact_rows(read("stg.wb_order"), read("stg.wb_order_position"), order_types, load_ts)
-        .unionByName(ozon_sale_rows(*ozon[:2], order_types, load_ts))
-        .unionByName(ozon_return_rows(*ozon, load_ts))
-    )
-    return reduce_facts(rows)
+    """The facts of staged rows, one per id; ``read`` returns the staging table of a name.
+
+    A fact's key starts with the numbers of its posting. Where these belong to one posting only, all sale rows of a
+    key come from that posting and are reduced where its lines were joined, so whole facts are not shuffled by id. No
+    return has the key of a sale, as it has one part more.
+    """
+    wb, wb_lines, ozon, ozon_lines, returns = [read(f"stg.{name}") for name in (
+        "wb_order", "wb_order_position", "ozon_order", "ozon_order_position", "ozon_order_return")]
+    carry = ["orderId"] if numbers_are_unique(wb, ozon) else []
+    sales = [wb_fact_rows(wb, wb_lines, order_types, load_ts, carry), ozon_sale_rows(ozon, ozon_lines, order_types, load_ts, carry)]
+    returned = ozon_return_rows(ozon, ozon_lines, returns, load_ts)
+    if not carry:
+        return reduce_facts(sales[0].unionByName(sales[1]).unionByName(returned))
+    sold = [latest_per_key(rows, ["orderId", "id"], S.FACT_TIE_ORDER).select(*S.FACT_COLUMNS) for rows in sales]
+    return sold[0].unionByName(sold[1]).unionByName(reduce_facts(returned))
 
 
 def order_facts(extracts: OrderExtracts, since: datetime, load_ts: datetime) -> DataFrame:

@@ -1,14 +1,17 @@
 """Large writes move each row between machines no more often than they need."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from tallyhouse.params import LoadParams
-from tallyhouse.plans import corrections, loads
+from tallyhouse.plans import corrections, facts, loads
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.extracts import OrderExtracts
+from tests.frames import assert_same_rows
 
 
 @pytest.fixture()
@@ -56,3 +59,23 @@ def test_erasure_compares_stored_facts_by_id_only(spark, odd, scratch, written):
     written.clear()
     corrections.erase_customers(wh, extracts.order_types, datetime(2022, 1, 1), params)
     assert "/dwh/order" not in _plan(written, "/dwh/order/compacted")
+
+
+def test_facts_are_reduced_where_their_lines_were_joined(spark, odd, scratch, written):
+    """Where no two postings share their numbers; else facts of several postings meet by id, and one row of each is kept."""
+    extracts, params = OrderExtracts.read(spark, odd), LoadParams()
+    orders = extracts.wb_order.where("orderNumber IS NOT NULL AND postingNumber IS NOT NULL")
+    orders = orders.withColumn("postingNumber", F.concat_ws("-", "postingNumber", "id"))
+    # Made-up copies: each posting and line once more, under an id of its own.
+    copy = {"wb_order": orders.withColumn("id", -F.col("id")),
+            "wb_order_position": extracts.wb_order_position.withColumns({"id": -F.col("id"), "orderId": -F.col("orderId"), "salePrice": F.lit(1.0).cast("float")})}
+    alone = replace(extracts, wb_order=orders, ozon_order=extracts.ozon_order.withColumn("postingNumber", F.concat_ws("/", "postingNumber", "id")))
+    shared = replace(alone, **{name: getattr(alone, name).unionByName(rows) for name, rows in copy.items()})
+    for name, state in (("alone", alone), ("shared", shared)):
+        written.clear()
+        wh = Warehouse(spark, f"{scratch}/{name}")
+        loads.order_load(wh, state, params)
+        plan = _plan(written, "/dwh/order/segments")
+        # Above the first shuffle the parts are already reduced.
+        assert ("Union" in plan.split("Exchange", 1)[0]) == (name == "alone")
+        assert_same_rows(wh.read("dwh.order").toPandas(), facts.order_facts(state, params.since, params.load_ts).toPandas())
