@@ -8,6 +8,7 @@ a failure mid-way) gives the same tables.  A batch with no rows changes nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -52,15 +53,25 @@ def load_postings(wh: Warehouse, extracts: OrderExtracts, market: Marketplace, p
     return True
 
 
-def load_lines(wh: Warehouse, extracts: OrderExtracts, market: Marketplace, params: LoadParams) -> None:
+def _outside(wh: Warehouse, extracts: OrderExtracts, market: Marketplace, params: LoadParams, children: Sequence[str]) -> DataFrame:
+    """The postings of ``children`` that the cursor leaves out. Stored first, so that Spark knows how few they are."""
+    path = f"{wh.root}/_outside/{uuid.uuid4().hex}"
+    found = staging.postings_outside([getattr(extracts, name) for name in children], getattr(extracts, market.orders), params.since)
+    found.write.option("compression", CODEC).parquet(path)
+    return wh.spark.read.schema(found.schema).parquet(path)
+
+
+def load_lines(wh: Warehouse, extracts: OrderExtracts, market: Marketplace, params: LoadParams, outside: DataFrame | None = None) -> None:
     """Upsert the lines of a marketplace's postings inside the cursor."""
-    rows = staging.stage_lines(getattr(extracts, market.lines), getattr(extracts, market.orders), params.since, with_version=True)
+    outside = outside or _outside(wh, extracts, market, params, [market.lines])
+    rows = staging.stage_lines(getattr(extracts, market.lines), getattr(extracts, market.orders), params.since, with_version=True, outside=outside)
     wh[f"stg.{market.lines}"].upsert(rows, params.batch_name, once=True)
 
 
-def load_returns(wh: Warehouse, extracts: OrderExtracts, params: LoadParams) -> None:
+def load_returns(wh: Warehouse, extracts: OrderExtracts, params: LoadParams, outside: DataFrame | None = None) -> None:
     """Upsert the returns of Ozon postings inside the cursor."""
-    rows = staging.stage_returns(extracts.ozon_order_return, extracts.ozon_order, params.since, with_version=True)
+    outside = outside or _outside(wh, extracts, OZON, params, ["ozon_order_return"])
+    rows = staging.stage_returns(extracts.ozon_order_return, extracts.ozon_order, params.since, with_version=True, outside=outside)
     wh["stg.ozon_order_return"].upsert(rows, params.batch_name, once=True)
 
 
@@ -85,8 +96,9 @@ def stage_ozon(wh: Warehouse, extracts: OrderExtracts, params: LoadParams, repor
     names = ["stg.ozon_order", "stg.ozon_order_position", "stg.ozon_order_return"]
     if not load_postings(wh, extracts, OZON, params):
         return _order_reports(wh, names)
-    load_lines(wh, extracts, OZON, params)
-    load_returns(wh, extracts, params)
+    outside = _outside(wh, extracts, OZON, params, [OZON.lines, "ozon_order_return"])
+    load_lines(wh, extracts, OZON, params, outside)
+    load_returns(wh, extracts, params, outside)
     return _order_reports(wh, names, _quarantine_count(wh, f"ozon-{params.batch_name}")) if report else []
 
 

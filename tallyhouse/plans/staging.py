@@ -15,7 +15,9 @@ are kept when some extract row of their posting was ordered at or after it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,16 +127,28 @@ def postings_in_cursor(raw_orders: DataFrame, since: datetime) -> DataFrame:
     return raw_orders.where(F.col("fromD") >= instant(since)).select("id").distinct()
 
 
-def _inside(rows: DataFrame, raw_orders: DataFrame, since: datetime) -> DataFrame:
-    """Lines or returns of postings inside the cursor. Taken before a ranking column is added, which would be shuffled too."""
+def postings_outside(children: Sequence[DataFrame], raw_orders: DataFrame, since: datetime) -> DataFrame:
+    """Ids of the postings of lines or returns (``children``) that are not inside the cursor, or were never extracted."""
+    named = reduce(DataFrame.unionByName, [rows.select("orderId") for rows in children])
+    inside = postings_in_cursor(raw_orders, since).withColumnRenamed("id", "orderId")
+    return named.where(F.col("orderId").isNotNull()).distinct().join(inside, "orderId", "left_anti")
+
+
+def _inside(rows: DataFrame, raw_orders: DataFrame, since: datetime, outside: DataFrame | None) -> DataFrame:
+    """Lines or returns of postings inside the cursor. Taken before a ranking column is added, which would be shuffled too.
+
+    ``outside`` is a stored result of ``postings_outside``. It mostly holds few ids, and then the rows stay where they are.
+    """
+    if outside is not None:
+        return rows.where(F.col("orderId").isNotNull()).join(outside, "orderId", "left_anti")
     return rows.join(postings_in_cursor(raw_orders, since).withColumnRenamed("id", "orderId"), "orderId", "left_semi")
 
 
 def stage_lines(
-    raw_lines: DataFrame, raw_orders: DataFrame, since: datetime, *, with_version: bool = False
+    raw_lines: DataFrame, raw_orders: DataFrame, since: datetime, *, with_version: bool = False, outside: DataFrame | None = None
 ) -> DataFrame:
     """Rows of the line staging table: current lines of postings inside the cursor."""
-    return _clean_lines(_inside(_top_versions(raw_lines), raw_orders, since), with_version, raw_lines.columns)
+    return _clean_lines(_inside(_top_versions(raw_lines), raw_orders, since, outside), with_version, raw_lines.columns)
 
 
 # ---- returns
@@ -156,7 +170,7 @@ def current_returns(raw_returns: DataFrame, *, with_version: bool = False) -> Da
 
 
 def stage_returns(
-    raw_returns: DataFrame, raw_orders: DataFrame, since: datetime, *, with_version: bool = False
+    raw_returns: DataFrame, raw_orders: DataFrame, since: datetime, *, with_version: bool = False, outside: DataFrame | None = None
 ) -> DataFrame:
     """Rows of the return staging table: current returns of postings inside the cursor."""
-    return _named_returns(_inside(_top_versions(raw_returns), raw_orders, since), with_version, raw_returns.columns)
+    return _named_returns(_inside(_top_versions(raw_returns), raw_orders, since, outside), with_version, raw_returns.columns)

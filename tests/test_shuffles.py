@@ -79,3 +79,10 @@ def test_facts_are_reduced_where_their_lines_were_joined(spark, odd, scratch, wr
         # Above the first shuffle the parts are already reduced.
         assert ("Union" in plan.split("Exchange", 1)[0]) == (name == "alone")
         assert_same_rows(wh.read("dwh.order").toPandas(), facts.order_facts(state, params.since, params.load_ts).toPandas())
+
+
+def test_lines_stay_in_place_when_few_postings_are_outside_the_cursor(spark, odd, scratch, written):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    loads.stage_ozon(Warehouse(spark, scratch), OrderExtracts.read(spark, odd), LoadParams())
+    for name in ("ozon_order_position", "ozon_order_return"):
+        assert _plan(written, f"/stg/{name}/segments").count(" Exchange ") == 1
