@@ -15,7 +15,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyhouse.functions.times import instant
 from tallyhouse.params import LoadParams
@@ -255,50 +254,51 @@ def backfill(wh: Warehouse, extracts: OrderExtracts, first: datetime, last: date
 
     Run M uses cursor = first instant of M, load time = first instant of the
     next month, and sees versions extracted before load time plus
-    ``landing_delay``.  The extracts are first dealt out to the runs that need them, so
-    a run reads and reduces only the postings of its own cursor.  Runs go in order and
+    ``landing_delay``.  The extracts are first dealt out to the runs that need them and staged there, so
+    a run reads only the postings of its own cursor, one row for each.  Runs go in order and
     each upserts its own segment, so a failed month can be rerun alone.
     """
     months = month_starts(first, last)
     states = _states_of_runs(wh, extracts, months, landing_delay)
     for m in months:
         params = month_params(m)
-        state = OrderExtracts(order_types=extracts.order_types, **{
-            name: rows.where(F.col(RUN) == F.lit(m.date())).drop(RUN) for name, rows in states.items()})
+        state = {f"stg.{name}": rows.where(F.col(RUN) == F.lit(m.date())).drop(RUN) for name, rows in states.items()}
         # A run's facts are mostly postings of its own month: written as is,
         # each task writes few month folders.
-        wh["dwh.order"].upsert(facts.order_facts(state, params.since, params.load_ts), params.batch_name,
+        wh["dwh.order"].upsert(facts.staged_facts(state.__getitem__, extracts.order_types, params.load_ts), params.batch_name,
                                cluster=False, once=True)
     return wh.read("dwh.order")
 
 
 def _states_of_runs(wh: Warehouse, extracts: OrderExtracts, months: list[datetime], landing_delay: timedelta) -> dict[str, DataFrame]:
-    """The extract rows that each monthly run uses, stored in a folder per run.
+    """The staged rows that each monthly run uses, stored in a folder per run.
 
     A run uses postings that have a version ordered at or after its cursor, with their lines and returns, all as
     extracted before its cutoff; rows of other postings cannot reach its facts. Most postings are extracted soon after they were ordered and so belong to one run.
     """
-    runs = wh.spark.createDataFrame(
-        [(m.date(), m, month_params(m).load_ts + landing_delay) for m in months], f"{RUN} date, since timestamp_ntz, cutoff timestamp_ntz")
+    runs = wh.spark.createDataFrame([(m.date(),) for m in months], f"{RUN} date")
+    before = F.col("extracted_at") < F.add_months(RUN, 1).cast("timestamp_ntz") + F.lit(landing_delay)
+    in_cursor = F.col("fromD") >= F.col(RUN).cast("timestamp_ntz")
     folder, states = f"{wh.root}/_run_states/{uuid.uuid4().hex}", {}
-    for orders, children in ((WB.orders, [WB.lines]), (OZON.orders, [OZON.lines, "ozon_order_return"])):
-        used = (F.col("fromD") >= F.col("since")) & (F.col("extracted_at") < F.col("cutoff"))
-        # One row per posting, so that its rows are joined where this list was made.
-        postings = getattr(extracts, orders).join(F.broadcast(runs), used).groupBy(F.col("id").alias("posting")).agg(
-            F.collect_set(F.struct(RUN, "cutoff")).alias("runs"))
-        for name in (orders, *children):
-            rows = getattr(extracts, name)
-            before = F.col("extracted_at") < F.col("cutoff")
-            if name == orders:
-                owned = rows.join(postings, F.col("id") == F.col("posting")).select(*rows.columns, F.inline("runs"))
-            else:
+    for market in (WB, OZON):
+        # One row per posting or line, so that its versions are joined where this list was made, and reduced there too.
+        postings = getattr(extracts, market.orders).join(F.broadcast(runs), in_cursor & before).groupBy(F.col("id").alias("owned")).agg(
+            F.collect_set(RUN).alias("runs"))
+        for name in (market.orders, market.lines, *(["ozon_order_return"] if market is OZON else [])):
+            rows, found = getattr(extracts, name), postings
+            if name != market.orders:
                 # Also the versions under which a line or return belonged to another posting: the latest one counts.
-                found = rows.select("id", "orderId", "extracted_at").join(postings, F.col("orderId") == F.col("posting")).select(
-                    F.col("id").alias("owned"), "extracted_at", F.inline("runs")).where(before).select("owned", RUN, "cutoff").distinct()
-                owned = rows.join(found, F.col("id").eqNullSafe(F.col("owned")))
+                found = rows.select("id", "orderId", "extracted_at").join(postings, F.col("orderId") == F.col("owned")).select(
+                    "id", "extracted_at", F.explode("runs").alias(RUN)).where(before).groupBy(F.col("id").alias("owned")).agg(
+                    F.collect_set(RUN).alias("runs"))
+            dealt = rows.join(found, F.col("id") == F.col("owned")).select(*rows.columns, F.explode("runs").alias(RUN)).where(before)
+            if name == market.orders:
+                staged = staging.current_postings(dealt, market, within=[RUN]).where(in_cursor)
+            else:
+                staged = (staging.current_lines if name == market.lines else staging.current_returns)(dealt, within=[RUN])
             # Each task writes its rows to the folders of their runs; gathering a run's rows first would move them all once more.
-            owned.where(before).select(*rows.columns, RUN).write.partitionBy(RUN).option("compression", CODEC).parquet(f"{folder}/{name}")
-            states[name] = wh.spark.read.schema(T.StructType([*rows.schema.fields, T.StructField(RUN, T.DateType())])).parquet(f"{folder}/{name}")
+            staged.write.partitionBy(RUN).option("compression", CODEC).parquet(f"{folder}/{name}")
+            states[name] = wh.spark.read.schema(staged.schema).parquet(f"{folder}/{name}")
     return states
 
 

@@ -39,9 +39,9 @@ def _rank_of(raw_columns: list[str]) -> Column:
     return F.struct(F.col("extracted_at").alias("updateDate"), *[F.col(c) for c in others])
 
 
-def _top_versions(raw: DataFrame) -> DataFrame:
-    """Per id, the version greatest in extracted_at then the other columns."""
-    return latest_per_key(raw, ["id"], ["extracted_at"])
+def _top_versions(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per id, the version greatest in extracted_at then the other columns; one for each value of the columns in ``within``."""
+    return latest_per_key(raw, ["id", *within], ["extracted_at"])
 
 
 # ---- postings
@@ -54,9 +54,12 @@ def posting_is_valid() -> Column:
     return cond
 
 
-def current_postings(raw_orders: DataFrame, market: Marketplace, *, with_version: bool = False) -> DataFrame:
-    """Current valid version of every posting id, cleaned, with no cursor applied."""
-    top = _top_versions(raw_orders.where(posting_is_valid()))
+def current_postings(raw_orders: DataFrame, market: Marketplace, *, with_version: bool = False, within: Sequence[str] = ()) -> DataFrame:
+    """Current valid version of every posting id, cleaned, with no cursor applied.
+
+    Here and below, ``within`` names further columns that tell states of the source apart; each state has a version of its own.
+    """
+    top = _top_versions(raw_orders.where(posting_is_valid()), within)
     cols = []
     for c in market.staged_order_columns:
         if c == "customerId":
@@ -67,7 +70,7 @@ def current_postings(raw_orders: DataFrame, market: Marketplace, *, with_version
             cols.append(F.col(c))
     if with_version:
         cols.append(_rank_of(raw_orders.columns).alias(VERSION))
-    return top.select(*cols)
+    return top.select(*cols, *within)
 
 
 def stage_postings(
@@ -103,7 +106,7 @@ def quarantined_postings(raw_orders: DataFrame, market: Marketplace, *, with_row
 # ---- order lines
 
 
-def _clean_lines(top: DataFrame, with_version: bool, raw_columns: list[str]) -> DataFrame:
+def _clean_lines(top: DataFrame, with_version: bool, raw_columns: list[str], within: Sequence[str] = ()) -> DataFrame:
     cols = []
     for c in S.STG_ORDER_POSITION:
         if c == "salePrice":
@@ -114,12 +117,12 @@ def _clean_lines(top: DataFrame, with_version: bool, raw_columns: list[str]) ->
             cols.append(F.col(c))
     if with_version:
         cols.append(_rank_of(raw_columns).alias(VERSION))
-    return top.select(*cols)
+    return top.select(*cols, *within)
 
 
-def current_lines(raw_lines: DataFrame, *, with_version: bool = False) -> DataFrame:
+def current_lines(raw_lines: DataFrame, *, with_version: bool = False, within: Sequence[str] = ()) -> DataFrame:
     """Current version of every line id, with the sale-price fallback; no cursor applied."""
-    return _clean_lines(_top_versions(raw_lines), with_version, raw_lines.columns)
+    return _clean_lines(_top_versions(raw_lines, within), with_version, raw_lines.columns, within)
 
 
 def postings_in_cursor(raw_orders: DataFrame, since: datetime) -> DataFrame:
@@ -154,19 +157,19 @@ def stage_lines(
 # ---- returns
 
 
-def _named_returns(top: DataFrame, with_version: bool, raw_columns: list[str]) -> DataFrame:
+def _named_returns(top: DataFrame, with_version: bool, raw_columns: list[str], within: Sequence[str] = ()) -> DataFrame:
     cols = [
         F.col("extracted_at").alias("updateDate") if c == "updateDate" else F.col(c)
         for c in S.STG_ORDER_RETURN
     ]
     if with_version:
         cols.append(_rank_of(raw_columns).alias(VERSION))
-    return top.select(*cols)
+    return top.select(*cols, *within)
 
 
-def current_returns(raw_returns: DataFrame, *, with_version: bool = False) -> DataFrame:
+def current_returns(raw_returns: DataFrame, *, with_version: bool = False, within: Sequence[str] = ()) -> DataFrame:
     """Current version of every return record, bound by name; no NULL handling."""
-    return _named_returns(_top_versions(raw_returns), with_version, raw_returns.columns)
+    return _named_returns(_top_versions(raw_returns, within), with_version, raw_returns.columns, within)
 
 
 def stage_returns(

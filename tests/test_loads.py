@@ -138,6 +138,13 @@ def test_backfill_runs_share_out_the_extracts(spark, sf001, scratch):
         assert 0 < rows.count() < 1.2 * getattr(ex, name).count()
 
 
+def test_backfill_runs_get_one_row_of_each_posting_and_line(spark, odd, scratch):
+    months = loads.month_starts(datetime(2022, 1, 1), datetime(2022, 6, 1))
+    states = loads._states_of_runs(Warehouse(spark, scratch), OrderExtracts.read(spark, odd), months, timedelta(days=1))
+    for rows in states.values():
+        assert rows.groupBy(loads.RUN, "id").count().where("count > 1").isEmpty()
+
+
 def test_line_that_left_its_posting_is_not_loaded_with_it(spark, odd, scratch):
     # Made-up rows: one line, which a later extract gives to a posting that was never extracted.
     ex, day = OrderExtracts.read(spark, odd), datetime(2024, 3, 5)
