@@ -198,7 +198,10 @@ def staged_facts(read: Callable[[str], DataFrame], order_types: DataFrame, load_
         "wb_order", "wb_order_position", "ozon_order", "ozon_order_position", "ozon_order_return")]
     carry = ["orderId"] if numbers_are_unique(wb, ozon) else []
     sales = [wb_fact_rows(wb, wb_lines, order_types, load_ts, carry), ozon_sale_rows(ozon, ozon_lines, order_types, load_ts, carry)]
-    returned = ozon_return_rows(ozon, ozon_lines, returns, load_ts)
+    # Only postings with a return are moved to their returns, as are their lines.
+    owners = returns.select(F.col("orderId").alias("owner"))
+    returned = ozon_return_rows(ozon.join(owners, F.col("id") == F.col("owner"), "left_semi"),
+                                ozon_lines.join(owners, F.col("orderId") == F.col("owner"), "left_semi"), returns, load_ts)
     if not carry:
         return reduce_facts(sales[0].unionByName(sales[1]).unionByName(returned))
     sold = [latest_per_key(rows, ["orderId", "id"], S.FACT_TIE_ORDER).select(*S.FACT_COLUMNS) for rows in sales]

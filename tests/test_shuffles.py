@@ -1,7 +1,10 @@
 """Large writes move each row between machines no more often than they need."""
 
+import os
+import re
 from dataclasses import replace
 from datetime import datetime, timedelta
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +89,14 @@ def test_lines_stay_in_place_when_few_postings_are_outside_the_cursor(spark, odd
     loads.stage_ozon(Warehouse(spark, scratch), OrderExtracts.read(spark, odd), LoadParams())
     for name in ("ozon_order_position", "ozon_order_return"):
         assert _plan(written, f"/stg/{name}/segments").count(" Exchange ") == 1
+
+
+def test_only_postings_with_returns_are_moved_to_them(spark, odd, scratch, written):
+    """Their list is small enough to be sent to all postings and lines."""
+    wh, extracts, params = Warehouse(spark, scratch), OrderExtracts.read(spark, odd), LoadParams()
+    loads.stage_wb(wh, extracts, params)
+    loads.stage_ozon(wh, extracts, params)
+    size = sum(os.path.getsize(f) for f in glob(f"{scratch}/stg/ozon_order_return/segments/*/*.parquet"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size // 2)
+    loads.publish_facts(wh, extracts.order_types, params)
+    assert len(re.findall(r"BroadcastHashJoin .*LeftSemi", _plan(written, "/dwh/order/segments"))) == 2
